@@ -174,6 +174,9 @@ def random_matrix(spark: SparkSession, spec: MatrixSpec, features: DataFrame | N
     and the output are spread over the cluster and grow with ``m``. ``features`` (a single
     int column ``feature``) restricts generation to the rows a job needs.
     """
+    from sparsereduce.session import ship_package
+
+    ship_package(spark)
     if features is None:
         n_parts = max(1, min(100_000, spec.n_features // 131072 + 1))
         features = spark.range(0, spec.n_features, 1, n_parts).select(F.col("id").cast("int").alias("feature"))

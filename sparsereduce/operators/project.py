@@ -106,6 +106,9 @@ def project_column(vector: Column | str, rows_provider, n_components: int) -> Co
     ``rows_provider`` is a :class:`~sparsereduce.operators.matrix.GeneratedRows` (the matrix
     is rebuilt in each worker) or a broadcast :class:`~sparsereduce.operators.matrix.TableRows`.
     """
+    from sparsereduce.session import ship_package
+
+    ship_package()
     p = int(n_components)
     provider = rows_provider
 

@@ -18,6 +18,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # a single-machine session: every task shares this machine's disk
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="sparsereduce-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
@@ -107,3 +114,32 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs = p.getFileSystem(conf)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in the session's Python workers (once per context).
+
+    Functions run by Arrow UDFs refer to this package's modules. When the package is not
+    installed on the executors, a zip of it is added to the context like ``--py-files``.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if getattr(sc, "_sparsereduce_shipped", False):
+        return
+    import tempfile
+    import zipfile
+
+    import sparsereduce
+
+    pkg_dir = os.path.dirname(os.path.abspath(sparsereduce.__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="sparsereduce-pkg-"), "sparsereduce.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(out)
+    sc._sparsereduce_shipped = True
