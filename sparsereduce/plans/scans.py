@@ -29,16 +29,15 @@ def svm_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(S.table(spark, tables_dir, "svm_lines"))
 
 
-def ingest_lines(lines: DataFrame, out_dir: str, num_features: int = DECLARED_WIDTH) -> tuple[str, str]:
-    """Parse a table of lines once and write parsed rows and quarantined lines side by side.
+def tag_lines(lines: DataFrame, num_features: int = DECLARED_WIDTH) -> DataFrame:
+    """Valid and invalid lines of a table of lines, tagged in ``outcome``.
 
-    One scan feeds both outputs: rows are tagged valid or invalid and written as one Parquet
-    table partitioned by that tag, so ``out_dir/outcome=valid`` holds parsed rows and
-    ``out_dir/outcome=invalid`` the quarantine with reasons. Returns both folders.
+    Valid lines carry ``label`` and ``features``; invalid ones the stored ``line`` and the
+    ``reason``. Blank and comment lines are dropped.
     """
     keep = [c for c in lines.columns if c != "line"]
     a = annotate(lines, num_features)
-    tagged = a.select(
+    return a.select(
         *keep,
         F.when(F.col("kind") == KIND_INVALID, F.col("line")).alias("line"),
         "reason",
@@ -46,7 +45,16 @@ def ingest_lines(lines: DataFrame, out_dir: str, num_features: int = DECLARED_WI
         F.when(F.col("kind") == KIND_VALID, make_vector(F.lit(num_features), F.col("indices"), F.col("values"))).alias("features"),
         F.col("kind").alias("outcome"),
     ).where(F.col("outcome").isin(KIND_VALID, KIND_INVALID))
-    write_vectors(tagged, out_dir, partition_by=["outcome"])
+
+
+def ingest_lines(lines: DataFrame, out_dir: str, num_features: int = DECLARED_WIDTH) -> tuple[str, str]:
+    """Parse a table of lines once and write parsed rows and quarantined lines side by side.
+
+    One scan feeds both outputs: rows are tagged valid or invalid and written as one Parquet
+    table partitioned by that tag, so ``out_dir/outcome=valid`` holds parsed rows and
+    ``out_dir/outcome=invalid`` the quarantine with reasons. Returns both folders.
+    """
+    write_vectors(tag_lines(lines, num_features), out_dir, partition_by=["outcome"])
     return f"{out_dir}/outcome={KIND_VALID}", f"{out_dir}/outcome={KIND_INVALID}"
 
 
