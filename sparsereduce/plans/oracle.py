@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over views named like the
+tables. Used by the tests to check the Spark plans against an independent engine."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED
+
+
+def reference_sql() -> dict[str, str]:
+    return dict(SQL)
+
+
+SQL: dict[str, str] = {}
