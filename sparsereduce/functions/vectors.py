@@ -82,7 +82,7 @@ def valid_layout(vec: Column | str) -> Column:
     n = F.size(idx)
     ascending = F.forall(
         F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda k: (n < 2) | (F.element_at(idx, k) < F.element_at(idx, k + 1)),
+        lambda k: (n < 2) | (F.try_element_at(idx, k) < F.try_element_at(idx, k + 1)),
     )
     in_range = F.forall(idx, lambda i: (i >= 0) & (i < v["size"]))
     sparse_ok = (

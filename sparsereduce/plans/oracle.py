@@ -1,17 +1,203 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, over views named like the
-tables. Used by the tests to check the Spark plans against an independent engine."""
+tables. The tests run it on an independent engine and compare with the Spark plans.
+
+The projection's matrix is rebuilt in SQL from the same rule as the generator: for feature
+``j`` and draw ``t``, ``h = md5('<seed>:<j>:<t>')``, a geometric gap from the first 13 hex
+digits, the sign from the 14th; the running sum of gaps gives the components below ``p``.
+"""
 
 from __future__ import annotations
 
-import math
+from sparsereduce.operators.matrix import MatrixSpec
+from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED
 
-import numpy as np
 
-from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED
+def _num(x: float) -> str:
+    """A double literal DuckDB reads as DOUBLE (scientific notation, round-trip exact)."""
+    return f"{float(x):.17e}"
 
 
-def reference_sql() -> dict[str, str]:
-    return dict(SQL)
+DISTINCT_SAMPLES = "(SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1)"
+
+
+def generated_cells(spec: MatrixSpec, features_sql: str) -> str:
+    """SQL of the matrix cells ``(feature, component, weight)`` for the features selected by
+    ``features_sql`` (one column ``feature``)."""
+    w = spec.weight
+    if spec.density >= 1.0:
+        jump = "1"
+    else:
+        jump = (
+            f"1 + floor(ln((('0x' || substr(h, 1, 13))::BIGINT::DOUBLE + 0.5) / 4503599627370496.0)"
+            f" / {_num(spec.log_q)})"
+        )
+    return f"""(
+      SELECT feature, component::INTEGER AS component, weight FROM (
+        SELECT feature,
+               sum(jump) OVER (PARTITION BY feature ORDER BY t ROWS UNBOUNDED PRECEDING) - 1 AS component,
+               CASE WHEN substr(h, 14, 1) < '8' THEN {_num(w)} ELSE {_num(-w)} END AS weight
+        FROM (
+          SELECT feature, t, h, {jump} AS jump FROM (
+            SELECT f.feature, r.t, md5('{spec.seed}:' || f.feature::VARCHAR || ':' || r.t::VARCHAR) AS h
+            FROM (SELECT DISTINCT feature FROM ({features_sql})) f, range(0, {spec.max_draws}) r(t)
+          )
+        )
+      ) WHERE component < {spec.n_components}
+    )"""
+
+
+def projection_sql(rows_sql: str, key: str, cells_sql: str, p: int, extra: list[str], label: bool) -> str:
+    """Projected rows of ``rows_sql`` (one row per ``key``, a ``features`` struct)."""
+    keep = ", ".join(f"r.{c}" for c in extra)
+    keep = (keep + ", ") if keep else ""
+    lab = "r.label::FLOAT AS label, " if label else ""
+    return f"""
+    WITH r AS {rows_sql},
+    e AS (SELECT {key} AS id, unnest(features.indices) AS feature, unnest(features.values) AS value FROM r),
+    c AS {cells_sql},
+    prod AS (
+      SELECT id, component, (sum(value::FLOAT::DOUBLE * weight::FLOAT::DOUBLE))::FLOAT::DOUBLE AS v
+      FROM e JOIN c USING (feature) GROUP BY id, component
+    ),
+    nz AS (
+      SELECT id, list(component ORDER BY component) AS indices, list(v ORDER BY component) AS vals
+      FROM prod WHERE v <> 0 OR isnan(v) GROUP BY id
+    )
+    SELECT r.{key} AS id, {keep}{lab}
+           CASE WHEN r.features IS NOT NULL THEN {p} END::INTEGER AS size,
+           CASE WHEN r.features IS NOT NULL THEN coalesce(nz.indices, []::INTEGER[]) END AS indices,
+           CASE WHEN r.features IS NOT NULL THEN coalesce(nz.vals, []::DOUBLE[]) END AS "values"
+    FROM r LEFT JOIN nz ON nz.id = r.{key}
+    """
+
+
+def _spec(p: int = PROJECTED_WIDTH) -> MatrixSpec:
+    return MatrixSpec.create(DECLARED_WIDTH, p, "auto", SEED)
+
 
+def _project_labeled() -> str:
+    rows = f"(SELECT * FROM {DISTINCT_SAMPLES} WHERE label IS NOT NULL AND (features IS NULL OR features.size = {DECLARED_WIDTH}))"
+    feats = f"SELECT unnest(features.indices) AS feature FROM {rows}"
+    return projection_sql(rows, "sample_id", generated_cells(_spec(), feats), PROJECTED_WIDTH, [], True)
 
-SQL: dict[str, str] = {}
+
+def _project_unlabeled() -> str:
+    rows = f"(SELECT * FROM {DISTINCT_SAMPLES} WHERE split = 'test' AND (features IS NULL OR features.size = {DECLARED_WIDTH}))"
+    feats = f"SELECT unnest(features.indices) AS feature FROM {rows}"
+    return projection_sql(rows, "sample_id", generated_cells(_spec(), feats), PROJECTED_WIDTH, ["ad_id", "user_id", "logged_at"], False)
+
+
+def _project_exported() -> str:
+    rows = f"(SELECT * FROM {DISTINCT_SAMPLES} WHERE label IS NOT NULL AND features IS NOT NULL AND features.size = {DECLARED_WIDTH})"
+    return projection_sql(rows, "sample_id", "(SELECT feature, component, weight FROM projection_cells)", 128, [], True)
+
+
+def _project_vector() -> str:
+    spec = MatrixSpec.create(64, 32, 1.0 / 8.0, SEED)
+    cells = generated_cells(spec, "SELECT range AS feature FROM range(64)")
+    return f"""
+    WITH ok AS (
+      SELECT vec_id, embedding FROM embeddings
+      WHERE embedding IS NOT NULL AND len(embedding) = 64 AND list_count(embedding) = 64
+    ),
+    e AS (SELECT vec_id, unnest(range(0, 64)) AS feature, unnest(embedding)::DOUBLE AS value FROM ok),
+    c AS {cells},
+    prod AS (
+      SELECT vec_id, component, (sum(value::FLOAT::DOUBLE * weight::FLOAT::DOUBLE))::FLOAT::DOUBLE AS v
+      FROM e JOIN c USING (feature) GROUP BY vec_id, component
+    ),
+    nz AS (
+      SELECT vec_id, list(component ORDER BY component) AS indices, list(v ORDER BY component) AS vals
+      FROM prod WHERE v <> 0 GROUP BY vec_id
+    )
+    SELECT x.vec_id,
+           CASE WHEN ok.vec_id IS NOT NULL THEN 32 END::INTEGER AS size,
+           CASE WHEN ok.vec_id IS NOT NULL THEN coalesce(nz.indices, []::INTEGER[]) END AS indices,
+           CASE WHEN ok.vec_id IS NOT NULL THEN coalesce(nz.vals, []::DOUBLE[]) END AS "values"
+    FROM embeddings x LEFT JOIN ok USING (vec_id) LEFT JOIN nz USING (vec_id)
+    """
+
+
+SQL: dict[str, str] = {
+    "matrix_shape": """
+        SELECT count(*) AS n_rows, count(features) AS n_vectors,
+               min(features.size) AS min_size, max(features.size) AS max_size,
+               CASE WHEN min(features.size) = max(features.size) THEN min(features.size) END AS n_features
+        FROM samples""",
+    "jl_min_dim": f"""
+        SELECT split, n AS n_rows, eps,
+               CASE WHEN n >= 2 THEN floor(4 * ln(n) / (eps * eps / 2 - eps * eps * eps / 3))::INTEGER END AS n_components
+        FROM (SELECT split, count(DISTINCT sample_id) AS n FROM samples GROUP BY split),
+             (SELECT unnest([{_num(0.1)}, {_num(0.2)}, {_num(0.5)}]) AS eps)""",
+    "label_balance": f"""
+        SELECT split, label, count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+        FROM {DISTINCT_SAMPLES} GROUP BY split, label""",
+    "daily_ctr": f"""
+        SELECT split, (logged_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n_impressions,
+               count(*) FILTER (WHERE label = 1.0) AS n_clicks,
+               count(*) FILTER (WHERE label = 1.0) / count(*) AS ctr
+        FROM {DISTINCT_SAMPLES} WHERE label IS NOT NULL GROUP BY ALL""",
+    "ctr_by_ad": f"""
+        SELECT ad_id, count(*) AS n_impressions, count(*) FILTER (WHERE label = 1.0) AS n_clicks,
+               count(*) FILTER (WHERE label = 1.0) / count(*) AS ctr, count(DISTINCT user_id) AS n_users,
+               min(logged_at) AS first_at, max(logged_at) AS last_at
+        FROM {DISTINCT_SAMPLES} WHERE label IS NOT NULL GROUP BY ad_id""",
+    "vectors_to_entries": """
+        SELECT sample_id, unnest(features.indices) AS feature, unnest(features.values) AS value
+        FROM samples WHERE features IS NOT NULL""",
+    "conform_schema": """
+        SELECT sample_id AS id, label::FLOAT AS label, features.size AS size,
+               features.indices AS indices, features.values AS "values" FROM samples""",
+    "feature_click_counts": f"""
+        SELECT feature, count(*) AS n_rows, count(*) FILTER (WHERE label = 1.0) AS n_clicks,
+               sum(value) AS value_sum, count(*) FILTER (WHERE label = 1.0) / count(*) AS ctr
+        FROM (SELECT label, unnest(features.indices) AS feature, unnest(features.values) AS value
+              FROM {DISTINCT_SAMPLES} WHERE split = 'train' AND label IS NOT NULL AND features IS NOT NULL)
+        WHERE value <> 0 AND NOT isnan(value) GROUP BY feature""",
+    "exported_matrix_check": f"""
+        SELECT count(*) AS n_cells,
+               count(*) FILTER (WHERE feature < 0 OR feature >= {DECLARED_WIDTH} OR component < 0 OR component >= 128) AS n_out_of_range,
+               count(*) - (SELECT count(*) FROM (SELECT DISTINCT feature, component FROM projection_cells)) AS n_repeated,
+               count(*) FILTER (WHERE weight = 0) AS n_zero,
+               count(*) FILTER (WHERE feature IS NULL OR component IS NULL OR weight IS NULL) AS n_null,
+               count(DISTINCT abs(weight)) FILTER (WHERE weight <> 0) AS distinct_abs_weights,
+               count(DISTINCT feature) AS n_features_used,
+               count(*) / ({DECLARED_WIDTH}.0 * 128) AS density,
+               (n_out_of_range = 0 AND n_repeated = 0 AND n_zero = 0 AND n_null = 0 AND distinct_abs_weights = 1) AS is_valid
+        FROM projection_cells""",
+    "sparse_matmul": f"""
+        WITH e AS (SELECT sample_id, unnest(features.indices) AS feature, unnest(features.values) AS value
+                   FROM {DISTINCT_SAMPLES} WHERE features IS NOT NULL AND features.size = {DECLARED_WIDTH})
+        SELECT * FROM (
+          SELECT sample_id, component, (sum(value::FLOAT::DOUBLE * weight::FLOAT::DOUBLE))::FLOAT::DOUBLE AS value
+          FROM e JOIN projection_cells USING (feature) GROUP BY sample_id, component
+        ) WHERE value <> 0 OR isnan(value)""",
+    "basket_supplier_product": """
+        WITH a AS (SELECT l_orderkey AS o, l_partkey AS q, sum(l_quantity::DOUBLE) AS v FROM lineitem
+                   WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL AND l_quantity IS NOT NULL GROUP BY ALL),
+             b AS (SELECT l_partkey AS q, l_suppkey AS s, count(*)::DOUBLE AS w FROM lineitem
+                   WHERE l_partkey IS NOT NULL AND l_suppkey IS NOT NULL GROUP BY ALL)
+        SELECT * FROM (SELECT o::BIGINT AS order_key, s::BIGINT AS supp_key, sum(v * w) AS value
+                       FROM a JOIN b USING (q) GROUP BY o, s) WHERE value <> 0""",
+    "apply_sample_updates": f"""
+        WITH f AS (SELECT * EXCLUDE (op), lower(trim(op)) AS op FROM sample_updates
+                   QUALIFY row_number() OVER (PARTITION BY update_id) = 1),
+             w AS (SELECT * FROM f WHERE op IN ('upsert', 'delete')
+                   QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY changed_at DESC, update_id DESC) = 1),
+             b AS {DISTINCT_SAMPLES}
+        SELECT coalesce(b.sample_id, w.sample_id) AS sample_id, b.split,
+               CASE WHEN w.op = 'upsert' THEN w.label ELSE b.label END AS label,
+               b.ad_id, b.user_id, b.logged_at,
+               CASE WHEN w.op = 'upsert' THEN w.features ELSE b.features END AS features,
+               w.changed_at AS updated_at
+        FROM b FULL OUTER JOIN w ON b.sample_id = w.sample_id
+        WHERE w.op IS NULL OR w.op = 'upsert'""",
+    "project_labeled": _project_labeled(),
+    "project_unlabeled": _project_unlabeled(),
+    "project_exported_matrix": _project_exported(),
+    "project_vector": _project_vector(),
+}
+
+
+def reference_sql() -> dict[str, str]:
+    return dict(SQL)

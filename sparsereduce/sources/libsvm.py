@@ -64,13 +64,13 @@ def annotate(lines: DataFrame, num_features: int | None, line_col: str = "line")
     upper = (lambda i: i <= F.lit(int(num_features))) if num_features is not None else (lambda i: F.lit(True))
     df = df.select(
         "*",
-        F.coalesce(F.element_at("_p", 1).rlike(LABEL_RE), F.lit(False)).alias("_lab_ok"),
+        F.coalesce(F.try_element_at("_p", F.lit(1)).rlike(LABEL_RE), F.lit(False)).alias("_lab_ok"),
         F.forall("_t", lambda t: t.rlike(TOKEN_RE)).alias("_tok_ok"),
         F.forall("_ix", lambda i: i.isNotNull() & (i >= 1) & upper(i)).alias("_rng_ok"),
         F.forall("_ix", lambda i: i.isNotNull() & (i >= 1)).alias("_pos_ok"),
         F.forall(
             F.sequence(F.lit(1), F.greatest(k - 1, F.lit(1))),
-            lambda j: (k < 2) | (F.element_at(ix, j) < F.element_at(ix, j + 1)),
+            lambda j: (k < 2) | (F.try_element_at(ix, j) < F.try_element_at(ix, j + 1)),
         ).alias("_ord_ok"),
     )
     s = F.col("_s")
@@ -102,7 +102,7 @@ def annotate(lines: DataFrame, num_features: int | None, line_col: str = "line")
     unbounded_ok = ~blank & ~comment & ~has_tab & F.col("_lab_ok") & F.col("_tok_ok") & F.col("_pos_ok") & F.col("_ord_ok")
     df = df.select(
         "*",
-        F.when(valid, F.element_at("_p", 1).cast("double")).alias("label"),
+        F.when(valid, F.try_element_at("_p", F.lit(1)).cast("double")).alias("label"),
         F.transform("_pairs", lambda e: e["i"]).alias("indices"),
         F.transform("_pairs", lambda e: e["x"]).alias("values"),
         F.when(unbounded_ok, F.coalesce(F.array_max("_ix"), F.lit(0).cast("bigint"))).alias("max_index"),
