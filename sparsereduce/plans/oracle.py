@@ -155,16 +155,19 @@ SQL: dict[str, str] = {
               FROM {DISTINCT_SAMPLES} WHERE split = 'train' AND label IS NOT NULL AND features IS NOT NULL)
         WHERE value <> 0 AND NOT isnan(value) GROUP BY feature""",
     "exported_matrix_check": f"""
-        SELECT count(*) AS n_cells,
-               count(*) FILTER (WHERE feature < 0 OR feature >= {DECLARED_WIDTH} OR component < 0 OR component >= 128) AS n_out_of_range,
-               count(*) - (SELECT count(*) FROM (SELECT DISTINCT feature, component FROM projection_cells)) AS n_repeated,
-               count(*) FILTER (WHERE weight = 0) AS n_zero,
-               count(*) FILTER (WHERE feature IS NULL OR component IS NULL OR weight IS NULL) AS n_null,
-               count(DISTINCT abs(weight)) FILTER (WHERE weight <> 0) AS distinct_abs_weights,
-               count(DISTINCT feature) AS n_features_used,
-               count(*) / ({DECLARED_WIDTH}.0 * 128) AS density,
-               (n_out_of_range = 0 AND n_repeated = 0 AND n_zero = 0 AND n_null = 0 AND distinct_abs_weights = 1) AS is_valid
-        FROM projection_cells""",
+        WITH c AS (
+          SELECT count(*) AS n_cells,
+                 count(*) FILTER (WHERE feature < 0 OR feature >= {DECLARED_WIDTH} OR component < 0 OR component >= 128) AS n_out_of_range,
+                 count(*) FILTER (WHERE weight = 0) AS n_zero,
+                 count(*) FILTER (WHERE feature IS NULL OR component IS NULL OR weight IS NULL) AS n_null,
+                 count(DISTINCT abs(weight)) FILTER (WHERE weight <> 0) AS distinct_abs_weights,
+                 count(DISTINCT feature) AS n_features_used
+          FROM projection_cells),
+        d AS (SELECT count(*) AS n_distinct FROM (SELECT DISTINCT feature, component FROM projection_cells))
+        SELECT n_cells, n_out_of_range, n_cells - n_distinct AS n_repeated, n_zero, n_null,
+               distinct_abs_weights, n_features_used, n_cells / ({DECLARED_WIDTH}.0 * 128) AS density,
+               (n_out_of_range = 0 AND n_cells = n_distinct AND n_zero = 0 AND n_null = 0 AND distinct_abs_weights = 1) AS is_valid
+        FROM c, d""",
     "sparse_matmul": f"""
         WITH e AS (SELECT sample_id, unnest(features.indices) AS feature, unnest(features.values) AS value
                    FROM {DISTINCT_SAMPLES} WHERE features IS NOT NULL AND features.size = {DECLARED_WIDTH})
