@@ -80,10 +80,8 @@ def valid_layout(vec: Column | str) -> Column:
     v = _c(vec)
     idx = v["indices"]
     n = F.size(idx)
-    ascending = F.forall(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda k: (n < 2) | (F.try_element_at(idx, k) < F.try_element_at(idx, k + 1)),
-    )
+    # strictly ascending = sorted and without repeats (no per-element lookups)
+    ascending = (F.size(F.array_distinct(idx)) == n) & (F.array_sort(idx) == idx)
     in_range = F.forall(idx, lambda i: (i >= 0) & (i < v["size"]))
     sparse_ok = (
         idx.isNotNull()

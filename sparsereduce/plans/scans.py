@@ -15,6 +15,7 @@ from sparsereduce.sources.libsvm import (
     KIND_VALID,
     classify_lines,
     annotate,
+    keep_rows,
     parse_lines,
     quarantine_lines,
     read_libsvm,
@@ -37,6 +38,7 @@ def tag_lines(lines: DataFrame, num_features: int = DECLARED_WIDTH) -> DataFrame
     """
     keep = [c for c in lines.columns if c != "line"]
     a = annotate(lines, num_features)
+    a = keep_rows(a, F.col("kind").isin(KIND_VALID, KIND_INVALID))
     return a.select(
         *keep,
         F.when(F.col("kind") == KIND_INVALID, F.col("line")).alias("line"),
@@ -44,7 +46,7 @@ def tag_lines(lines: DataFrame, num_features: int = DECLARED_WIDTH) -> DataFrame
         "label",
         F.when(F.col("kind") == KIND_VALID, make_vector(F.lit(num_features), F.col("indices"), F.col("values"))).alias("features"),
         F.col("kind").alias("outcome"),
-    ).where(F.col("outcome").isin(KIND_VALID, KIND_INVALID))
+    )
 
 
 def ingest_lines(lines: DataFrame, out_dir: str, num_features: int = DECLARED_WIDTH) -> tuple[str, str]:

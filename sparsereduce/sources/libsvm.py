@@ -68,10 +68,8 @@ def annotate(lines: DataFrame, num_features: int | None, line_col: str = "line")
         F.forall("_t", lambda t: t.rlike(TOKEN_RE)).alias("_tok_ok"),
         F.forall("_ix", lambda i: i.isNotNull() & (i >= 1) & upper(i)).alias("_rng_ok"),
         F.forall("_ix", lambda i: i.isNotNull() & (i >= 1)).alias("_pos_ok"),
-        F.forall(
-            F.sequence(F.lit(1), F.greatest(k - 1, F.lit(1))),
-            lambda j: (k < 2) | (F.try_element_at(ix, j) < F.try_element_at(ix, j + 1)),
-        ).alias("_ord_ok"),
+        # strictly ascending = sorted and without repeats (no per-element lookups)
+        F.coalesce((F.size(F.array_distinct(ix)) == k) & (F.array_sort(ix) == ix), F.lit(False)).alias("_ord_ok"),
     )
     s = F.col("_s")
     blank = s == ""
@@ -111,11 +109,23 @@ def annotate(lines: DataFrame, num_features: int | None, line_col: str = "line")
     return df.drop(*tmp, "_pairs").withColumn("n_tokens", F.when(valid, F.col("n_tokens")))
 
 
+def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, evaluated on the computed columns.
+
+    A plain filter on a computed column is pushed below the projections by substituting
+    the expressions, which would parse each line again inside the filter (and below a
+    repartition, in the scan's own task). Emitting zero or one rows per input row with an
+    ``explode`` keeps the predicate on the parsed columns, computed once.
+    """
+    flag = F.explode(F.when(cond, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return df.select("*", flag.alias("_keep")).drop("_keep")
+
+
 def parse_lines(lines: DataFrame, num_features: int, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Valid data lines of a table of text lines as ``keep..., label, features``."""
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
     a = annotate(lines.select(*keep, line_col), num_features, line_col)
-    return a.where(F.col("kind") == KIND_VALID).select(
+    return keep_rows(a, F.col("kind") == KIND_VALID).select(
         *keep, "label", make_vector(F.lit(num_features), F.col("indices"), F.col("values")).alias("features")
     )
 
@@ -124,7 +134,7 @@ def quarantine_lines(lines: DataFrame, num_features: int, line_col: str = "line"
     """Lines that are neither blank, comment nor valid data, with the first rule they break."""
     keep = keep if keep is not None else list(lines.columns)
     a = annotate(lines.select(*dict.fromkeys(keep + [line_col])), num_features, line_col)
-    return a.where(F.col("reason").isNotNull()).select(*keep, "reason")
+    return keep_rows(a, F.col("reason").isNotNull()).select(*keep, "reason")
 
 
 def classify_lines(lines: DataFrame, num_features: int | None, line_col: str = "line") -> DataFrame:
