@@ -110,7 +110,7 @@ class SparseProjectionModel(Model):
         provider = self._provider(spark)
         if provider is None:
             return None
-        return project_column(vec or self.input_col, provider, self.spec.n_components)
+        return project_column(vec or self.input_col, provider, self.spec.n_components, self.spec.n_features)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         spark = dataset.sparkSession

@@ -43,11 +43,20 @@ _ARROW_VECTOR = pa.struct(
 )
 
 
-def project_arrays(vectors: pa.StructArray, rows_provider, p: int) -> pa.StructArray:
-    """Project one Arrow batch of vectors; ``rows_provider.rows(sorted_features)`` gives rows."""
+def project_arrays(vectors: pa.StructArray, rows_provider, p: int, n_features: int | None = None) -> pa.StructArray:
+    """Project one Arrow batch of vectors; ``rows_provider.rows(sorted_features)`` gives rows.
+
+    With ``n_features`` every non-null vector must have that width; another width is an
+    error naming both.
+    """
     n = len(vectors)
-    _, _, indices, values = vectors.flatten()
+    _, sizes, indices, values = vectors.flatten()
     is_null = np.asarray(vectors.is_null(), dtype=bool)
+    if n_features is not None and n:
+        w = np.asarray(sizes.fill_null(n_features), dtype=np.int64)
+        bad = (~is_null) & (w != n_features)
+        if bad.any():
+            raise ValueError(f"vector width {int(w[bad][0])} differs from the model's width {n_features}")
     lengths = np.asarray(pc.list_value_length(indices).fill_null(0), dtype=np.int64)
     vlengths = np.asarray(pc.list_value_length(values).fill_null(0), dtype=np.int64)
     if not np.array_equal(lengths, vlengths):
@@ -100,7 +109,7 @@ def project_arrays(vectors: pa.StructArray, rows_provider, p: int) -> pa.StructA
     )
 
 
-def project_column(vector: Column | str, rows_provider, n_components: int) -> Column:
+def project_column(vector: Column | str, rows_provider, n_components: int, n_features: int | None = None) -> Column:
     """Column function: the ``n_components``-wide projection of a vector struct column.
 
     ``rows_provider`` is a :class:`~sparsereduce.operators.matrix.GeneratedRows` (the matrix
@@ -110,12 +119,13 @@ def project_column(vector: Column | str, rows_provider, n_components: int) -> Co
 
     ship_package()
     p = int(n_components)
+    m = int(n_features) if n_features is not None else None
     provider = rows_provider
 
     @F.arrow_udf(VECTOR_TYPE)
     def _project(v: pa.Array) -> pa.Array:
         rows = provider.value if hasattr(provider, "value") else provider
-        return project_arrays(v, rows, p)
+        return project_arrays(v, rows, p, m)
 
     col = F.col(vector) if isinstance(vector, str) else vector
     return _project(col)
