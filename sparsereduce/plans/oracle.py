@@ -195,6 +195,20 @@ SQL: dict[str, str] = {
                w.changed_at AS updated_at
         FROM b FULL OUTER JOIN w ON b.sample_id = w.sample_id
         WHERE w.op IS NULL OR w.op = 'upsert'""",
+    "update_feed_audit": """
+        WITH r AS (SELECT *, (received_at AT TIME ZONE 'UTC')::DATE AS day FROM sample_updates),
+             p AS (SELECT r.*, (SELECT max(x.changed_at) FROM sample_updates x WHERE x.received_at < r.received_at) AS prior
+                   FROM r),
+             d AS (SELECT DISTINCT * FROM r)
+        SELECT day, count(*) AS n_deliveries,
+               count(*) - (SELECT count(*) FROM d WHERE d.day = p.day) AS n_repeats,
+               count(DISTINCT update_id) AS n_changes,
+               count(DISTINCT update_id) FILTER (WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600000000) AS n_late,
+               count(DISTINCT update_id) FILTER (WHERE changed_at < prior) AS n_out_of_order,
+               count(DISTINCT update_id) FILTER (WHERE op NOT IN ('upsert', 'delete')) AS n_unnormalised,
+               count(DISTINCT update_id) FILTER (WHERE lower(trim(op)) NOT IN ('upsert', 'delete')) AS n_bad_op,
+               count(DISTINCT update_id) FILTER (WHERE sample_id NOT IN (SELECT sample_id FROM samples)) AS n_unknown
+        FROM p GROUP BY day""",
     "project_labeled": _project_labeled(),
     "project_unlabeled": _project_unlabeled(),
     "project_exported_matrix": _project_exported(),

@@ -124,39 +124,56 @@ def update_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def update_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_feed_audit(spark: SparkSession, tables_dir: str, bucket_micros: int = 60_000_000) -> DataFrame:
     """Daily health of the feed by delivery date.
 
     A change is out of order when some change received strictly earlier was made later. The
-    greatest ``changed_at`` received before each delivery is the larger of (a) a running
-    maximum over earlier days, computed on the small per-day table, and (b) a running maximum
-    over earlier deliveries of the same day, a window partitioned by day.
+    greatest ``changed_at`` received before a delivery is the larger of (a) a running maximum
+    over earlier delivery buckets (one minute each by default), computed on the small
+    per-bucket table, and (b) a running maximum over earlier deliveries of the same bucket,
+    a window partitioned by bucket; no task holds more than one bucket of deliveries.
+    Flags are then reduced per ``(day, update_id)`` and counted per day.
     """
     raw = feed(spark, tables_dir)
     known = samples(spark, tables_dir).select("sample_id").distinct().withColumn("_known", F.lit(True))
-    rows = raw.withColumn("day", utc_day("received_at")).withColumn("_rx", F.unix_micros("received_at"))
-    day_max = rows.groupBy("day").agg(F.max("changed_at").alias("_day_max"))
-    prior_days = day_max.withColumn(
-        "_before_day", F.max("_day_max").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("day", "_before_day")
-    within = Window.partitionBy("day").orderBy("_rx").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_before_in_day", F.max("changed_at").over(within))
-    rows = rows.join(F.broadcast(prior_days), "day", "left").join(known, "sample_id", "left")
-    prior = F.greatest(F.col("_before_day"), F.col("_before_in_day"))
-    uid = F.col("update_id")
+    rows = (
+        raw.withColumn("day", utc_day("received_at"))
+        .withColumn("_rx", F.unix_micros("received_at"))
+        .withColumn("_bucket", F.floor(F.col("_rx") / F.lit(bucket_micros)).cast("bigint"))
+    )
+    bucket_max = rows.groupBy("_bucket").agg(F.max("changed_at").alias("_bucket_max"))
+    prior_buckets = bucket_max.withColumn(
+        "_before_bucket",
+        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+    ).select("_bucket", "_before_bucket")
+    within = Window.partitionBy("_bucket").orderBy("_rx").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_before_in_bucket", F.max("changed_at").over(within))
+    rows = rows.join(prior_buckets, "_bucket", "left").join(known, "sample_id", "left")
+    prior = F.greatest(F.col("_before_bucket"), F.col("_before_in_bucket"))
     norm = F.lower(F.trim(F.col("op")))
     late = (F.unix_micros("received_at") - F.unix_micros("changed_at")) > F.lit(3_600_000_000)
-    return rows.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_deliveries"),
-        F.countDistinct(F.struct(*[c for c in raw.columns])).alias("_distinct_rows"),
-        F.countDistinct(uid).alias("n_changes"),
-        F.countDistinct(F.when(late, uid)).alias("n_late"),
-        F.countDistinct(F.when(F.col("changed_at") < prior, uid)).alias("n_out_of_order"),
-        F.countDistinct(F.when(~F.col("op").isin(*OPS), uid)).alias("n_unnormalised"),
-        F.countDistinct(F.when(~norm.isin(*OPS), uid)).alias("n_bad_op"),
-        F.countDistinct(F.when(F.col("_known").isNull(), uid)).alias("n_unknown"),
+
+    def flag(cond):
+        return F.max(F.coalesce(cond, F.lit(False)).cast("int"))
+
+    per_change = rows.groupBy("day", "update_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        flag(late).alias("_late"),
+        flag(F.col("changed_at") < prior).alias("_ooo"),
+        flag(~F.col("op").isin(*OPS)).alias("_unnorm"),
+        flag(~norm.isin(*OPS)).alias("_bad"),
+        flag(F.col("_known").isNull()).alias("_unknown"),
+    )
+    return per_change.groupBy("day").agg(
+        F.sum("_rows").cast("bigint").alias("n_deliveries"),
+        F.count(F.lit(1)).alias("n_changes"),
+        F.sum("_late").cast("bigint").alias("n_late"),
+        F.sum("_ooo").cast("bigint").alias("n_out_of_order"),
+        F.sum("_unnorm").cast("bigint").alias("n_unnormalised"),
+        F.sum("_bad").cast("bigint").alias("n_bad_op"),
+        F.sum("_unknown").cast("bigint").alias("n_unknown"),
     ).select(
-        "day", "n_deliveries", (F.col("n_deliveries") - F.col("_distinct_rows")).alias("n_repeats"),
+        "day", "n_deliveries", (F.col("n_deliveries") - F.col("n_changes")).alias("n_repeats"),
         "n_changes", "n_late", "n_out_of_order", "n_unnormalised", "n_bad_op", "n_unknown",
     )
 
