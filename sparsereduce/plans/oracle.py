@@ -215,6 +215,87 @@ SQL: dict[str, str] = {
     "project_vector": _project_vector(),
 }
 
+LAYOUT_OK = (
+    "(len(features.indices) = len(features.values)"
+    " AND coalesce(list_min(features.indices) >= 0 AND list_max(features.indices) < features.size, true)"
+    " AND list_sort(list_distinct(features.indices)) = features.indices)"
+)
+
+MORE_SQL: dict[str, str] = {
+    "row_nnz_summary": f"""
+        SELECT split, count(*) AS n_rows, count(*) FILTER (WHERE features IS NULL) AS n_null,
+               count(*) FILTER (WHERE len(features.values) = 0) AS n_empty,
+               coalesce(sum(len(features.values)), 0)::BIGINT AS nnz_total,
+               CASE WHEN count(features) > 0 THEN coalesce(sum(len(features.values)), 0) / count(features) END AS nnz_mean,
+               max(len(features.values))::INTEGER AS nnz_max,
+               coalesce(sum(len(list_filter(features.values, lambda x: x = 0))), 0)::BIGINT AS n_explicit_zero,
+               count(*) FILTER (WHERE len(list_filter(features.values, lambda x: isnan(x))) > 0) AS n_nan_rows
+        FROM {DISTINCT_SAMPLES} GROUP BY split""",
+    "row_l2_norms": f"""
+        SELECT sample_id, len(features.values)::INTEGER AS nnz,
+               sqrt(coalesce(list_sum(list_transform(features.values, lambda x: x * x)), 0.0)) AS l2,
+               coalesce(list_sum(list_transform(features.values, lambda x: abs(x))), 0.0) AS l1,
+               list_max(list_transform(features.values, lambda x: abs(x))) AS max_abs
+        FROM {DISTINCT_SAMPLES} WHERE features IS NOT NULL""",
+    "width_check_quarantine": f"""
+        SELECT * FROM (
+          SELECT sample_id,
+                 CASE WHEN features IS NULL THEN 'null_vector'
+                      WHEN features.size IS DISTINCT FROM {DECLARED_WIDTH} THEN 'width'
+                      WHEN NOT coalesce({LAYOUT_OK}, false) THEN 'layout' END AS reason,
+                 features.size AS size
+          FROM {DISTINCT_SAMPLES}) WHERE reason IS NOT NULL""",
+    "compact_vectors": f"""
+        SELECT sample_id, features.size AS size,
+               list_filter(features.indices, lambda x, k: features.values[k] <> 0) AS indices,
+               list_filter(features.values, lambda x: x <> 0) AS "values",
+               len(list_filter(features.values, lambda x: x = 0))::INTEGER AS n_removed
+        FROM {DISTINCT_SAMPLES}
+        WHERE features IS NOT NULL AND features.size = {DECLARED_WIDTH} AND {LAYOUT_OK}""",
+    "dedupe_samples": f"SELECT * FROM {DISTINCT_SAMPLES}",
+    "jl_dim_grid": f"""
+        SELECT split, eps, n, floor(4 * ln(n) / (eps * eps / 2 - eps * eps * eps / 3))::BIGINT AS p,
+               floor(4 * ln(n) / (eps * eps / 2 - eps * eps * eps / 3)) < {DECLARED_WIDTH} AS fits,
+               floor(4 * ln(n) / (eps * eps / 2 - eps * eps * eps / 3)) / {DECLARED_WIDTH}.0 AS ratio
+        FROM (SELECT split, count(DISTINCT sample_id) AS n FROM samples GROUP BY split HAVING count(DISTINCT sample_id) >= 2),
+             (SELECT unnest([{", ".join(_num(0.05 * k) if k % 2 else _num(k / 20) for k in range(1, 11))}]) AS eps)""",
+    "feature_frequency": f"""
+        WITH s AS (SELECT * FROM {DISTINCT_SAMPLES} WHERE features IS NOT NULL),
+             e AS (SELECT unnest(features.indices) AS feature, unnest(features.values) AS value FROM s),
+             g AS (SELECT feature, count(*) AS n_rows,
+                          count(*) FILTER (WHERE value <> 0 AND NOT isnan(value)) AS n_nonzero FROM e GROUP BY feature)
+        SELECT feature, n_rows, n_nonzero, n_rows / (SELECT count(*) FROM s) AS share,
+               row_number() OVER (ORDER BY n_rows DESC, feature) AS rank
+        FROM g""",
+    "identical_vector_groups": f"""
+        WITH v AS (
+          SELECT sample_id, split, label, features.size AS size,
+                 list_filter(features.indices, lambda x, k: features.values[k] <> 0) AS idx,
+                 list_filter(features.values, lambda x: x <> 0) AS val
+          FROM {DISTINCT_SAMPLES} WHERE features IS NOT NULL)
+        SELECT min(sample_id) AS representative, count(*) AS n_samples, count(DISTINCT split)::INTEGER AS n_splits,
+               count(*) FILTER (WHERE label = 1.0) AS n_clicks, len(idx)::INTEGER AS nnz
+        FROM v GROUP BY size, idx, val HAVING count(*) >= 2""",
+    "samples_as_of": f"""
+        WITH f AS (SELECT * EXCLUDE (op), lower(trim(op)) AS op FROM sample_updates
+                   WHERE changed_at <= TIMESTAMPTZ '2026-03-20 00:00:00+00'
+                   QUALIFY row_number() OVER (PARTITION BY update_id) = 1),
+             w AS (SELECT * FROM f WHERE op IN ('upsert', 'delete')
+                   QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY changed_at DESC, update_id DESC) = 1),
+             b AS {DISTINCT_SAMPLES}
+        SELECT coalesce(b.sample_id, w.sample_id) AS sample_id, b.split,
+               CASE WHEN w.op = 'upsert' THEN w.label ELSE b.label END AS label,
+               b.ad_id, b.user_id, b.logged_at,
+               CASE WHEN w.op = 'upsert' THEN w.features ELSE b.features END AS features,
+               w.changed_at AS updated_at
+        FROM b FULL OUTER JOIN w ON b.sample_id = w.sample_id
+        WHERE w.op IS NULL OR w.op = 'upsert'""",
+    "row_ids": """
+        SELECT split, count(*) AS n_rows, count(*) AS n_ids, (SELECT count(*) FROM samples) AS n_ids_total
+        FROM samples GROUP BY split""",
+}
+SQL.update(MORE_SQL)
+
 
 def reference_sql() -> dict[str, str]:
     return dict(SQL)
