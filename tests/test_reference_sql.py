@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from sparsereduce.plans import profile, projection, updates
+from sparsereduce.plans import profile, projection, scans, updates
 from sparsereduce.plans.oracle import reference_sql
 
 PLANS = {
@@ -34,6 +34,8 @@ PLANS = {
     "feature_frequency": profile.feature_frequency,
     "identical_vector_groups": profile.identical_vector_groups,
     "row_ids": profile.row_ids,
+    "libsvm_scan": scans.libsvm_scan,
+    "libsvm_quarantine": scans.libsvm_quarantine,
     "project_labeled": projection.project_labeled,
     "project_unlabeled": projection.project_unlabeled,
     "project_exported_matrix": projection.project_exported_matrix,
