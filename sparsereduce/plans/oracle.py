@@ -290,6 +290,9 @@ MORE_SQL: dict[str, str] = {
                w.changed_at AS updated_at
         FROM b FULL OUTER JOIN w ON b.sample_id = w.sample_id
         WHERE w.op IS NULL OR w.op = 'upsert'""",
+    "vector_float32": """
+        SELECT sample_id, features.size AS size, features.indices AS indices,
+               list_transform(features.values, lambda x: x::FLOAT::DOUBLE) AS "values" FROM samples""",
     "row_ids": """
         SELECT split, count(*) AS n_rows, count(*) AS n_ids, (SELECT count(*) FROM samples) AS n_ids_total
         FROM samples GROUP BY split""",
