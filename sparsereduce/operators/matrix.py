@@ -283,7 +283,7 @@ class GeneratedRows:
 
     _caches: dict = {}
 
-    def __init__(self, spec: MatrixSpec, max_cached: int = 1_000_000):
+    def __init__(self, spec: MatrixSpec, max_cached: int = 250_000):
         self.spec = spec
         self.max_cached = max_cached
 

@@ -35,7 +35,7 @@ from sparsereduce.operators.matrix import (
 from sparsereduce.operators.product import matmul
 from sparsereduce.operators.project import project_column
 
-DEFAULT_MAX_BROADCAST_CELLS = 20_000_000  # about 240 MB as (feature, component, weight)
+DEFAULT_MAX_BROADCAST_CELLS = 5_000_000  # about 80 MB per Python worker once indexed
 
 
 def shape(df: DataFrame, vec: str = "features") -> tuple[int, int | None]:
