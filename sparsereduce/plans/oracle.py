@@ -35,7 +35,7 @@ def generated_cells(spec: MatrixSpec, features_sql: str) -> str:
       SELECT feature, component::INTEGER AS component, weight FROM (
         SELECT feature,
                sum(jump) OVER (PARTITION BY feature ORDER BY t ROWS UNBOUNDED PRECEDING) - 1 AS component,
-               CASE WHEN substr(h, 14, 1) < '8' THEN {_num(w)} ELSE {_num(-w)} END AS weight
+               (CASE WHEN substr(h, 14, 1) < '8' THEN {_num(w)} ELSE {_num(-w)} END)::FLOAT AS weight
         FROM (
           SELECT feature, t, h, {jump} AS jump FROM (
             SELECT f.feature, r.t, md5('{spec.seed}:' || f.feature::VARCHAR || ':' || r.t::VARCHAR) AS h
@@ -290,6 +290,10 @@ MORE_SQL: dict[str, str] = {
                w.changed_at AS updated_at
         FROM b FULL OUTER JOIN w ON b.sample_id = w.sample_id
         WHERE w.op IS NULL OR w.op = 'upsert'""",
+    "random_matrix": generated_cells(
+        _spec(),
+        f"SELECT unnest(features.indices) AS feature FROM {DISTINCT_SAMPLES} WHERE features.size = {DECLARED_WIDTH}",
+    ).strip()[1:-1],
     "vector_float32": """
         SELECT sample_id, features.size AS size, features.indices AS indices,
                list_transform(features.values, lambda x: x::FLOAT::DOUBLE) AS "values" FROM samples""",

@@ -128,6 +128,18 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     )
 
 
+def random_matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The generated 2,097,152 x 4,096 matrix, restricted to the rows of features stored in
+    samples of the declared width: ``(feature, component, weight)``.
+
+    The distinct features are found by a grouped aggregate; the rows are generated inside the
+    executors for exactly those features.
+    """
+    s = samples(spark, tables_dir).where(F.col("features.size") == DECLARED_WIDTH)
+    feats = to_entries(s, "sample_id").select("feature").distinct()
+    return random_matrix(spark, default_spec(), feats)
+
+
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the sample table's width, save to a fresh folder, load and list the cells."""
     rows = samples(spark, tables_dir, distinct=False).where(F.col("features.size") == DECLARED_WIDTH)

@@ -35,6 +35,7 @@ PLANS = {
     "identical_vector_groups": profile.identical_vector_groups,
     "row_ids": profile.row_ids,
     "vector_float32": profile.vector_float32,
+    "random_matrix": projection.random_matrix_rows,
     "libsvm_scan": scans.libsvm_scan,
     "libsvm_quarantine": scans.libsvm_quarantine,
     "project_labeled": projection.project_labeled,
