@@ -390,3 +390,154 @@ def approx_distinct_features(spark: SparkSession, tables_dir: str, rsd: float =
         F.approx_count_distinct("feature", rsd).cast("double").alias("n_features_est")
     )
     return rows.join(est, "split", "left").select("split", "n_rows", F.coalesce("n_features_est", F.lit(0.0)).alias("n_features_est"))
+
+
+# ---- reference SQL (DuckDB dialect, over views named like the tables) --------------
+
+MATRIX_SHAPE_SQL = r"""
+SELECT count(*) AS n_rows, count(features) AS n_vectors,
+       min(features.size) AS min_size, max(features.size) AS max_size,
+       CASE WHEN min(features.size) = max(features.size) THEN min(features.size) END AS n_features
+FROM samples
+"""
+
+JL_MIN_DIM_SQL = r"""
+SELECT split, n AS n_rows, eps,
+       CASE WHEN n >= 2 THEN floor(4 * ln(n) / (eps * eps / 2 - eps * eps * eps / 3))::INTEGER END AS n_components
+FROM (SELECT split, count(DISTINCT sample_id) AS n FROM samples GROUP BY split),
+     (SELECT unnest([1.00000000000000006e-01, 2.00000000000000011e-01, 5.00000000000000000e-01]) AS eps)
+"""
+
+LABEL_BALANCE_SQL = r"""
+SELECT split, label, count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1) GROUP BY split, label
+"""
+
+DAILY_CTR_SQL = r"""
+SELECT split, (logged_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n_impressions,
+       count(*) FILTER (WHERE label = 1.0) AS n_clicks,
+       count(*) FILTER (WHERE label = 1.0) / count(*) AS ctr
+FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1) WHERE label IS NOT NULL GROUP BY ALL
+"""
+
+CTR_BY_AD_SQL = r"""
+SELECT ad_id, count(*) AS n_impressions, count(*) FILTER (WHERE label = 1.0) AS n_clicks,
+       count(*) FILTER (WHERE label = 1.0) / count(*) AS ctr, count(DISTINCT user_id) AS n_users,
+       min(logged_at) AS first_at, max(logged_at) AS last_at
+FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1) WHERE label IS NOT NULL GROUP BY ad_id
+"""
+
+VECTORS_TO_ENTRIES_SQL = r"""
+SELECT sample_id, unnest(features.indices) AS feature, unnest(features.values) AS value
+FROM samples WHERE features IS NOT NULL
+"""
+
+CONFORM_SCHEMA_SQL = r"""
+SELECT sample_id AS id, label::FLOAT AS label, features.size AS size,
+       features.indices AS indices, features.values AS "values" FROM samples
+"""
+
+FEATURE_CLICK_COUNTS_SQL = r"""
+SELECT feature, count(*) AS n_rows, count(*) FILTER (WHERE label = 1.0) AS n_clicks,
+       sum(value) AS value_sum, count(*) FILTER (WHERE label = 1.0) / count(*) AS ctr
+FROM (SELECT label, unnest(features.indices) AS feature, unnest(features.values) AS value
+      FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1) WHERE split = 'train' AND label IS NOT NULL AND features IS NOT NULL)
+WHERE value <> 0 AND NOT isnan(value) GROUP BY feature
+"""
+
+EXPORTED_MATRIX_CHECK_SQL = r"""
+WITH c AS (
+  SELECT count(*) AS n_cells,
+         count(*) FILTER (WHERE feature < 0 OR feature >= 2097152 OR component < 0 OR component >= 128) AS n_out_of_range,
+         count(*) FILTER (WHERE weight = 0) AS n_zero,
+         count(*) FILTER (WHERE feature IS NULL OR component IS NULL OR weight IS NULL) AS n_null,
+         count(DISTINCT abs(weight)) FILTER (WHERE weight <> 0) AS distinct_abs_weights,
+         count(DISTINCT feature) AS n_features_used
+  FROM projection_cells),
+d AS (SELECT count(*) AS n_distinct FROM (SELECT DISTINCT feature, component FROM projection_cells))
+SELECT n_cells, n_out_of_range, n_cells - n_distinct AS n_repeated, n_zero, n_null,
+       distinct_abs_weights, n_features_used, n_cells / (2097152.0 * 128) AS density,
+       (n_out_of_range = 0 AND n_cells = n_distinct AND n_zero = 0 AND n_null = 0 AND distinct_abs_weights = 1) AS is_valid
+FROM c, d
+"""
+
+ROW_NNZ_SUMMARY_SQL = r"""
+SELECT split, count(*) AS n_rows, count(*) FILTER (WHERE features IS NULL) AS n_null,
+       count(*) FILTER (WHERE len(features.values) = 0) AS n_empty,
+       coalesce(sum(len(features.values)), 0)::BIGINT AS nnz_total,
+       CASE WHEN count(features) > 0 THEN coalesce(sum(len(features.values)), 0) / count(features) END AS nnz_mean,
+       max(len(features.values))::INTEGER AS nnz_max,
+       coalesce(sum(len(list_filter(features.values, lambda x: x = 0))), 0)::BIGINT AS n_explicit_zero,
+       count(*) FILTER (WHERE len(list_filter(features.values, lambda x: isnan(x))) > 0) AS n_nan_rows
+FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1) GROUP BY split
+"""
+
+ROW_L2_NORMS_SQL = r"""
+SELECT sample_id, len(features.values)::INTEGER AS nnz,
+       sqrt(coalesce(list_sum(list_transform(features.values, lambda x: x * x)), 0.0)) AS l2,
+       coalesce(list_sum(list_transform(features.values, lambda x: abs(x))), 0.0) AS l1,
+       list_max(list_transform(features.values, lambda x: abs(x))) AS max_abs
+FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1) WHERE features IS NOT NULL
+"""
+
+WIDTH_CHECK_QUARANTINE_SQL = r"""
+SELECT * FROM (
+  SELECT sample_id,
+         CASE WHEN features IS NULL THEN 'null_vector'
+              WHEN features.size IS DISTINCT FROM 2097152 THEN 'width'
+              WHEN NOT coalesce((len(features.indices) = len(features.values) AND coalesce(list_min(features.indices) >= 0 AND list_max(features.indices) < features.size, true) AND list_sort(list_distinct(features.indices)) = features.indices), false) THEN 'layout' END AS reason,
+         features.size AS size
+  FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1)) WHERE reason IS NOT NULL
+"""
+
+COMPACT_VECTORS_SQL = r"""
+SELECT sample_id, features.size AS size,
+       list_filter(features.indices, lambda x, k: features.values[k] <> 0) AS indices,
+       list_filter(features.values, lambda x: x <> 0) AS "values",
+       len(list_filter(features.values, lambda x: x = 0))::INTEGER AS n_removed
+FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1)
+WHERE features IS NOT NULL AND features.size = 2097152 AND (len(features.indices) = len(features.values) AND coalesce(list_min(features.indices) >= 0 AND list_max(features.indices) < features.size, true) AND list_sort(list_distinct(features.indices)) = features.indices)
+"""
+
+DEDUPE_SAMPLES_SQL = r"""
+SELECT * FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1)
+"""
+
+JL_DIM_GRID_SQL = r"""
+SELECT split, eps, n, floor(4 * ln(n) / (eps * eps / 2 - eps * eps * eps / 3))::BIGINT AS p,
+       floor(4 * ln(n) / (eps * eps / 2 - eps * eps * eps / 3)) < 2097152 AS fits,
+       floor(4 * ln(n) / (eps * eps / 2 - eps * eps * eps / 3)) / 2097152.0 AS ratio
+FROM (SELECT split, count(DISTINCT sample_id) AS n FROM samples GROUP BY split HAVING count(DISTINCT sample_id) >= 2),
+     (SELECT unnest([5.00000000000000028e-02, 1.00000000000000006e-01, 1.50000000000000022e-01, 2.00000000000000011e-01, 2.50000000000000000e-01, 2.99999999999999989e-01, 3.50000000000000033e-01, 4.00000000000000022e-01, 4.50000000000000011e-01, 5.00000000000000000e-01]) AS eps)
+"""
+
+FEATURE_FREQUENCY_SQL = r"""
+WITH s AS (SELECT * FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1) WHERE features IS NOT NULL),
+     e AS (SELECT unnest(features.indices) AS feature, unnest(features.values) AS value FROM s),
+     g AS (SELECT feature, count(*) AS n_rows,
+                  count(*) FILTER (WHERE value <> 0 AND NOT isnan(value)) AS n_nonzero FROM e GROUP BY feature)
+SELECT feature, n_rows, n_nonzero, n_rows / (SELECT count(*) FROM s) AS share,
+       row_number() OVER (ORDER BY n_rows DESC, feature) AS rank
+FROM g
+"""
+
+IDENTICAL_VECTOR_GROUPS_SQL = r"""
+WITH v AS (
+  SELECT sample_id, split, label, features.size AS size,
+         list_filter(features.indices, lambda x, k: features.values[k] <> 0) AS idx,
+         list_filter(features.values, lambda x: x <> 0) AS val
+  FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1) WHERE features IS NOT NULL)
+SELECT min(sample_id) AS representative, count(*) AS n_samples, count(DISTINCT split)::INTEGER AS n_splits,
+       count(*) FILTER (WHERE label = 1.0) AS n_clicks, len(idx)::INTEGER AS nnz
+FROM v GROUP BY size, idx, val HAVING count(*) >= 2
+"""
+
+ROW_IDS_SQL = r"""
+SELECT split, count(*) AS n_rows, count(*) AS n_ids, (SELECT count(*) FROM samples) AS n_ids_total
+FROM samples GROUP BY split
+"""
+
+VECTOR_FLOAT32_SQL = r"""
+SELECT sample_id, features.size AS size, features.indices AS indices,
+       list_transform(features.values, lambda x: x::FLOAT::DOUBLE) AS "values" FROM samples
+"""

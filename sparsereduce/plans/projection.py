@@ -17,6 +17,7 @@ from sparsereduce.operators.model import (
 )
 from sparsereduce.operators.product import matmul
 from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, flat, samples, spread
+from sparsereduce.plans.sqltext import DISTINCT_SAMPLES, generated_cells, projection_sql
 
 EXPORTED_WIDTH = 128  # components of the matrix exported from another system
 
@@ -174,3 +175,81 @@ def model_load_or_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         diff = stored.exceptAll(fresh).limit(1).count() + fresh.exceptAll(stored).limit(1).count()
         results.append((run, action, stored.count(), diff == 0))
     return spark.createDataFrame(results, "run int, action string, n_cells bigint, cells_equal boolean")
+
+
+# ---- reference SQL (DuckDB dialect, over views named like the tables) --------------
+
+SPARSE_MATMUL_SQL = r"""
+WITH e AS (SELECT sample_id, unnest(features.indices) AS feature, unnest(features.values) AS value
+           FROM (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1) WHERE features IS NOT NULL AND features.size = 2097152)
+SELECT * FROM (
+  SELECT sample_id, component, (sum(value::FLOAT::DOUBLE * weight::FLOAT::DOUBLE))::FLOAT::DOUBLE AS value
+  FROM e JOIN projection_cells USING (feature) GROUP BY sample_id, component
+) WHERE value <> 0 OR isnan(value)
+"""
+
+BASKET_SUPPLIER_PRODUCT_SQL = r"""
+WITH a AS (SELECT l_orderkey AS o, l_partkey AS q, sum(l_quantity::DOUBLE) AS v FROM lineitem
+           WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL AND l_quantity IS NOT NULL GROUP BY ALL),
+     b AS (SELECT l_partkey AS q, l_suppkey AS s, count(*)::DOUBLE AS w FROM lineitem
+           WHERE l_partkey IS NOT NULL AND l_suppkey IS NOT NULL GROUP BY ALL)
+SELECT * FROM (SELECT o::BIGINT AS order_key, s::BIGINT AS supp_key, sum(v * w) AS value
+               FROM a JOIN b USING (q) GROUP BY o, s) WHERE value <> 0
+"""
+
+
+def _labeled_rows_sql(where: str) -> str:
+    return f"(SELECT * FROM {DISTINCT_SAMPLES} WHERE {where})"
+
+
+def _features_sql(rows_sql: str) -> str:
+    return f"SELECT unnest(features.indices) AS feature FROM {rows_sql}"
+
+
+_LABELED_ROWS = _labeled_rows_sql(
+    f"label IS NOT NULL AND (features IS NULL OR features.size = {DECLARED_WIDTH})"
+)
+_TEST_ROWS = _labeled_rows_sql(f"split = 'test' AND (features IS NULL OR features.size = {DECLARED_WIDTH})")
+_EXPORTED_ROWS = _labeled_rows_sql(
+    f"label IS NOT NULL AND features IS NOT NULL AND features.size = {DECLARED_WIDTH}"
+)
+
+PROJECT_LABELED_SQL = projection_sql(
+    _LABELED_ROWS, "sample_id", generated_cells(default_spec(), _features_sql(_LABELED_ROWS)), PROJECTED_WIDTH, [], True
+)
+
+PROJECT_UNLABELED_SQL = projection_sql(
+    _TEST_ROWS, "sample_id", generated_cells(default_spec(), _features_sql(_TEST_ROWS)), PROJECTED_WIDTH,
+    ["ad_id", "user_id", "logged_at"], False,
+)
+
+PROJECT_EXPORTED_MATRIX_SQL = projection_sql(
+    _EXPORTED_ROWS, "sample_id", "(SELECT feature, component, weight FROM projection_cells)", EXPORTED_WIDTH, [], True
+)
+
+RANDOM_MATRIX_SQL = generated_cells(
+    default_spec(),
+    f"SELECT unnest(features.indices) AS feature FROM {DISTINCT_SAMPLES} WHERE features.size = {DECLARED_WIDTH}",
+).strip()[1:-1]
+
+PROJECT_VECTOR_SQL = f"""
+WITH ok AS (
+  SELECT vec_id, embedding FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = 64 AND list_count(embedding) = 64
+),
+e AS (SELECT vec_id, unnest(range(0, 64)) AS feature, unnest(embedding)::DOUBLE AS value FROM ok),
+c AS {generated_cells(MatrixSpec.create(64, 32, 1.0 / 8.0, SEED), "SELECT range AS feature FROM range(64)")},
+prod AS (
+  SELECT vec_id, component, (sum(value::FLOAT::DOUBLE * weight::FLOAT::DOUBLE))::FLOAT::DOUBLE AS v
+  FROM e JOIN c USING (feature) GROUP BY vec_id, component
+),
+nz AS (
+  SELECT vec_id, list(component ORDER BY component) AS indices, list(v ORDER BY component) AS vals
+  FROM prod WHERE v <> 0 GROUP BY vec_id
+)
+SELECT x.vec_id,
+       CASE WHEN ok.vec_id IS NOT NULL THEN 32 END::INTEGER AS size,
+       CASE WHEN ok.vec_id IS NOT NULL THEN coalesce(nz.indices, []::INTEGER[]) END AS indices,
+       CASE WHEN ok.vec_id IS NOT NULL THEN coalesce(nz.vals, []::DOUBLE[]) END AS "values"
+FROM embeddings x LEFT JOIN ok USING (vec_id) LEFT JOIN nz USING (vec_id)
+"""

@@ -153,3 +153,45 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         v["indices"].alias("indices"),
         v["values"].alias("values"),
     )
+
+
+# ---- reference SQL (DuckDB dialect, over views named like the tables) --------------
+
+LIBSVM_SCAN_SQL = r"""
+WITH l AS (SELECT line_id, file_name, regexp_replace(line, '^[ \t\r]+|[ \t\r]+$', '', 'g') AS s FROM svm_lines),
+p AS (SELECT *, list_filter(string_split(s, ' '), lambda x: x <> '') AS pc
+      FROM l WHERE s <> '' AND NOT starts_with(s, '#')),
+t AS (SELECT *, pc[1] AS lab, pc[2:] AS toks FROM p),
+v AS (SELECT *, list_transform(toks, lambda x: TRY_CAST(split_part(x, ':', 1) AS HUGEINT)) AS ix,
+             list_transform(toks, lambda x: TRY_CAST(split_part(x, ':', 2) AS DOUBLE)) AS vals FROM t),
+ok AS (
+  SELECT * FROM v
+  WHERE NOT contains(s, chr(9))
+    AND regexp_full_match(lab, '([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)')
+    AND coalesce(list_bool_and(list_transform(toks, lambda x: regexp_full_match(x, '[0-9]+:([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)'))), true)
+    AND coalesce(list_min(ix) >= 1 AND list_max(ix) <= 2097152, true)
+    AND list_sort(list_distinct(ix)) = ix)
+SELECT line_id, file_name, lab::DOUBLE AS label, 2097152::INTEGER AS size,
+       list_transform(list_filter(ix, lambda x, k: vals[k] <> 0), lambda x: (x - 1)::INTEGER) AS indices,
+       list_filter(vals, lambda x: x <> 0) AS "values"
+FROM ok
+"""
+
+LIBSVM_QUARANTINE_SQL = r"""
+WITH l AS (SELECT line_id, file_name, line_no, line,
+                  regexp_replace(line, '^[ \t\r]+|[ \t\r]+$', '', 'g') AS s FROM svm_lines),
+p AS (SELECT *, list_filter(string_split(s, ' '), lambda x: x <> '') AS pc
+      FROM l WHERE s <> '' AND NOT starts_with(s, '#')),
+t AS (SELECT *, pc[1] AS lab, pc[2:] AS toks FROM p),
+v AS (SELECT *, list_transform(toks, lambda x: TRY_CAST(split_part(x, ':', 1) AS HUGEINT)) AS ix FROM t),
+r AS (
+  SELECT line_id, file_name, line_no, line,
+         CASE WHEN contains(s, chr(9)) THEN 'tab'
+              WHEN NOT coalesce(regexp_full_match(lab, '([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)'), false) THEN 'label'
+              WHEN NOT coalesce(list_bool_and(list_transform(toks, lambda x: regexp_full_match(x, '[0-9]+:([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)'))), true) THEN 'token'
+              WHEN NOT coalesce(list_min(ix) >= 1 AND list_max(ix) <= 2097152, true)
+                   OR list_has_any(list_transform(ix, lambda x: x IS NULL), [true]) THEN 'index_range'
+              WHEN list_sort(list_distinct(ix)) <> ix THEN 'order' END AS reason
+  FROM v)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

@@ -209,3 +209,53 @@ def reproject_changed_samples(spark: SparkSession, tables_dir: str) -> DataFrame
     version = S.fresh_folder(spark, "projected")
     current.unionByName(fresh).write.parquet(version)
     return flat(spark.read.parquet(version), ["id", "label"])
+
+
+# ---- reference SQL (DuckDB dialect, over views named like the tables) --------------
+
+APPLY_SAMPLE_UPDATES_SQL = r"""
+WITH f AS (SELECT * EXCLUDE (op), lower(trim(op)) AS op FROM sample_updates
+           QUALIFY row_number() OVER (PARTITION BY update_id) = 1),
+     w AS (SELECT * FROM f WHERE op IN ('upsert', 'delete')
+           QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY changed_at DESC, update_id DESC) = 1),
+     b AS (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1)
+SELECT coalesce(b.sample_id, w.sample_id) AS sample_id, b.split,
+       CASE WHEN w.op = 'upsert' THEN w.label ELSE b.label END AS label,
+       b.ad_id, b.user_id, b.logged_at,
+       CASE WHEN w.op = 'upsert' THEN w.features ELSE b.features END AS features,
+       w.changed_at AS updated_at
+FROM b FULL OUTER JOIN w ON b.sample_id = w.sample_id
+WHERE w.op IS NULL OR w.op = 'upsert'
+"""
+
+SAMPLES_AS_OF_SQL = r"""
+WITH f AS (SELECT * EXCLUDE (op), lower(trim(op)) AS op FROM sample_updates
+           WHERE changed_at <= TIMESTAMPTZ '2026-03-20 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY update_id) = 1),
+     w AS (SELECT * FROM f WHERE op IN ('upsert', 'delete')
+           QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY changed_at DESC, update_id DESC) = 1),
+     b AS (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1)
+SELECT coalesce(b.sample_id, w.sample_id) AS sample_id, b.split,
+       CASE WHEN w.op = 'upsert' THEN w.label ELSE b.label END AS label,
+       b.ad_id, b.user_id, b.logged_at,
+       CASE WHEN w.op = 'upsert' THEN w.features ELSE b.features END AS features,
+       w.changed_at AS updated_at
+FROM b FULL OUTER JOIN w ON b.sample_id = w.sample_id
+WHERE w.op IS NULL OR w.op = 'upsert'
+"""
+
+UPDATE_FEED_AUDIT_SQL = r"""
+WITH r AS (SELECT *, (received_at AT TIME ZONE 'UTC')::DATE AS day FROM sample_updates),
+     p AS (SELECT r.*, (SELECT max(x.changed_at) FROM sample_updates x WHERE x.received_at < r.received_at) AS prior
+           FROM r),
+     d AS (SELECT DISTINCT * FROM r)
+SELECT day, count(*) AS n_deliveries,
+       count(*) - (SELECT count(*) FROM d WHERE d.day = p.day) AS n_repeats,
+       count(DISTINCT update_id) AS n_changes,
+       count(DISTINCT update_id) FILTER (WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600000000) AS n_late,
+       count(DISTINCT update_id) FILTER (WHERE changed_at < prior) AS n_out_of_order,
+       count(DISTINCT update_id) FILTER (WHERE op NOT IN ('upsert', 'delete')) AS n_unnormalised,
+       count(DISTINCT update_id) FILTER (WHERE lower(trim(op)) NOT IN ('upsert', 'delete')) AS n_bad_op,
+       count(DISTINCT update_id) FILTER (WHERE sample_id NOT IN (SELECT sample_id FROM samples)) AS n_unknown
+FROM p GROUP BY day
+"""
