@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparsereduce.operators.matrix import MatrixSpec, random_matrix
-from sparsereduce.operators.model import SparseProjectionModel, SparseProjector, load_or_fit, shape, split_by_width
+from sparsereduce.operators.model import SparseProjectionModel, SparseProjector, load_or_fit, shape, split_by_width, table_model
 
 VEC = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
@@ -89,3 +89,14 @@ def test_projection_plan_has_no_exchange(spark, sf0001):
     plan = model.transform(df.select("sample_id", "features"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "ArrowEvalPython" in plan
+
+
+def test_relational_fallback_plan_has_no_python(spark):
+    cells = spark.createDataFrame([(0, 0, 1.0), (1, 1, -1.0)], "feature int, component int, weight float")
+    model = table_model(cells, 4, 2, max_broadcast_cells=0)
+    df = table(spark, [(1, 1.0, (0, 4, [0, 1], [1.0, 2.0])), (2, 0.0, (0, 4, [], []))])
+    out = model.transform(df)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+    got = {r.id: (r.features.indices, r.features.values) for r in out.collect()}
+    assert got == {1: ([0, 1], [1.0, -2.0]), 2: ([], [])}
