@@ -289,6 +289,8 @@ class GeneratedRows:
 
     def rows(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For unique ``features``: cell counts, flat components, flat weights."""
+        if self.spec not in GeneratedRows._caches:
+            GeneratedRows._caches.clear()  # keep one matrix's rows per worker
         cache = GeneratedRows._caches.setdefault(self.spec, {})
         if len(cache) + len(features) > self.max_cached:
             cache.clear()
