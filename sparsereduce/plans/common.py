@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparsereduce import session as S
+
 from sparsereduce.functions.vectors import valid_layout, vector_columns, has_nan
 from sparsereduce.session import table
 
@@ -47,3 +49,31 @@ def clean_vectors(df: DataFrame, width: int = DECLARED_WIDTH, vec: str = "featur
 
 def flat(df: DataFrame, keep: list[str], vec: str = "features") -> DataFrame:
     return vector_columns(df, vec, keep)
+
+
+def global_rank(df: DataFrame, order: list[Column], out: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row in a total order, without one-task sorting.
+
+    Rows are range-partitioned on the order and numbered within each partition; the numbered
+    table is written once, then a small table of per-partition counts gives each partition's
+    offset (a running sum over at most ``partitions`` rows).
+    """
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # the generated id holds the partition index in its upper bits and the row's position
+    # within the (sorted) partition in its lower 33 bits
+    mid = F.monotonically_increasing_id()
+    local = ranged.withColumn("_mid", mid).select(
+        "*", F.shiftright("_mid", 33).alias("_part"), (F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local")
+    ).drop("_mid")
+    folder = S.fresh_folder(spark, "ranked")
+    local.write.parquet(folder)
+    local = spark.read.parquet(folder)
+    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("_part", "_offset")
+    return local.join(F.broadcast(offsets), "_part").withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
+        "_part", "_local", "_offset"
+    )

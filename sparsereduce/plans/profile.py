@@ -25,7 +25,7 @@ from sparsereduce.functions.vectors import (
     valid_layout,
 )
 from sparsereduce.operators.matrix import jl_min_dim_col
-from sparsereduce.plans.common import DECLARED_WIDTH, flat, samples
+from sparsereduce.plans.common import DECLARED_WIDTH, flat, global_rank, samples
 
 JL_TOLERANCES = [0.1, 0.2, 0.5]
 JL_GRID = [0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.35, 0.40, 0.45, 0.50]
@@ -310,8 +310,9 @@ def row_nnz_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature, rows storing it and rows where it is non-zero, ranked by frequency.
 
-    The rank is one global ordering over the per-feature aggregate, whose size is bounded
-    by the width (one row per live feature), not by the row count.
+    The rank is a position in one total order computed by range partitioning with
+    per-partition offsets (:func:`~sparsereduce.plans.common.global_rank`), so no single task
+    sorts all features.
     """
     s = samples(spark, tables_dir).where(F.col("features").isNotNull())
     n = s.count()
@@ -320,8 +321,8 @@ def feature_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(~(F.col("value") == 0.0) & ~F.isnan("value"), 1)).alias("n_nonzero"),
     )
-    rank = F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("feature")))
-    return g.select("feature", "n_rows", "n_nonzero", (F.col("n_rows") / F.lit(float(max(n, 1)))).alias("share"), rank.cast("bigint").alias("rank"))
+    out = g.select("feature", "n_rows", "n_nonzero", (F.col("n_rows") / F.lit(float(max(n, 1)))).alias("share"))
+    return global_rank(out, [F.desc("n_rows"), F.asc("feature")]).select("feature", "n_rows", "n_nonzero", "share", "rank")
 
 
 def feature_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
