@@ -213,8 +213,15 @@ def top_features_per_ad(spark: SparkSession, tables_dir: str, n_ads: int = 10, n
     counts = rows.select("ad_id", "ad_rank", "_with_vec", F.explode("features.indices").alias("feature")).groupBy(
         "ad_id", "ad_rank", "_with_vec", "feature"
     ).agg(F.count(F.lit(1)).alias("n_rows"))
-    w = Window.partitionBy("ad_id").orderBy(F.desc("n_rows"), F.asc("feature"))
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n_features)
+    # top features per (ad, shard of features) first, so a hot ad's features are ranked in
+    # many tasks; the overall top list is among the shards' top lists
+    order = [F.desc("n_rows"), F.asc("feature")]
+    shard = F.pmod(F.xxhash64("feature"), F.lit(64))
+    per_shard = counts.withColumn("_shard", shard).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("ad_id", "_shard").orderBy(*order))
+    ).where(F.col("_r") <= n_features)
+    w = Window.partitionBy("ad_id").orderBy(*order)
+    ranked = per_shard.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n_features)
     return ranked.select(
         "ad_id", "ad_rank", "rank", "feature", "n_rows", (F.col("n_rows") / F.col("_with_vec")).alias("share")
     )
@@ -542,3 +549,15 @@ VECTOR_FLOAT32_SQL = r"""
 SELECT sample_id, features.size AS size, features.indices AS indices,
        list_transform(features.values, lambda x: x::FLOAT::DOUBLE) AS "values" FROM samples
 """
+
+TOP_FEATURES_PER_AD_SQL = r"""
+WITH s AS (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1),
+ads AS (SELECT ad_id, count(*) AS n, count(features) AS nv FROM s GROUP BY ad_id),
+top AS (SELECT *, row_number() OVER (ORDER BY n DESC, ad_id) AS ad_rank FROM ads QUALIFY ad_rank <= 10),
+f AS (SELECT s.ad_id, unnest(features.indices) AS feature FROM s JOIN top USING (ad_id) WHERE features IS NOT NULL),
+c AS (SELECT ad_id, feature, count(*) AS n_rows FROM f GROUP BY ALL),
+r AS (SELECT c.*, row_number() OVER (PARTITION BY ad_id ORDER BY n_rows DESC, feature) AS rank FROM c QUALIFY rank <= 5)
+SELECT r.ad_id, top.ad_rank::INTEGER AS ad_rank, r.rank::INTEGER AS rank, r.feature, r.n_rows,
+       r.n_rows / top.nv AS share
+FROM r JOIN top USING (ad_id)
+"""
