@@ -36,15 +36,27 @@ def distinct_by(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def samples(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
+def samples(spark: SparkSession, tables_dir: str, distinct: bool = True, where: Column | None = None) -> DataFrame:
+    """The sample table, one row per ``sample_id`` unless ``distinct`` is false.
+
+    ``where`` is applied before the de-duplication: copies of a sample agree in every column,
+    so filtering first keeps exactly the copies of the kept samples and shuffles only them.
+    """
     df = spread(table(spark, tables_dir, "samples"))
+    if where is not None:
+        df = df.where(where)
     return distinct_by(df, "sample_id") if distinct else df
 
 
+def clean_condition(width: int = DECLARED_WIDTH, vec: str = "features") -> Column:
+    """A non-null vector of ``width`` with a valid layout and no NaN value."""
+    v = F.col(vec)
+    return v.isNotNull() & (v["size"] == width) & F.coalesce(valid_layout(v), F.lit(False)) & ~F.coalesce(has_nan(v), F.lit(True))
+
+
 def clean_vectors(df: DataFrame, width: int = DECLARED_WIDTH, vec: str = "features") -> DataFrame:
     """Rows with a non-null vector of ``width``, a valid layout and no NaN value."""
-    v = F.col(vec)
-    return df.where(v.isNotNull() & (v["size"] == width) & valid_layout(v) & ~has_nan(v))
+    return df.where(clean_condition(width, vec))
 
 
 def flat(df: DataFrame, keep: list[str], vec: str = "features") -> DataFrame:

@@ -163,7 +163,7 @@ def reduce_enlarged_train(spark: SparkSession, tables_dir: str, k: int = 9, eps:
     """Training samples enlarged ``k``-fold, written, then projected at the bound for the
     enlarged count and written again."""
     work = S.fresh_folder(spark, "enlarged")
-    train = samples(spark, tables_dir).where(
+    train = samples(spark, tables_dir, where=
         (F.col("split") == "train") & (F.col("features").isNull() | (F.col("features.size") == DECLARED_WIDTH))
     )
     write_vectors(enlarge(train.select("sample_id", "label", "features"), k).select("id", "source_id", "copy", "label", "features"), f"{work}/table")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sparsereduce import session as S
 from sparsereduce.operators.matrix import MatrixSpec
 from sparsereduce.operators.model import SparseProjectionModel
-from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, clean_vectors, samples
+from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, clean_condition, samples
 from sparsereduce.sources.tables import as_ml_vector
 
 WIDTHS = [256, 1024, 4096, 0]  # 0: the raw vectors
@@ -29,7 +29,7 @@ EPS = 1e-15
 
 
 def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = clean_vectors(samples(spark, tables_dir)).where(F.col("label").isNotNull())
+    s = samples(spark, tables_dir, where=clean_condition() & F.col("label").isNotNull())
     return s.where(F.col("split").isin("train", "valid")).select("sample_id", "split", "label", "features")
 
 

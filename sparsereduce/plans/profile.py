@@ -179,7 +179,7 @@ def identical_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted with partial aggregation, so a large group (e.g. empty vectors) costs one
     partial row per task.
     """
-    s = samples(spark, tables_dir).where(F.col("features").isNotNull())
+    s = samples(spark, tables_dir, where=F.col("features").isNotNull())
     v = drop_zeros("features")
     keyed = s.select(
         "sample_id", "split", is_click().alias("click"),
@@ -260,12 +260,12 @@ def enlarge(df: DataFrame, k: int = 9, id_col: str = "sample_id") -> DataFrame:
 
 
 def enlarge_dataset(spark: SparkSession, tables_dir: str, k: int = 9) -> DataFrame:
-    train = samples(spark, tables_dir).where(F.col("split") == "train")
+    train = samples(spark, tables_dir, where=F.col("split") == "train")
     return enlarge(train.select("sample_id", "label", "features"), k).select("id", "source_id", "copy", "label", "features")
 
 
 def ctr_by_ad(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = samples(spark, tables_dir).where(F.col("label").isNotNull())
+    s = samples(spark, tables_dir, where=F.col("label").isNotNull())
     return s.groupBy("ad_id").agg(
         F.count(F.lit(1)).alias("n_impressions"),
         F.count(F.when(is_click(), 1)).alias("n_clicks"),
@@ -285,7 +285,7 @@ def daily_counts(df: DataFrame) -> DataFrame:
 
 
 def daily_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_counts(samples(spark, tables_dir).where(F.col("label").isNotNull()))
+    return daily_counts(samples(spark, tables_dir, where=F.col("label").isNotNull()))
 
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,7 +321,7 @@ def feature_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-partition offsets (:func:`~sparsereduce.plans.common.global_rank`), so no single task
     sorts all features.
     """
-    s = samples(spark, tables_dir).where(F.col("features").isNotNull())
+    s = samples(spark, tables_dir, where=F.col("features").isNotNull())
     n = s.count()
     e = to_entries(s, "sample_id")
     g = e.groupBy("feature").agg(
@@ -334,7 +334,7 @@ def feature_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature, labelled training rows holding it with a non-zero value, and their clicks."""
-    s = samples(spark, tables_dir).where(
+    s = samples(spark, tables_dir, where=
         (F.col("split") == "train") & F.col("label").isNotNull() & F.col("features").isNotNull()
     )
     e = s.select("label", F.inline(F.arrays_zip(F.col("features.indices").alias("feature"), F.col("features.values").alias("value"))))
@@ -347,7 +347,7 @@ def feature_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_l2_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = samples(spark, tables_dir).where(F.col("features").isNotNull())
+    s = samples(spark, tables_dir, where=F.col("features").isNotNull())
     return s.select(
         "sample_id", nnz("features").alias("nnz"), F.sqrt(squared_norm("features")).alias("l2"),
         l1_norm("features").alias("l1"), max_abs("features").alias("max_abs"),
@@ -363,7 +363,7 @@ def approx_heavy_features(spark: SparkSession, tables_dir: str, support: float =
     Counts come from one aggregation with map-side partial counts, which is exact and so
     within any allowed error; the threshold sits at ``support`` itself.
     """
-    s = samples(spark, tables_dir).where(F.col("features").isNotNull())
+    s = samples(spark, tables_dir, where=F.col("features").isNotNull())
     n = s.count()
     e = to_entries(s, "sample_id").where(~(F.col("value") == 0.0))
     g = e.groupBy("feature").agg(F.count(F.lit(1)).alias("est_count"))
@@ -383,7 +383,7 @@ def approx_users_per_ad(spark: SparkSession, tables_dir: str, rsd: float = 0.01)
 
 def approx_nnz_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     qs = [0.5, 0.9, 0.99, 0.999]
-    s = samples(spark, tables_dir).where(F.col("features").isNotNull())
+    s = samples(spark, tables_dir, where=F.col("features").isNotNull())
     g = s.groupBy("split").agg(F.percentile_approx(nnz("features"), qs, accuracy).alias("_v"))
     return g.select(
         "split", F.posexplode("_v").alias("_i", "nnz")
@@ -391,7 +391,7 @@ def approx_nnz_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1
 
 
 def approx_distinct_features(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    s = samples(spark, tables_dir).where(F.col("features").isNotNull())
+    s = samples(spark, tables_dir, where=F.col("features").isNotNull())
     rows = s.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
     e = s.select("split", F.inline(F.arrays_zip(F.col("features.indices").alias("feature"), F.col("features.values").alias("value"))))
     est = e.where(~(F.col("value") == 0.0)).groupBy("split").agg(

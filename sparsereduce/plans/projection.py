@@ -40,7 +40,7 @@ def project_labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows of another width are set aside by :func:`split_by_width` and give no row here.
     """
-    rows = samples(spark, tables_dir).where(F.col("label").isNotNull())
+    rows = samples(spark, tables_dir, where=F.col("label").isNotNull())
     kept, _ = split_by_width(rows, DECLARED_WIDTH)
     model = SparseProjectionModel(default_spec())
     out = model.transform(kept.select(F.col("sample_id").alias("id"), "label", "features"))
@@ -49,7 +49,7 @@ def project_labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_unlabeled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlabelled test samples projected with the training model; other columns pass through."""
-    rows = samples(spark, tables_dir).where(F.col("split") == "test")
+    rows = samples(spark, tables_dir, where=F.col("split") == "test")
     kept, _ = split_by_width(rows, DECLARED_WIDTH)
     model = SparseProjectionModel(default_spec())
     out = model.transform(kept.select(F.col("sample_id").alias("id"), "ad_id", "user_id", "logged_at", "features"))
@@ -62,7 +62,7 @@ def exported_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_exported_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled samples projected by the exported 128-component matrix table."""
-    rows = samples(spark, tables_dir).where(
+    rows = samples(spark, tables_dir, where=
         F.col("label").isNotNull() & F.col("features").isNotNull() & (F.col("features.size") == DECLARED_WIDTH)
     )
     model = table_model(exported_matrix(spark, tables_dir), DECLARED_WIDTH, EXPORTED_WIDTH)
@@ -72,7 +72,7 @@ def project_exported_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sparse_matmul(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sample matrix times the exported matrix as a relational product of entry tables."""
-    rows = samples(spark, tables_dir).where(
+    rows = samples(spark, tables_dir, where=
         F.col("features").isNotNull() & (F.col("features.size") == DECLARED_WIDTH)
     )
     entries = to_entries(rows, "sample_id")
@@ -136,14 +136,14 @@ def random_matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     The distinct features are found by a grouped aggregate; the rows are generated inside the
     executors for exactly those features.
     """
-    s = samples(spark, tables_dir).where(F.col("features.size") == DECLARED_WIDTH)
+    s = samples(spark, tables_dir, where=F.col("features.size") == DECLARED_WIDTH)
     feats = to_entries(s, "sample_id").select("feature").distinct()
     return random_matrix(spark, default_spec(), feats)
 
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the sample table's width, save to a fresh folder, load and list the cells."""
-    rows = samples(spark, tables_dir, distinct=False).where(F.col("features.size") == DECLARED_WIDTH)
+    rows = samples(spark, tables_dir, distinct=False, where=F.col("features.size") == DECLARED_WIDTH)
     model = SparseProjector(n_components=PROJECTED_WIDTH, seed=SEED, n_features=DECLARED_WIDTH).fit(rows)
     path = S.fresh_folder(spark, "model")
     model.save(path, spark)

@@ -16,7 +16,7 @@ from sparsereduce import session as S
 from sparsereduce.functions.vectors import squared_norm
 from sparsereduce.operators.matrix import MatrixSpec
 from sparsereduce.operators.model import SparseProjectionModel
-from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, clean_vectors, samples
+from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, clean_condition, samples
 from sparsereduce.plans.projection import default_spec
 
 TOLERANCES = [0.1, 0.2, 0.5]
@@ -55,7 +55,7 @@ def next_neighbours(df: DataFrame, part: str, key: str, bucket_bits: int = 20) -
 
 
 def clean_samples(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
-    s = clean_vectors(samples(spark, tables_dir))
+    s = samples(spark, tables_dir, where=clean_condition())
     return s.where(F.col("split") == split) if split else s
 
 

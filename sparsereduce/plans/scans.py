@@ -122,7 +122,7 @@ def svm_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def libsvm_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export labelled train and valid samples as LibSVM files and read them back."""
-    rows = samples(spark, tables_dir, distinct=False).where(
+    rows = samples(spark, tables_dir, distinct=False, where=
         F.col("split").isin("train", "valid") & F.col("label").isNotNull() & F.col("features").isNotNull()
     )
     folder = S.fresh_folder(spark, "libsvm")
