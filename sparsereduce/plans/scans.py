@@ -195,3 +195,49 @@ r AS (
   FROM v)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+_LINE_KINDS_SQL = r"""
+WITH l AS (SELECT *, regexp_replace(line, '^[ \t\r]+|[ \t\r]+$', '', 'g') AS s FROM svm_lines),
+p AS (SELECT *, list_filter(string_split(s, ' '), lambda x: x <> '') AS pc FROM l),
+t AS (SELECT *, pc[1] AS lab, pc[2:] AS toks FROM p),
+v AS (SELECT *, list_transform(toks, lambda x: TRY_CAST(split_part(x, ':', 1) AS HUGEINT)) AS ix,
+             list_transform(toks, lambda x: TRY_CAST(split_part(x, ':', 2) AS DOUBLE)) AS vals FROM t),
+k AS (
+  SELECT *,
+         CASE WHEN s = '' THEN 'blank'
+              WHEN starts_with(s, '#') THEN 'comment'
+              WHEN NOT contains(s, chr(9))
+                   AND coalesce(regexp_full_match(lab, '([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)'), false)
+                   AND coalesce(list_bool_and(list_transform(toks, lambda x: regexp_full_match(x, '[0-9]+:([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)'))), true)
+                   AND coalesce(list_min(ix) >= 1, true)
+                   AND NOT list_has_any(list_transform(ix, lambda x: x IS NULL), [true])
+                   AND list_sort(list_distinct(ix)) = ix
+              THEN CASE WHEN coalesce(list_max(ix) <= 2097152, true) THEN 'valid' ELSE 'over' END
+              ELSE 'invalid' END AS kind,
+         len(list_filter(vals, lambda x: x <> 0)) AS n_entries
+  FROM v)
+"""
+
+SVM_FILE_SUMMARY_SQL = _LINE_KINDS_SQL + r"""
+, rep AS (
+  SELECT line_id, count(*) OVER (PARTITION BY file_name, line ORDER BY line_no ROWS UNBOUNDED PRECEDING) - 1 AS earlier FROM k
+)
+SELECT file_name, any_value(split) AS split, count(*) AS n_lines,
+       count(*) FILTER (WHERE kind = 'blank') AS n_blank,
+       count(*) FILTER (WHERE kind = 'comment') AS n_comment,
+       count(*) FILTER (WHERE kind = 'valid') AS n_valid,
+       count(*) FILTER (WHERE kind IN ('invalid', 'over')) AS n_invalid,
+       count(*) FILTER (WHERE kind <> 'blank' AND earlier > 0) AS n_repeated,
+       count(*) FILTER (WHERE ends_with(line, chr(13))) AS n_crlf,
+       count(*) FILTER (WHERE kind = 'valid' AND n_entries = 0) AS n_empty_vectors,
+       coalesce(max(n_entries) FILTER (WHERE kind = 'valid'), 0)::INTEGER AS max_features
+FROM k JOIN rep USING (line_id) GROUP BY file_name
+"""
+
+LIBSVM_INFER_WIDTH_SQL = _LINE_KINDS_SQL + r"""
+SELECT coalesce(split, 'all') AS split,
+       count(*) FILTER (WHERE kind IN ('valid', 'over')) AS n_rows,
+       coalesce(max(list_max(ix)) FILTER (WHERE kind IN ('valid', 'over')), 0)::BIGINT AS width,
+       count(*) FILTER (WHERE kind = 'over') AS n_over
+FROM k GROUP BY ROLLUP (split)
+"""

@@ -259,3 +259,13 @@ SELECT day, count(*) AS n_deliveries,
        count(DISTINCT update_id) FILTER (WHERE sample_id NOT IN (SELECT sample_id FROM samples)) AS n_unknown
 FROM p GROUP BY day
 """
+
+UPDATE_CONFLICTS_SQL = r"""
+WITH f AS (SELECT * EXCLUDE (op), lower(trim(op)) AS op FROM sample_updates
+           QUALIFY row_number() OVER (PARTITION BY update_id) = 1)
+SELECT sample_id, changed_at, count(DISTINCT update_id) AS n_changes,
+       count(DISTINCT to_json(struct_pack(op := op, label := label, features := features))) AS n_variants,
+       max(update_id) AS winner, arg_max(op, update_id) AS winner_op
+FROM f GROUP BY sample_id, changed_at
+HAVING count(DISTINCT to_json(struct_pack(op := op, label := label, features := features))) >= 2
+"""
