@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from sparsereduce import session as S
 from sparsereduce.operators.model import SparseProjectionModel
-from sparsereduce.plans.common import DECLARED_WIDTH, distinct_by, flat, samples, spread
+from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, distinct_by, flat, samples, spread
 from sparsereduce.plans.profile import utc_day
 from sparsereduce.plans.projection import default_spec
+from sparsereduce.plans.sqltext import generated_cells, projection_sql
 
 SAMPLE_COLUMNS = ["sample_id", "split", "label", "ad_id", "user_id", "logged_at", "features"]
 OPS = ("upsert", "delete")
@@ -269,3 +270,13 @@ SELECT sample_id, changed_at, count(DISTINCT update_id) AS n_changes,
 FROM f GROUP BY sample_id, changed_at
 HAVING count(DISTINCT to_json(struct_pack(op := op, label := label, features := features))) >= 2
 """
+
+
+def _reprojected_sql() -> str:
+    merged = "(" + APPLY_SAMPLE_UPDATES_SQL.strip() + ")"
+    rows = f"(SELECT * FROM {merged} WHERE features IS NULL OR features.size = {DECLARED_WIDTH})"
+    feats = f"SELECT unnest(features.indices) AS feature FROM {rows}"
+    return projection_sql(rows, "sample_id", generated_cells(default_spec(), feats), PROJECTED_WIDTH, [], True)
+
+
+REPROJECT_CHANGED_SAMPLES_SQL = _reprojected_sql()
