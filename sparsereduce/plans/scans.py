@@ -241,3 +241,22 @@ SELECT coalesce(split, 'all') AS split,
        count(*) FILTER (WHERE kind = 'over') AS n_over
 FROM k GROUP BY ROLLUP (split)
 """
+
+PARQUET_SINK_SQL = r"""
+SELECT sample_id, split, label, ad_id, user_id, logged_at,
+       features.size AS size, features.indices AS indices, features.values AS "values"
+FROM samples
+"""
+
+PARQUET_SCAN_SQL = r"""
+SELECT sample_id, features.type = 0 AS is_sparse, features.size AS size, len(features.values)::INTEGER AS nnz,
+       features.indices AS indices, features.values AS "values"
+FROM samples
+"""
+
+LIBSVM_SINK_SQL = r"""
+SELECT label, list_filter(features.indices, lambda x, k: features.values[k] <> 0) AS indices,
+       list_filter(features.values, lambda x: x <> 0) AS "values"
+FROM samples
+WHERE split IN ('train', 'valid') AND label IS NOT NULL AND features IS NOT NULL
+"""
