@@ -29,7 +29,9 @@ from sparsereduce.operators.matrix import MatrixSpec, jl_min_dim
 from sparsereduce.operators.model import SparseProjectionModel, load_or_fit
 from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, flat, samples
 from sparsereduce.plans.profile import enlarge
-from sparsereduce.plans.scans import svm_lines
+from sparsereduce.plans.projection import default_spec
+from sparsereduce.plans.scans import LIBSVM_SCAN_SQL, svm_lines
+from sparsereduce.plans.sqltext import generated_cells, projection_sql
 from sparsereduce.sources.libsvm import parse_lines
 from sparsereduce.sources.tables import read_vectors, write_vectors
 
@@ -230,3 +232,21 @@ def read_new_files_output(spark: SparkSession, out_dir: str) -> tuple[DataFrame,
 
 def write_report(spark: SparkSession, path: str, report: dict) -> None:
     S.write_text_file(spark, path, json.dumps(report, sort_keys=True, default=str))
+
+
+def _parsed_lines_sql(where: str = "TRUE") -> str:
+    """Valid lines as rows ``(line_id, file_name, split, label, features)`` in SQL."""
+    return (
+        "(SELECT p.line_id, p.file_name, l.split, p.label,"
+        " struct_pack(size := p.size, indices := p.indices, \"values\" := p.\"values\") AS features"
+        f" FROM ({LIBSVM_SCAN_SQL}) p JOIN svm_lines l USING (line_id) WHERE {where})"
+    )
+
+
+def _projected_lines_sql(where: str, extra: list[str]) -> str:
+    rows = _parsed_lines_sql(where)
+    feats = f"SELECT unnest(features.indices) AS feature FROM {rows}"
+    return projection_sql(rows, "line_id", generated_cells(default_spec(), feats), PROJECTED_WIDTH, extra, True)
+
+
+REDUCE_DATASETS_FIXED_SQL = _projected_lines_sql("l.split = 'train'", [])

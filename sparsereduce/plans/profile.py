@@ -561,3 +561,29 @@ SELECT r.ad_id, top.ad_rank::INTEGER AS ad_rank, r.rank::INTEGER AS rank, r.feat
        r.n_rows / top.nv AS share
 FROM r JOIN top USING (ad_id)
 """
+
+VECTOR_QUALITY_REPORT_SQL = r"""
+WITH s AS (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1),
+f AS (
+  SELECT features IS NULL AS null_vector,
+         features IS NOT NULL AND features.size IS DISTINCT FROM 2097152 AS width,
+         features IS NOT NULL AND NOT coalesce(
+           len(features.indices) = len(features.values)
+           AND coalesce(list_min(features.indices) >= 0 AND list_max(features.indices) < features.size, true)
+           AND list_sort(list_distinct(features.indices)) = features.indices, false) AS layout,
+         features IS NOT NULL AND len(features.values) = 0 AS empty,
+         features IS NOT NULL AND len(list_filter(features.values, lambda x: x = 0)) > 0 AS explicit_zero,
+         features IS NOT NULL AND len(list_filter(features.values, lambda x: isnan(x))) > 0 AS nan,
+         features IS NOT NULL AND len(features.values) > 1000 AS long
+  FROM s),
+c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE null_vector) AS null_vector, count(*) FILTER (WHERE width) AS width,
+         count(*) FILTER (WHERE layout) AS layout, count(*) FILTER (WHERE empty) AS empty,
+         count(*) FILTER (WHERE explicit_zero) AS explicit_zero, count(*) FILTER (WHERE nan) AS nan,
+         count(*) FILTER (WHERE long) AS long
+  FROM f)
+SELECT kind, n_samples, CASE WHEN n > 0 THEN n_samples / n ELSE 0.0 END AS share
+FROM c, LATERAL (VALUES ('null_vector', null_vector), ('width', width), ('layout', layout), ('empty', empty),
+                        ('explicit_zero', explicit_zero), ('nan', nan), ('long', long)) AS k(kind, n_samples)
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from sparsereduce.plans import profile, projection, scans, updates
+from sparsereduce.plans import jobs, profile, projection, scans, updates
 
 PLANS = {
     "matrix_shape": profile.matrix_shape,
@@ -42,6 +42,8 @@ PLANS = {
     "parquet_sink": scans.parquet_sink,
     "parquet_scan": scans.parquet_scan,
     "libsvm_sink": scans.libsvm_sink,
+    "reduce_datasets_fixed": jobs.reduce_datasets_fixed,
+    "vector_quality_report": profile.vector_quality_report,
     "libsvm_infer_width": scans.libsvm_infer_width,
     "update_conflicts": updates.update_conflicts,
     "reproject_changed_samples": updates.reproject_changed_samples,
@@ -89,7 +91,7 @@ def close(a, b):
 
 
 def reference_sql(name):
-    module = {"scans": scans, "profile": profile, "projection": projection, "updates": updates}
+    module = {"scans": scans, "profile": profile, "projection": projection, "updates": updates, "jobs": jobs}
     for m in module.values():
         text = getattr(m, f"{name.upper()}_SQL", None)
         if text is not None:
