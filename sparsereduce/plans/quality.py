@@ -18,6 +18,7 @@ from sparsereduce.operators.matrix import MatrixSpec
 from sparsereduce.operators.model import SparseProjectionModel
 from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, clean_condition, samples
 from sparsereduce.plans.projection import default_spec
+from sparsereduce.plans.sqltext import DISTINCT_SAMPLES, LAYOUT_OK, generated_cells, number_literal, projection_sql
 
 TOLERANCES = [0.1, 0.2, 0.5]
 SEARCH_WIDTHS = [256, 512, 1024, 2048, 4096, 8192]
@@ -144,3 +145,41 @@ def component_statistics(spark: SparkSession, tables_dir: str, p: int = PROJECTE
     mean = F.col("s1") / F.lit(float(n))
     var = F.greatest(F.col("s2") / F.lit(float(n)) - mean * mean, F.lit(0.0))
     return out.select("component", "n_nonzero", mean.alias("mean"), var.alias("variance"), "max_abs")
+
+
+def _clean_rows_sql(where: str = "TRUE") -> str:
+    return (
+        f"(SELECT * FROM {DISTINCT_SAMPLES} WHERE features IS NOT NULL AND features.size = {DECLARED_WIDTH}"
+        f" AND {LAYOUT_OK} AND len(list_filter(features.values, lambda x: isnan(x))) = 0 AND {where})"
+    )
+
+
+def _projected_clean_sql(where: str = "TRUE") -> str:
+    rows = _clean_rows_sql(where)
+    feats = f"SELECT unnest(features.indices) AS feature FROM {rows}"
+    return projection_sql(rows, "sample_id", generated_cells(default_spec(), feats), PROJECTED_WIDTH, ["split"], False)
+
+
+NORM_DISTORTION_SUMMARY_SQL = f"""
+WITH o AS (SELECT sample_id, list_sum(list_transform(features.values, lambda x: x * x)) AS n0 FROM {_clean_rows_sql()}),
+p AS ({_projected_clean_sql()}),
+r AS (
+  SELECT p.split, coalesce(list_sum(list_transform(p."values", lambda x: x * x)), 0.0) / o.n0 AS ratio
+  FROM p JOIN o ON o.sample_id = p.id WHERE o.n0 > 0)
+SELECT split, eps, count(*) AS n_vectors, count(*) FILTER (WHERE abs(ratio - 1.0) <= eps) AS n_within,
+       count(*) FILTER (WHERE abs(ratio - 1.0) <= eps) / count(*) AS share, avg(ratio) AS mean_ratio
+FROM r, (SELECT unnest([{number_literal(0.1)}, {number_literal(0.2)}, {number_literal(0.5)}]) AS eps)
+GROUP BY split, eps
+"""
+
+COMPONENT_STATISTICS_SQL = f"""
+WITH p AS ({_projected_clean_sql("split = 'train'")}),
+n AS (SELECT count(*) AS n FROM p),
+e AS (SELECT unnest(indices) AS component, unnest("values") AS v FROM p),
+g AS (SELECT component, count(*) AS k, sum(v) AS s1, sum(v * v) AS s2, max(abs(v)) AS m FROM e GROUP BY component)
+SELECT c.component::INTEGER AS component, coalesce(g.k, 0) AS n_nonzero, coalesce(g.s1, 0.0) / n.n AS mean,
+       greatest(coalesce(g.s2, 0.0) / n.n - (coalesce(g.s1, 0.0) / n.n) * (coalesce(g.s1, 0.0) / n.n), 0.0) AS variance,
+       coalesce(g.m, 0.0) AS max_abs
+FROM (SELECT range AS component FROM range({PROJECTED_WIDTH})) c CROSS JOIN n LEFT JOIN g USING (component)
+WHERE n.n > 0
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from sparsereduce.plans import jobs, profile, projection, scans, updates
+from sparsereduce.plans import jobs, profile, projection, quality, scans, updates
 
 PLANS = {
     "matrix_shape": profile.matrix_shape,
@@ -44,6 +44,8 @@ PLANS = {
     "libsvm_sink": scans.libsvm_sink,
     "reduce_datasets_fixed": jobs.reduce_datasets_fixed,
     "vector_quality_report": profile.vector_quality_report,
+    "norm_distortion_summary": quality.norm_distortion_summary,
+    "component_statistics": quality.component_statistics,
     "libsvm_infer_width": scans.libsvm_infer_width,
     "update_conflicts": updates.update_conflicts,
     "reproject_changed_samples": updates.reproject_changed_samples,
@@ -91,7 +93,7 @@ def close(a, b):
 
 
 def reference_sql(name):
-    module = {"scans": scans, "profile": profile, "projection": projection, "updates": updates, "jobs": jobs}
+    module = {"scans": scans, "profile": profile, "projection": projection, "updates": updates, "jobs": jobs, "quality": quality}
     for m in module.values():
         text = getattr(m, f"{name.upper()}_SQL", None)
         if text is not None:
