@@ -183,3 +183,28 @@ SELECT c.component::INTEGER AS component, coalesce(g.k, 0) AS n_nonzero, coalesc
 FROM (SELECT range AS component FROM range({PROJECTED_WIDTH})) c CROSS JOIN n LEFT JOIN g USING (component)
 WHERE n.n > 0
 """
+
+PAIR_DISTANCE_DISTORTION_SQL = f"""
+WITH c AS {_clean_rows_sql()},
+pairs AS (
+  SELECT * FROM (SELECT split, sample_id AS left_id, lead(sample_id) OVER (PARTITION BY split ORDER BY sample_id) AS right_id FROM c)
+  WHERE right_id IS NOT NULL),
+e AS (SELECT sample_id AS id, unnest(features.indices) AS i, unnest(features.values) AS v FROM c),
+p AS ({_projected_clean_sql()}),
+pe AS (SELECT id, unnest(indices) AS i, unnest("values") AS v FROM p),
+d AS (
+  SELECT coalesce(l.left_id, r.left_id) AS left_id, sum(pow(coalesce(l.v, 0.0) - coalesce(r.v, 0.0), 2)) AS d2
+  FROM (SELECT pairs.left_id, e.i, e.v FROM pairs JOIN e ON e.id = pairs.left_id) l
+  FULL JOIN (SELECT pairs.left_id, e.i, e.v FROM pairs JOIN e ON e.id = pairs.right_id) r
+    ON l.left_id = r.left_id AND l.i = r.i
+  GROUP BY 1),
+pd AS (
+  SELECT coalesce(l.left_id, r.left_id) AS left_id, sum(pow(coalesce(l.v, 0.0) - coalesce(r.v, 0.0), 2)) AS d2
+  FROM (SELECT pairs.left_id, pe.i, pe.v FROM pairs JOIN pe ON pe.id = pairs.left_id) l
+  FULL JOIN (SELECT pairs.left_id, pe.i, pe.v FROM pairs JOIN pe ON pe.id = pairs.right_id) r
+    ON l.left_id = r.left_id AND l.i = r.i
+  GROUP BY 1)
+SELECT pairs.split, pairs.left_id, pairs.right_id, coalesce(d.d2, 0.0) AS dist2, coalesce(pd.d2, 0.0) AS proj_dist2,
+       CASE WHEN coalesce(d.d2, 0.0) <> 0 THEN coalesce(pd.d2, 0.0) / d.d2 END AS ratio
+FROM pairs LEFT JOIN d USING (left_id) LEFT JOIN pd USING (left_id)
+"""
