@@ -19,6 +19,7 @@ A published step is skipped on a rerun; an unpublished one is redone from its st
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, fla
 from sparsereduce.plans.profile import enlarge
 from sparsereduce.plans.projection import default_spec
 from sparsereduce.plans.scans import LIBSVM_SCAN_SQL, svm_lines
-from sparsereduce.plans.sqltext import generated_cells, projection_sql
+from sparsereduce.plans.sqltext import generated_cells, number_literal, projection_sql
 from sparsereduce.sources.libsvm import parse_lines
 from sparsereduce.sources.tables import read_vectors, write_vectors
 
@@ -250,3 +251,43 @@ def _projected_lines_sql(where: str, extra: list[str]) -> str:
 
 
 REDUCE_DATASETS_FIXED_SQL = _projected_lines_sql("l.split = 'train'", [])
+
+
+def _reduce_datasets_sql() -> str:
+    """Both splits projected at the width chosen from the valid training line count.
+
+    The width ``p`` is a scalar subquery, so the draw bound and weight of the generator are
+    computed in SQL from it, with the same formulas as the generator.
+    """
+    rows = _parsed_lines_sql("TRUE")
+    d = 1.0 / math.sqrt(DECLARED_WIDTH)
+    log_q = math.log1p(-d)
+    p_sql = (
+        f"(SELECT floor(4 * ln(count(*)) / ({number_literal(0.2)} ^ 2 / 2 - {number_literal(0.2)} ^ 3 / 3))::BIGINT"
+        f" FROM {rows} WHERE split = 'train')"
+    )
+    draws = f"least({p_sql}, ceil({p_sql} * {number_literal(d)} + 10 * sqrt({p_sql} * {number_literal(d)}) + 20))::BIGINT"
+    weight = f"sqrt(1.0 / ({number_literal(d)} * {p_sql}))::FLOAT::DOUBLE"
+    cells = f"""(
+      SELECT feature, component::INTEGER AS component, weight FROM (
+        SELECT feature,
+               sum(jump) OVER (PARTITION BY feature ORDER BY t ROWS UNBOUNDED PRECEDING) - 1 AS component,
+               CASE WHEN substr(h, 14, 1) < '8' THEN {weight} ELSE -{weight} END AS weight
+        FROM (
+          SELECT feature, t, h,
+                 1 + floor(ln((('0x' || substr(h, 1, 13))::BIGINT::DOUBLE + 0.5) / 4503599627370496.0)
+                           / {number_literal(log_q)}) AS jump
+          FROM (
+            SELECT f.feature, r.t, md5('{SEED}:' || f.feature::VARCHAR || ':' || r.t::VARCHAR) AS h
+            FROM (SELECT DISTINCT unnest(features.indices) AS feature FROM {rows}) f, range(0, {draws}) r(t)
+          )
+        )
+      ) WHERE component < {p_sql}
+    )"""
+    inner = projection_sql(rows, "line_id", cells, 0, ["split"], True)
+    inner = inner.replace("THEN 0 END::INTEGER AS size", f"THEN {p_sql} END::INTEGER AS size")
+    return f'SELECT split, id, label, size, indices, "values" FROM ({inner})'
+
+
+REDUCE_DATASETS_SQL = _reduce_datasets_sql()
+REDUCE_RESUME_SQL = REDUCE_DATASETS_SQL
