@@ -253,3 +253,22 @@ SELECT x.vec_id,
        CASE WHEN ok.vec_id IS NOT NULL THEN coalesce(nz.vals, []::DOUBLE[]) END AS "values"
 FROM embeddings x LEFT JOIN ok USING (vec_id) LEFT JOIN nz USING (vec_id)
 """
+
+
+def _preview_sql(n: int = 20) -> str:
+    first = f"(SELECT sample_id, label, features FROM samples ORDER BY sample_id LIMIT {n})"
+    rows = (
+        f"(SELECT sample_id, any_value(features) AS features FROM {first}"
+        f" WHERE features.size = {DECLARED_WIDTH} GROUP BY sample_id)"
+    )
+    feats = f"SELECT unnest(features.indices) AS feature FROM {rows}"
+    proj = projection_sql(rows, "sample_id", generated_cells(default_spec(), feats), PROJECTED_WIDTH, [], False)
+    return f"""
+WITH f AS {first}, p AS ({proj})
+SELECT f.sample_id, f.label, len(f.features.values)::INTEGER AS nnz_before,
+       CASE WHEN f.features.size = {DECLARED_WIDTH} THEN len(p.indices) END::INTEGER AS nnz_after
+FROM f LEFT JOIN p ON p.id = f.sample_id
+"""
+
+
+PREVIEW_SQL = _preview_sql()
