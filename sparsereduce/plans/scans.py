@@ -17,7 +17,6 @@ from sparsereduce.sources.libsvm import (
     annotate,
     keep_rows,
     parse_lines,
-    quarantine_lines,
     read_libsvm,
     write_libsvm,
 )

@@ -2,8 +2,6 @@ import bz2
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from sparsereduce.sources.libsvm import annotate, parse_lines, read_libsvm, write_libsvm
 
 # made-up LibSVM lines, one per rule of the parser

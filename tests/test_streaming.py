@@ -1,8 +1,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from sparsereduce.sources.libsvm import parse_lines
 from sparsereduce.streaming.jobs import ingest_stream, read_ingested
 
