@@ -208,3 +208,51 @@ SELECT pairs.split, pairs.left_id, pairs.right_id, coalesce(d.d2, 0.0) AS dist2,
        CASE WHEN coalesce(d.d2, 0.0) <> 0 THEN coalesce(pd.d2, 0.0) / d.d2 END AS ratio
 FROM pairs LEFT JOIN d USING (left_id) LEFT JOIN pd USING (left_id)
 """
+
+
+def _jl_width_search_sql(tolerance: float = 0.2, target: float = 0.99) -> str:
+    rows = _clean_rows_sql("split = 'train'")
+    feats = f"SELECT unnest(features.indices) AS feature FROM {rows}"
+    parts = []
+    for p in SEARCH_WIDTHS:
+        spec = MatrixSpec.create(DECLARED_WIDTH, p, "auto", SEED)
+        proj = projection_sql(rows, "sample_id", generated_cells(spec, feats), p, [], False)
+        parts.append(f"SELECT {p} AS p, id, indices, \"values\" FROM ({proj})")
+    projected = " UNION ALL ".join(parts)
+    return f"""
+WITH c AS {rows},
+pairs AS (
+  SELECT * FROM (SELECT sample_id AS left_id, lead(sample_id) OVER (ORDER BY sample_id) AS right_id FROM c)
+  WHERE right_id IS NOT NULL),
+e AS (SELECT sample_id AS id, unnest(features.indices) AS i, unnest(features.values) AS v FROM c),
+d AS (
+  SELECT coalesce(l.left_id, r.left_id) AS left_id, sum(pow(coalesce(l.v, 0.0) - coalesce(r.v, 0.0), 2)) AS d2
+  FROM (SELECT pairs.left_id, e.i, e.v FROM pairs JOIN e ON e.id = pairs.left_id) l
+  FULL JOIN (SELECT pairs.left_id, e.i, e.v FROM pairs JOIN e ON e.id = pairs.right_id) r
+    ON l.left_id = r.left_id AND l.i = r.i
+  GROUP BY 1),
+pr AS ({projected}),
+pe AS (SELECT p, id, unnest(indices) AS i, unnest("values") AS v FROM pr),
+widths AS (SELECT unnest([{", ".join(str(w) for w in SEARCH_WIDTHS)}]) AS p),
+pd AS (
+  SELECT coalesce(l.p, r.p) AS p, coalesce(l.left_id, r.left_id) AS left_id,
+         sum(pow(coalesce(l.v, 0.0) - coalesce(r.v, 0.0), 2)) AS d2
+  FROM (SELECT pe.p, pairs.left_id, pe.i, pe.v FROM pairs JOIN pe ON pe.id = pairs.left_id) l
+  FULL JOIN (SELECT pe.p, pairs.left_id, pe.i, pe.v FROM pairs JOIN pe ON pe.id = pairs.right_id) r
+    ON l.p = r.p AND l.left_id = r.left_id AND l.i = r.i
+  GROUP BY 1, 2),
+ratios AS (
+  SELECT widths.p, coalesce(pd.d2, 0.0) / d.d2 AS ratio
+  FROM widths CROSS JOIN pairs JOIN d USING (left_id)
+  LEFT JOIN pd ON pd.p = widths.p AND pd.left_id = pairs.left_id
+  WHERE coalesce(d.d2, 0.0) <> 0),
+shares AS (
+  SELECT p, count(*) AS n_pairs, count(*) FILTER (WHERE abs(ratio - 1.0) <= {number_literal(tolerance)}) / count(*) AS share
+  FROM ratios GROUP BY p),
+stop AS (SELECT min(p) AS p FROM shares WHERE share >= {number_literal(target)})
+SELECT shares.p::INTEGER AS p, n_pairs, share, coalesce(shares.p = stop.p, false) AS chosen
+FROM shares, stop WHERE stop.p IS NULL OR shares.p <= stop.p
+"""
+
+
+JL_WIDTH_SEARCH_SQL = _jl_width_search_sql()
