@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from sparsereduce.llm.tables import stored
 from sparsereduce.llm.texts import smallest_owner
+from sparsereduce.session import ship_package
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 BLOCK_SCHEMA = "block long, rows binary"
 
 
@@ -33,6 +34,8 @@ def pack(frame: DataFrame, text: str, name: str, block_bytes: int = BLOCK_BYTES)
     A text longer than that has a block of its own. The rows are kept whole, all columns included.
     """
 
+    ship_package(frame.sparkSession)
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -104,7 +107,7 @@ def exchange(
     answer: Callable[[list[np.ndarray], np.ndarray], list[np.ndarray]],
     name: str,
     column: str,
-    share: float = 1.0,
+    share: float = 0.25,
 ) -> DataFrame:
     """Ask about values that every block holds and join the answers to the blocks.
 
@@ -112,7 +115,7 @@ def exchange(
     evenly spread unsigned 64-bit numbers, by which questions are brought together.
     ``answer(arrays, block of each entry)`` gets the questions of one range of those numbers from all
     blocks and gives arrays in the same order. The answers become column ``column`` of the blocks;
-    :func:`answers` reads it. ``share`` is the size of a block's questions next to a common one.
+    :func:`answers` reads it. ``share`` is the number of buckets for each block.
     """
     earlier = [c for c in blocks.columns if c not in ("block", "rows")]
     buckets = max(1, int(blocks.count() * share + 0.999))

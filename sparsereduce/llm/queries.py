@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsereduce.llm import suffix_dedup
+from sparsereduce.llm import simhash, suffix_dedup
 from sparsereduce.session import table
 
 
@@ -15,3 +15,9 @@ def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suffix_dedup.remove_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def simhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of near copies that it belongs to."""
+    found = simhash.near_copies(table(spark, tables_dir, "documents"), words=3, max_bits=2)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

@@ -163,6 +163,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return rows
 
     blocks = pack(docs, text, "suffix-blocks")
-    blocks = exchange(blocks, ask_samples, first_owners, "cover-samples", "samples", share=0.5)
+    blocks = exchange(blocks, ask_samples, first_owners, "cover-samples", "samples")
     blocks = exchange(blocks, ask_suffixes, first_owners, "suffix-buckets", "suffixes")
     return judged(blocks, judge, T.StructType([*docs.schema.fields, *RESULT]))

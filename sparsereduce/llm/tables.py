@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparsereduce.session import fresh_folder, ship_package
+from sparsereduce.session import fresh_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -31,7 +31,6 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     Later steps start from these files, so a lost executor costs only the tasks it was running.
     """
     spark = frame.sparkSession
-    ship_package(spark)
     folder = fresh_folder(spark, name)
     with shuffles_removed_after_use(spark):
         frame.write.parquet(folder)

@@ -32,7 +32,7 @@ def ids_of(column: pa.ChunkedArray) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(int(NO_ID)).to_numpy()
 
 
-def chunks(bounds: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def chunks(bounds: np.ndarray, size: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges of whole texts of about ``size`` bytes each."""
     start, n = 0, len(bounds) - 1
     while start < n:
