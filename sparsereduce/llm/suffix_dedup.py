@@ -72,7 +72,7 @@ class Suffixes:
             good = fits[at]
             starts.append(at[good] + low)
             sizes.append(size[good])
-            keys.append(least[at[good]])
+            keys.append(mixed(least[at[good]]))  # minima are small; keys must be even
         join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
         self.starts, self.sizes = join(starts, np.int64), join(sizes, np.int64)
         self.keys = join(keys, np.uint64)
