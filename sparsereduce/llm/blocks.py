@@ -84,44 +84,43 @@ def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table,
                 yield row.pop("block").as_py(), rows.read_all().combine_chunks(), row
 
 
-def narrow(values: np.ndarray) -> tuple[bytes, int, str]:
-    """Integers as bytes of the narrowest type that holds their distance to the smallest."""
-    if not len(values) or values.dtype == np.uint64:
-        return values.tobytes(), 0, values.dtype.str
+def narrow(values: np.ndarray) -> tuple[bytes, int | None, str]:
+    """Signed integers as bytes of the narrowest type that holds their distance to the smallest."""
+    if not len(values) or values.dtype.kind != "i":
+        return values.tobytes(), None, values.dtype.str
     low = int(values.min())
     span = int(values.max()) - low
     if span >= 1 << 63:
-        return values.tobytes(), 0, values.dtype.str
+        return values.tobytes(), None, values.dtype.str
     kind = np.min_scalar_type(span)
     return (values - low).astype(kind).tobytes(), low, kind.str
 
 
-def widen(data: bytes, low: int, kind: str) -> np.ndarray:
+def widen(data: bytes, low: int | None, kind: str) -> np.ndarray:
     values = np.frombuffer(data, np.dtype(kind))
-    return values if values.dtype == np.uint64 and low == 0 else values.astype(np.int64) + low
+    return values.astype(np.int64) + low if low is not None else values
 
 
 def exchange(
     blocks: DataFrame,
     question: Callable[[pa.Table, list[np.ndarray]], list[np.ndarray]],
-    answer: Callable[[list[np.ndarray], np.ndarray], list[np.ndarray]],
+    answer: Callable[[list[np.ndarray]], tuple[list[np.ndarray], list[int]]],
     name: str,
-    column: str,
     share: float = 0.25,
 ) -> DataFrame:
-    """Ask about values that every block holds and join the answers to the blocks.
+    """Ask about values that every block holds; :func:`with_answers` joins the answers to the blocks.
 
     ``question(rows, answers so far)`` gives arrays of equal length; the first is a sorted array of
     evenly spread unsigned 64-bit numbers, by which questions are brought together.
-    ``answer(arrays, block of each entry)`` gets the questions of one range of those numbers from all
-    blocks and gives arrays in the same order. The answers become column ``column`` of the blocks;
-    :func:`answers` reads it. ``share`` is the number of buckets for each block.
+    ``answer(arrays)`` gets the questions of one range of those numbers from all blocks. It gives arrays in
+    the same order, and totals for the column ``tally``, which stand in one row for each range.
+    ``share`` is the number of ranges for each block.
     """
     earlier = [c for c in blocks.columns if c not in ("block", "rows")]
     buckets = max(1, int(blocks.count() * share + 0.999))
     part = pa.struct([("data", pa.binary()), ("low", pa.int64()), ("kind", pa.string())])
     asked_rows = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("asked", pa.list_(part))])
-    told_rows = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("told", pa.list_(part))])
+    told_rows = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("told", pa.list_(part)), ("tally", pa.list_(pa.int64()))])
     asked_schema, told_schema = from_arrow_schema(asked_rows), from_arrow_schema(told_rows)
 
     def parts(arrays: list[np.ndarray]) -> list[dict]:
@@ -142,8 +141,7 @@ def exchange(
     def tell(group: pa.Table) -> pa.Table:
         asked = [[widen(**p) for p in row] for row in group.column("asked").to_pylist()]
         sizes = [len(row[0]) for row in asked]
-        source = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        told = answer([np.concatenate(a) for a in zip(*asked)], source)
+        told, tally = answer([np.concatenate(a) for a in zip(*asked)])
         cuts = np.cumsum(sizes)[:-1]
         rows = zip(
             group.column("block").to_pylist(),
@@ -151,12 +149,16 @@ def exchange(
             zip(*(np.split(a, cuts) for a in told)),
         )
         return pa.Table.from_pylist(
-            [{"block": k, "bucket": b, "told": parts(list(row))} for k, b, row in rows],
+            [{"block": k, "bucket": b, "told": parts(list(r)), "tally": [] if i else tally} for i, (k, b, r) in enumerate(rows)],
             told_rows,
         )
 
     asked = blocks.mapInArrow(ask, asked_schema)
-    told = stored(asked.groupBy("bucket").applyInArrow(tell, told_schema), name)
+    return stored(asked.groupBy("bucket").applyInArrow(tell, told_schema), name)
+
+
+def with_answers(blocks: DataFrame, told: DataFrame, column: str) -> DataFrame:
+    """The blocks with the answers to their questions in a column, which :func:`answers` reads."""
     whole = told.groupBy(F.col("block").alias("of")).agg(
         F.array_sort(F.collect_list(F.struct("bucket", "told"))).alias(column)
     )
@@ -189,7 +191,7 @@ def judged(
 ALONE, FIRST, LATER = 0, 1, 2
 
 
-def first_owners(arrays: list[np.ndarray], source: np.ndarray) -> list[np.ndarray]:
+def first_owners(arrays: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
     """Who holds a key: questions are (key, smallest owner in the block, whether it has more owners).
 
     The answer is ``LATER`` if another block has a smaller owner, ``FIRST`` if the key has several
@@ -202,4 +204,4 @@ def first_owners(arrays: list[np.ndarray], source: np.ndarray) -> list[np.ndarra
     met = np.bincount(which, minlength=len(smallest)) > 1
     told = np.where((shared | met)[which], FIRST, ALONE)
     told[owners > smallest[which]] = LATER
-    return [told]
+    return [told], []

@@ -18,13 +18,28 @@ from sparsereduce.llm.tables import stored
 GAPS = r"[^\p{L}\p{N}]+"
 
 
-def shingles(text: Column | str, words: int) -> Column:
-    """The runs of ``words`` lower-cased words of a text; none if it is shorter. Punctuation doesn't count."""
+def computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once for each row, however often later expressions refer to it."""
+    return frame.select("*", F.explode(F.array(value)).alias(name))
+
+
+def with_words(frame: DataFrame, text: str) -> DataFrame:
+    """Replace a text by its lower-cased words, as ``words``. Punctuation doesn't count."""
     found = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), GAPS), lambda w: w != "")
-    return F.when(
-        F.size(found) >= words,
-        F.transform(F.sequence(F.lit(1), F.size(found) - (words - 1)), lambda i: F.array_join(F.slice(found, i, words), " ")),
-    ).otherwise(F.array().cast("array<string>"))
+    return computed(frame, "words", found).drop(text)
+
+
+def shingles(words: str, length: int) -> Column:
+    """The runs of ``length`` entries of an array, none if it is shorter: the array zipped with itself, shifted."""
+    count = F.greatest(F.size(words) - (length - 1), F.lit(0))
+    return F.arrays_zip(*(F.slice(words, i + 1, count).alias(f"w{i}") for i in range(length)))
+
+
+def shingle_hashes(frame: DataFrame, length: int) -> DataFrame:
+    """A row with ``hash`` for each shingle of ``words``, which gives way to it. Each word is hashed once."""
+    hashed = computed(frame, "word_hashes", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
+    rows = hashed.select("*", F.explode(shingles("word_hashes", length)).alias("s")).drop("word_hashes")
+    return rows.withColumn("hash", F.xxhash64(*(f"s.w{i}" for i in range(length)))).drop("s")
 
 
 def leaks(
@@ -46,28 +61,28 @@ def leaks(
     Items with fewer than ``words`` words, null texts and rows with a null key never match. Repeated rows
     give one pair. Without documents or items the result is empty.
     """
+    named = items.where(F.col(item_key).isNotNull()).select(F.col(item_key).alias("item"), F.col(item_text).alias("text"))
+    named = with_words(named, "text")
     wanted = stored(
-        items.where(F.col(item_key).isNotNull())
-        .select(F.col(item_key).alias("item"), F.array_distinct(shingles(F.col(item_text), words)).alias("parts"))
-        .where(F.size("parts") > 0).distinct(), "test-items",
+        named.select("item", F.array_distinct(shingles("words", words)).alias("parts")).where(F.size("parts") > 0).distinct(),
+        "test-items",
     )
-    largest = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("parts").cast("double"))))
+    largest = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("all").cast("double"))))
     length = F.floor(F.round((1 - threshold) * largest, 9)).cast("int") + 1
-    hashes = F.transform("parts", lambda s: F.xxhash64(s))
-    sketches = stored(
-        wanted.select("item", F.explode(F.slice(F.array_sort(hashes), F.lit(1), length)).alias("hash")).distinct(),
-        "test-item-sketches",
+    hashes = shingle_hashes(named, words).groupBy("item").agg(F.array_sort(F.collect_set("hash")).alias("all"))
+    sketches = stored(hashes.select("item", F.explode(F.slice("all", F.lit(1), length)).alias("hash")), "test-item-sketches")
+    texts = with_words(
+        docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text")), "text"
     )
-    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
     found = stored(
-        texts.select("doc", F.explode(F.transform(shingles("text", words), lambda s: F.xxhash64(s))).alias("hash"))
+        shingle_hashes(texts, words)
         .join(sketches, "hash").select("doc", "item").distinct(), "leak-candidates",
     )
-    suspects = texts.join(found.groupBy("doc").agg(F.collect_set("item").alias("items")), "doc")
+    suspects = texts.join(stored(found.groupBy("doc").agg(F.collect_set("item").alias("items")), "leak-suspects"), "doc")
     shared = F.size(F.array_intersect("parts", "have")) / F.size("parts")
     return (
-        suspects.select("doc", F.explode("items").alias("item"), shingles("text", words).alias("have"))
-        .join(wanted, "item")
+        computed(suspects, "have", shingles("words", words)).select("doc", F.explode("items").alias("item"), "have")
+        .join(wanted.select("item", "parts"), "item")
         .select(F.col("doc").alias(key), F.col("item").alias(item_key), shared.alias("containment"))
         .where(F.col("containment") >= threshold).distinct()
     )

@@ -27,7 +27,7 @@ def new_file(uri: str):
     """
     store, path = located(uri)
     store.create_dir(path.rpartition("/")[0], recursive=True)
-    with store.open_output_stream(path) as out:
+    with store.open_output_stream(path, compression=None) as out:
         yield out
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsereduce.llm import simhash, suffix_dedup
-from sparsereduce.session import table
+from sparsereduce.llm import decontaminate, mixing, phrase_dedup, simhash, suffix_dedup, token_files, warc
+from sparsereduce.session import fresh_folder, table
 
 
 def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,3 +23,31 @@ def simhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near copies that it belongs to."""
     found = simhash.near_copies(table(spark, tables_dir, "documents"), words=3, max_bits=2)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages of earlier documents."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return phrase_dedup.remove_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, counted in flat token files of a multilingual vocabulary."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return token_files.document_token_counts(table(spark, tables_dir, "documents"), ranks)
+
+
+def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reading order that evens out the sources, none of them read more than four times as often as another."""
+    return mixing.mix(table(spark, tables_dir, "documents"), max_repeats=4.0)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold at least 80% of the five-word shingles of a benchmark item."""
+    return decontaminate.leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def warc_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record reads after it was written to an archive."""
+    index = warc.write_archives(table(spark, tables_dir, "pages"), fresh_folder(spark, "archives"))
+    return warc.read_records(index, payloads=False).withColumnRenamed("page", "page_id")

@@ -8,8 +8,9 @@ the length that counts as a repeat, and the work is done in three steps over blo
    have a sample at the same distance from their starts; picking it by content makes this hold
    between documents whose positions have nothing to do with each other. The samples, about one for
    14 bytes, are ranked over the whole corpus: alone, first, or later than another document's.
-2. *Suffix buckets.* Only suffixes whose sample occurs in several places can tie. Each gets a key
-   for its first ``length`` bytes; the keys are dealt out to buckets by range, and one bucket at a
+2. *Suffix buckets.* Only suffixes whose sample occurs in several places can tie. Neighbouring suffixes
+   with the same sample form a run. A run that an earlier document holds as a whole is settled with one
+   key. Each other suffix gets a key for its first ``length`` bytes; the keys are dealt out to buckets by range, and one bucket at a
    time is sorted, so memory is bounded by the bucket and not by the corpus.
 3. *Removal.* A suffix that ties with one of an earlier document has its bytes removed.
 
@@ -26,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from sparsereduce.llm.blocks import ALONE, LATER, exchange, first_owners, judged, pack
+from sparsereduce.llm.blocks import ALONE, LATER, exchange, first_owners, judged, pack, with_answers
 from sparsereduce.llm.texts import (
-    bytes_of, chunks, ids_of, mixed, smallest_owner, window_hashes, window_minima,
+    BASE, bytes_of, chunks, ids_of, mixed, smallest_owner, window_hashes, window_minima,
 )
 
 RESULT = [
@@ -45,6 +46,12 @@ def whole_text_keys(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join(found), np.uint64)
 
 
+def is_later(keys: np.ndarray, owners: np.ndarray, told: list[np.ndarray]) -> np.ndarray:
+    """Whether a key has a smaller owner in the block or, as the other blocks told, elsewhere."""
+    _, smallest, _, which = smallest_owner(keys, owners)
+    return (owners > smallest[which]) | ((told[0] == LATER)[which] if told else False)
+
+
 class Suffixes:
     """The suffixes of one block's texts, by their cover samples.
 
@@ -85,17 +92,28 @@ class Suffixes:
         distinct, owner, several, which = smallest_owner(keys, np.concatenate([self.ids[self.text_of_run], self.ids]))
         return distinct, owner, several | (np.bincount(which, minlength=len(distinct)) > 1), which
 
-    def tied(self, ranks: list[np.ndarray]):
-        """Which texts copy an earlier one, and the suffixes elsewhere whose sample is not alone."""
+    def tied(self, ranks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts copy an earlier one, and the other texts' runs whose sample is not alone."""
         _, owner, _, which = self.samples()
         told = ranks[0] if ranks else np.empty(0, np.int64)
         of_text = which[len(self.keys) :]
         copies = (told[of_text] == LATER) | (self.ids > owner[of_text])
-        open_runs = (told[which[: len(self.keys)]] != ALONE) & ~copies[self.text_of_run]
+        return copies, np.flatnonzero((told[which[: len(self.keys)]] != ALONE) & ~copies[self.text_of_run])
+
+    def run_keys(self, runs: np.ndarray) -> np.ndarray:
+        """A key for all suffixes of a run together: its first and last suffix overlap and so hold all its text."""
+        first, last = self.suffix_keys(self.starts[runs]), self.suffix_keys(self.starts[runs] + self.sizes[runs] - 1)
+        return mixed(first * np.uint64(BASE) + last + self.sizes[runs].astype(np.uint64))
+
+    def settled(self, ranks: list[np.ndarray], told: list[np.ndarray]):
+        """The copies, the runs that an earlier text holds as a whole, and the suffixes of the other tied runs."""
+        copies, runs = self.tied(ranks)
+        later = is_later(self.run_keys(runs), self.ids[self.text_of_run[runs]], told)
+        open_runs = runs[~later]
         starts, sizes = self.starts[open_runs], self.sizes[open_runs]
         before = np.cumsum(sizes) - sizes
         positions = np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
-        return copies, positions, np.repeat(self.text_of_run[open_runs], sizes)
+        return copies, runs[later], positions, self.ids[np.repeat(self.text_of_run[open_runs], sizes)]
 
     def suffix_keys(self, positions: np.ndarray) -> np.ndarray:
         """A key for the first ``length`` bytes of each suffix."""
@@ -130,20 +148,25 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     def ask_samples(rows: pa.Table, _) -> list[np.ndarray]:
         return list(suffixes(rows).samples()[:3])
 
+    def ask_runs(rows: pa.Table, told) -> list[np.ndarray]:
+        own = suffixes(rows)
+        _, runs = own.tied(told[0])
+        return list(smallest_owner(own.run_keys(runs), own.ids[own.text_of_run[runs]])[:3])
+
     def ask_suffixes(rows: pa.Table, told) -> list[np.ndarray]:
         own = suffixes(rows)
-        _, positions, owner = own.tied(told[0])
-        return list(smallest_owner(own.suffix_keys(positions), own.ids[owner])[:3])
+        _, _, positions, owners = own.settled(told[0], told[1])
+        return list(smallest_owner(own.suffix_keys(positions), owners)[:3])
 
     def judge(rows: pa.Table, told) -> pa.Table:
         own = suffixes(rows)
-        copies, positions, text_of = own.tied(told[0])
-        _, owner, _, which = smallest_owner(own.suffix_keys(positions), own.ids[text_of])
-        later = told[1][0] == LATER if told[1] else np.empty(0, bool)
-        hit = positions[later[which] | (own.ids[text_of] > owner[which])]
+        copies, runs, positions, owners = own.settled(told[0], told[1])
+        hit = positions[is_later(own.suffix_keys(positions), owners, told[2])]
         edges = np.zeros(len(own.data) + 1, np.int32)
         np.add.at(edges, hit, 1)
         np.add.at(edges, hit + length, -1)
+        np.add.at(edges, own.starts[runs], 1)
+        np.add.at(edges, own.starts[runs] + own.sizes[runs] - 1 + length, -1)
         gone = np.cumsum(edges[:-1]) > 0
         sizes = np.diff(own.bounds)
         for i in np.flatnonzero(copies & (sizes >= length)):
@@ -163,6 +186,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return rows
 
     blocks = pack(docs, text, "suffix-blocks")
-    blocks = exchange(blocks, ask_samples, first_owners, "cover-samples", "samples")
-    blocks = exchange(blocks, ask_suffixes, first_owners, "suffix-buckets", "suffixes")
+    for name, question in (("samples", ask_samples), ("runs", ask_runs), ("suffixes", ask_suffixes)):
+        blocks = with_answers(blocks, exchange(blocks, question, first_owners, f"suffix-{name}"), name)
     return judged(blocks, judge, T.StructType([*docs.schema.fields, *RESULT]))

@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+#: Words that are hashed at a time.
+STEP = 1 << 16
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -45,6 +48,13 @@ def power(n: int) -> np.uint64:
     return np.uint64(pow(BASE, n, 1 << 64))
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a base, from 0, modulo 2**64."""
+    steps = np.full(n, np.uint64(base))
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
 def window_hashes(units: np.ndarray, length: int) -> np.ndarray:
     """A polynomial hash, modulo 2**64, of the ``length`` numbers that start at each position."""
     held, width, result, done = units, 1, units[:0], 0
@@ -93,3 +103,60 @@ def smallest_owner(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np
         return keys, owners, np.empty(0, np.int64), which
     low, high = np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
     return in_order[starts], low, (high > low).astype(np.int64), which
+
+
+class Words:
+    """The words of many texts, split at ASCII white space, as one line of bytes.
+
+    ``bounds`` counts the words before each text; ``text`` is the text of each word.
+    """
+
+    def __init__(self, column: pa.ChunkedArray, lower: bool = False):
+        data, ends = bytes_of(column)
+        if lower:
+            data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+        # a space closes every text, so that no word crosses its end
+        self.data = np.insert(data, ends[1:], 32) if len(ends) > 1 else data
+        ends = ends + np.arange(len(ends))
+        gap = (self.data == 32) | ((self.data >= 9) & (self.data <= 13))
+        edge = np.diff(np.r_[True, gap].astype(np.int8))
+        self.starts, self.ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
+        self.bounds = np.searchsorted(self.starts, ends)
+        self.text = np.repeat(np.arange(len(ends) - 1), np.diff(self.bounds))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit key for each word."""
+        found = np.empty(len(self.starts), np.uint64)
+        for i in range(0, len(found), STEP):
+            starts, ends = self.starts[i : i + STEP], self.ends[i : i + STEP]
+            part = self.data[starts[0] : ends[-1]].astype(np.uint64) + np.uint64(1)
+            # sums of bytes times rising powers; a word's sum is brought back to the power 0
+            total = np.r_[np.uint64(0), np.cumsum(part * powers(BASE, len(part)))]
+            starts, ends = starts - starts[0], ends - starts[0]
+            found[i : i + STEP] = (total[ends] - total[starts]) * powers(INVERSE, len(part))[starts]
+        return mixed(found)
+
+    def joined(self, first: int, last: int) -> str:
+        """Words ``first`` to ``last`` between single spaces, each byte as one character."""
+        if first >= last:
+            return "  "
+        data = self.data[self.starts[first] : self.ends[last - 1]].tobytes()
+        return f" {b' '.join(data.split()).decode('latin-1')} "
+
+    def without(self, gone: np.ndarray) -> pa.Array:
+        """The texts without some of their words, the rest joined by single spaces."""
+        kept = np.flatnonzero(~gone)
+        size = self.ends[kept] - self.starts[kept] + 1
+        edges = np.zeros(len(self.data) + 1, np.int8)
+        edges[self.starts[kept]] += 1
+        edges[self.ends[kept] + 1] -= 1
+        line = self.data[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+        after = np.r_[0, np.cumsum(size)]
+        line = line.copy()
+        line[after[1:] - 1] = 32
+        bounds = after[np.r_[0, np.cumsum(~gone)][self.bounds]]
+        # the space after a text's last word goes
+        filled = np.diff(bounds) > 0
+        line = np.delete(line, bounds[1:][filled] - 1)
+        bounds = bounds - np.r_[0, np.cumsum(filled)]
+        return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(line))
