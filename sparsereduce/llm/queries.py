@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsereduce.llm import decontaminate, mixing, phrase_dedup, simhash, suffix_dedup, token_files, warc
+from sparsereduce.llm import (
+    backoff_model, decontaminate, mixing, phrase_dedup, simhash, suffix_dedup, token_files, toxicity, warc,
+)
 from sparsereduce.session import fresh_folder, table
 
 
@@ -51,3 +53,18 @@ def warc_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as its record reads after it was written to an archive."""
     index = warc.write_archives(table(spark, tables_dir, "pages"), fresh_folder(spark, "archives"))
     return warc.read_records(index, payloads=False).withColumnRenamed("page", "page_id")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from labels outside the held-out quarter."""
+    held_out = backoff_model.in_fold(F.col("doc_id"), 4, 2)
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.learn(docs, table(spark, tables_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def backoff_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every document under a model of those outside the held-out seventh."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return backoff_model.score_texts(docs, backoff_model.in_fold(F.col("doc_id"))).drop("text")
