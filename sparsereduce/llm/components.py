@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsereduce.llm.tables import stored
 
 
+def spanning_links(n: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``n`` places, the first place of its group, from portions of linked pairs of places."""
+    root = np.arange(n)
+    for left, right in pairs:
+        while True:
+            a, b = root[left], root[right]
+            apart = a != b
+            if not apart.any():
+                break
+            left, right, a, b = left[apart], right[apart], a[apart], b[apart]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root[root] != root).any():
+                root = root[root]
+    return root
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each node can reach, as (node, component).
 

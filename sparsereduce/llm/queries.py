@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsereduce.llm import (
-    backoff_model, decontaminate, mixing, phrase_dedup, simhash, suffix_dedup, token_files, toxicity, warc,
+    backoff_model, decontaminate, mixing, phrase_dedup, simhash, suffix_dedup, token_files, toxicity, vector_dedup, warc,
 )
 from sparsereduce.session import fresh_folder, table
 
@@ -68,3 +68,8 @@ def backoff_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log-probability of every document under a model of those outside the held-out seventh."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return backoff_model.score_texts(docs, backoff_model.in_fold(F.col("doc_id"))).drop("text")
+
+
+def vector_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every vector its links to vectors of the same label with a cosine of at least 0.93, and its group."""
+    return vector_dedup.near_vectors(table(spark, tables_dir, "embeddings"), least=0.93)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsereduce.llm.components import components
+from sparsereduce.llm.components import components, spanning_links
 from sparsereduce.llm.tables import stored
 from sparsereduce.session import ship_package
 
@@ -105,17 +105,7 @@ def trie_pairs(sorted_keys: np.ndarray, budget: int, shared: int = 0) -> Iterato
 
 def forest_links(keys: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """For every key with a pair, the first key of its group: as many links as keys at most."""
-    root = np.arange(len(keys))
-    for left, right in pairs:
-        while True:
-            a, b = root[left], root[right]
-            apart = a != b
-            if not apart.any():
-                break
-            left, right, a, b = left[apart], right[apart], a[apart], b[apart]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root[root] != root).any():
-                root = root[root]
+    root = spanning_links(len(keys), pairs)
     linked = np.flatnonzero(root != np.arange(len(keys)))
     return keys[linked], keys[root[linked]]
 
