@@ -18,7 +18,7 @@ from sparsereduce.llm.tables import stored
 TRIED = 16
 PASSES = 8
 #: Documents of a source whose tokens one task adds up in order, about.
-RUN = 20_000
+RUN = 5_000
 
 WORDS = r"[\x20\x09-\x0D]+"
 
@@ -85,7 +85,7 @@ def mix(
     mix; by default it is just long enough for every document to be read at least once, so nothing is
     left out. A given budget that is shorter leaves out the end of each source's order.
 
-    Sums in a source's order are taken in runs of about 20,000 documents and stitched over the runs, so
+    Sums in a source's order are taken in runs of about 5,000 documents and stitched over the runs, so
     a source with a third of all rows is spread over many tasks. A null source is a source of its own.
     Null and empty texts count one token. Repeated rows are read as often as they occur; an empty table
     gives an empty plan.
