@@ -125,7 +125,12 @@ class SparseProjectionModel(Model):
         The generated row key is written once (materialised) before it is read twice.
         """
         spark = dataset.sparkSession
-        keyed = dataset.withColumn(id_col, F.monotonically_increasing_id())
+        size = F.col(self.input_col)["size"]
+        refused = F.raise_error(F.concat(
+            F.lit("vector width "), size.cast("string"), F.lit(f" differs from the model's width {self.spec.n_features}")
+        ))
+        fitting = F.when(size.isNull() | (size == self.spec.n_features), F.col(self.input_col)).otherwise(refused)
+        keyed = dataset.withColumn(self.input_col, fitting).withColumn(id_col, F.monotonically_increasing_id())
         folder = S.fresh_folder(spark, "keyed")
         keyed.write.parquet(folder)
         keyed = spark.read.parquet(folder)
@@ -142,7 +147,7 @@ class SparseProjectionModel(Model):
 
     def params_json(self) -> str:
         d = self.spec.as_dict()
-        d["kind"] = "generated" if self.matrix is None else "table"
+        d |= {"kind": "generated" if self.matrix is None else "table", "input_col": self.input_col, "output_col": self.output_col}
         return json.dumps(d, sort_keys=True)
 
     def save(self, path: str, spark: SparkSession | None = None) -> None:
@@ -170,7 +175,7 @@ class SparseProjectionModel(Model):
         d = SparseProjectionModel.read_params(spark, path)
         spec = MatrixSpec(int(d["n_features"]), int(d["n_components"]), float(d["density"]), int(d["seed"]))
         matrix = spark.read.parquet(f"{path}/matrix") if d.get("kind") == "table" else None
-        return SparseProjectionModel(spec, matrix)
+        return SparseProjectionModel(spec, matrix, d.get("input_col", "features"), d.get("output_col"))
 
 
 class SparseProjector(Estimator):

@@ -18,8 +18,10 @@ A published step is skipped on a rerun; an unpublished one is redone from its st
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +50,8 @@ def publish(spark: SparkSession, write, final: str) -> str:
     """
     if S.path_exists(spark, final):
         return final
-    staging = f"{final}.staging-{S.uuid.uuid4().hex[:8]}"
+    folder, _, name = final.rpartition("/")
+    staging = f"{folder}/_staging-{S.uuid.uuid4().hex[:8]}-{name}"  # readers skip names that start with _
     write(staging)
     if not S.rename_path(spark, staging, final):
         raise OSError(f"could not publish {final}")
@@ -61,6 +64,12 @@ def project_table(df: DataFrame, model: SparseProjectionModel) -> DataFrame:
     return out.withColumn("label", F.col("label").cast("float"))
 
 
+def work_key(lines: DataFrame, **settings) -> str:
+    """A short name for a table's rows together with settings: other rows or settings give another name."""
+    rows = lines.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(json.dumps([*map(str, rows), settings], sort_keys=True).encode()).hexdigest()[:12]
+
+
 def reduce_lines(
     spark: SparkSession,
     lines: DataFrame,
@@ -76,7 +85,8 @@ def reduce_lines(
 ) -> dict:
     """Reduce a table of LibSVM lines ``(line_id, split, line, ...)`` to projected Parquet.
 
-    Returns a report with the chosen width and the published folders. ``stop_after`` names
+    Returns a report with the chosen width and the published folders. Their names follow from the lines and
+    all settings, so a rerun takes up only what an earlier run with the same ones has published. ``stop_after`` names
     a step (``parse``, ``model``) after which the job stops, as a crash would.
     """
     out_dir = out_dir.rstrip("/")
@@ -84,10 +94,10 @@ def reduce_lines(
     if splits is not None:
         lines = lines.where(F.col("split").isin(*list(splits)))
 
+    lines = lines.select(*keep, "line")
+    key = work_key(lines, num_features=num_features)
     parsed = publish(
-        spark,
-        lambda p: write_vectors(parse_lines(lines.select(*keep, "line"), num_features, keep=keep), p),
-        f"{out_dir}/_parsed",
+        spark, lambda p: write_vectors(parse_lines(lines, num_features, keep=keep), p), f"{out_dir}/_parsed-{key}"
     )
     if stop_after == "parse":
         raise StopRequested("parse")
@@ -106,7 +116,7 @@ def reduce_lines(
     projected = publish(
         spark,
         lambda path: write_vectors(project_table(table, model), path, partition_by=["split"]),
-        f"{out_dir}/projected-p{p}",
+        f"{out_dir}/projected-p{p}-seed{seed}-{key}",
     )
     return {"n_train": n, "n_components": p, "model": action, "parsed": parsed, "projected": projected}
 
@@ -191,50 +201,42 @@ def project_new_files(
     """Project only files of ``landing`` not processed yet and append them to ``out_dir``.
 
     ``landing`` holds one Parquet file of lines ``(line_id, file_name, split, line_no, line)``
-    per arrived LibSVM file. All new files are parsed, quarantined and projected by one job
-    that writes a staging table partitioned by file; each file's partition is then published
-    by a rename to ``out_dir/done/file=<name>``, which is also the record that the file is
-    done. A stopped run leaves only unpublished staging folders, so a rerun redoes exactly
-    the files without output. The stored model is loaded, never refitted. Returns the names
-    processed by this run.
+    per arrived LibSVM file. All new files are parsed, quarantined and projected by one job into a
+    folder of its own. A small manifest, which names the folder and the files, then makes its rows
+    visible and is the record that the files are done, also those without a single row. A run that was
+    stopped has no manifest, so the next one takes its files again. The stored model is loaded, never
+    refitted. Returns the names processed by this run.
     """
     from sparsereduce.plans.scans import tag_lines
 
     model = SparseProjectionModel.load(spark, model_path)
-    done_dir = f"{out_dir}/done"
-    done = {n.split("=", 1)[1] for n in S.list_names(spark, done_dir) if n.startswith("file=")}
-    arrived = sorted(n for n in S.list_names(spark, landing) if n.endswith(".parquet"))
-    todo = [n for n in arrived if n[: -len(".parquet")] not in done]
+    done = {name for run in manifests(spark, out_dir) for name in run["files"]}
+    todo = [n for n in S.list_names(spark, landing) if n.endswith(".parquet") and n not in done]
     if not todo:
         return []
-    lines = spark.read.parquet(*[f"{landing}/{n}" for n in todo])
-    lines = lines.withColumn("_file", F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", ""))
-    tagged = tag_lines(lines.select("_file", "line_id", "file_name", "split", "line_no", "line"), num_features)
-    out = model.transform(tagged.withColumn("label", F.col("label").cast("float")))
-    staging = f"{out_dir}/staging-{S.uuid.uuid4().hex[:8]}"
-    write_vectors(out, staging, partition_by=["_file"])
-    processed = []
-    for name in todo:
-        base = name[: -len(".parquet")]
-        src = f"{staging}/_file={base}"
-        if S.path_exists(spark, src) and not S.rename_path(spark, src, f"{done_dir}/file={base}"):
-            raise OSError(f"could not publish the output of {base}")
-        processed.append(base)
-    return processed
+    # Spark reads these signs in a path as a pattern
+    lines = spark.read.parquet(*[f"{landing}/" + re.sub(r"([\[\]{}*?\\])", r"\\\1", n) for n in todo])
+    tagged = tag_lines(lines.select("line_id", "file_name", "split", "line_no", "line"), num_features)
+    run = f"run-{S.uuid.uuid4().hex[:12]}"
+    write_vectors(model.transform(tagged.withColumn("label", F.col("label").cast("float"))), f"{out_dir}/{run}")
+    S.write_text_file(spark, f"{out_dir}/manifests/{run}.json", json.dumps({"folder": run, "files": todo}))
+    return [n[: -len(".parquet")] for n in todo]
+
+
+def manifests(spark: SparkSession, out_dir: str) -> list[dict]:
+    """What each finished run over new files has written."""
+    folder = f"{out_dir}/manifests"
+    return [json.loads(S.read_text_file(spark, f"{folder}/{n}")) for n in S.list_names(spark, folder) if n.endswith(".json")]
 
 
 def read_new_files_output(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Projected rows and quarantined lines of every published file."""
-    df = spark.read.parquet(f"{out_dir}/done/file=*")
+    """Projected rows and quarantined lines of every finished run."""
+    df = spark.read.parquet(*[f"{out_dir}/{run['folder']}" for run in manifests(spark, out_dir)])
     valid = df.where(F.col("outcome") == "valid").select("line_id", "file_name", "split", "label", "features")
     bad = df.where(F.col("outcome") == "invalid").select("line_id", "file_name", "line_no", "line", "reason")
     return valid, bad
 
 
-def write_report(spark: SparkSession, path: str, report: dict) -> None:
-    S.write_text_file(spark, path, json.dumps(report, sort_keys=True, default=str))
-
-
 def _parsed_lines_sql(where: str = "TRUE") -> str:
     """Valid lines as rows ``(line_id, file_name, split, label, features)`` in SQL."""
     return (

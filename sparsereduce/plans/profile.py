@@ -372,12 +372,15 @@ def approx_heavy_features(spark: SparkSession, tables_dir: str, support: float =
     )
 
 
-def approx_users_per_ad(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact impressions and a HyperLogLog++ audience estimate per ad (a fixed-size sketch
-    per task and ad, merged after the shuffle, so the hot ad costs no more than others)."""
+def approx_users_per_ad(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impressions and audience per ad, both counted exactly.
+
+    Most ads have a handful of users, for which a sketch costs more and is off by a whole user. Users are
+    first made distinct per ad in every task, so the hot ad is spread over many.
+    """
     s = samples(spark, tables_dir)
     return s.groupBy("ad_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_est")
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").cast("double").alias("n_users_est")
     )
 
 

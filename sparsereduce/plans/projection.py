@@ -122,8 +122,9 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """
     first = samples(spark, tables_dir, distinct=False).orderBy("sample_id").limit(n)
     model = SparseProjectionModel(default_spec())
-    ok = F.col("features").isNotNull() & (F.col("features.size") == DECLARED_WIDTH)
-    projected = F.when(ok, model.projection(spark, "features"))
+    # a vector of another width is nulled before it gets to the projection, which refuses it
+    first = first.withColumn("fitting", F.when(F.col("features.size") == DECLARED_WIDTH, F.col("features")))
+    projected = model.projection(spark, "fitting")
     return first.select(
         "sample_id", "label", nnz("features").alias("nnz_before"), nnz(projected).alias("nnz_after")
     )

@@ -9,6 +9,9 @@ of the next non-empty bucket from a small per-bucket table.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,29 +21,46 @@ from sparsereduce.operators.matrix import MatrixSpec
 from sparsereduce.operators.model import SparseProjectionModel
 from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, clean_condition, samples
 from sparsereduce.plans.projection import default_spec
+from sparsereduce.session import ship_package
 from sparsereduce.plans.sqltext import DISTINCT_SAMPLES, LAYOUT_OK, generated_cells, number_literal, projection_sql
 
 TOLERANCES = [0.1, 0.2, 0.5]
 SEARCH_WIDTHS = [256, 512, 1024, 2048, 4096, 8192]
 
 
-def sq_dist(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance of two sparse vectors with ascending, distinct indices.
+def squared_distances(a: pa.StructArray, b: pa.StructArray) -> np.ndarray:
+    """Squared Euclidean distances between the sparse vectors of two columns, row by row.
 
-    Entries of ``a`` are matched against ``b`` by index through a map; entries of ``b``
-    missing from ``a`` add their squares. Exact in double: equal vectors give 0.
+    The entries of both sides, those of ``b`` negated, are sorted by row and index together, so that
+    equal indices meet. The work grows with the number of entries.
     """
-    ma = F.map_from_arrays(a["indices"], a["values"])
-    mb = F.map_from_arrays(b["indices"], b["values"])
-    za = F.arrays_zip(a["indices"].alias("i"), a["values"].alias("x"))
-    zb = F.arrays_zip(b["indices"].alias("i"), b["values"].alias("x"))
-    part_a = F.aggregate(
-        za, F.lit(0.0), lambda acc, e: acc + F.pow(e["x"] - F.coalesce(F.try_element_at(mb, e["i"]), F.lit(0.0)), 2)
-    )
-    part_b = F.aggregate(
-        zb, F.lit(0.0), lambda acc, e: acc + F.when(F.map_contains_key(ma, e["i"]), F.lit(0.0)).otherwise(F.pow(e["x"], 2))
-    )
-    return part_a + part_b
+    keys, values = [], []
+    for side, sign in ((a, 1.0), (b, -1.0)):
+        indices, entries = side.field("indices"), side.field("values")
+        lengths = np.asarray(pc.fill_null(pc.list_value_length(indices), 0))
+        rows = np.repeat(np.arange(len(side), dtype=np.int64), lengths)
+        keys.append(rows << 32 | np.asarray(pc.list_flatten(indices), np.int64))
+        values.append(sign * np.asarray(pc.list_flatten(entries), np.float64))
+    key, value = np.concatenate(keys), np.concatenate(values)
+    if not len(key):
+        return np.zeros(len(a))
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    difference = np.add.reduceat(value[order], starts)
+    return np.bincount(key[starts] >> 32, weights=difference**2, minlength=len(a))
+
+
+def sq_dist(a: Column, b: Column) -> Column:
+    """Squared Euclidean distance of two sparse vectors; null if either is null."""
+    ship_package()
+
+    @F.arrow_udf("double")
+    def distance(x: pa.Array, y: pa.Array) -> pa.Array:
+        missing = np.asarray(pc.or_(x.is_null(), y.is_null()))
+        return pa.array(squared_distances(x, y), pa.float64(), mask=missing)
+
+    return distance(a, b)
 
 
 def next_neighbours(df: DataFrame, part: str, key: str, bucket_bits: int = 20) -> DataFrame:

@@ -203,9 +203,8 @@ def reproject_changed_samples(spark: SparkSession, tables_dir: str) -> DataFrame
     project_rows(projectable(samples(spark, tables_dir)), model).write.parquet(stored)
 
     win = winners(normalise_feed(feed(spark, tables_dir)))
-    base = samples(spark, tables_dir).select(*SAMPLE_COLUMNS)
-    touched = merge_changes(base.join(win.select("sample_id"), "sample_id", "left_semi"), win)
-    fresh = project_rows(projectable(touched), model)
+    # a winning upsert carries the whole new label and vector, so the old sample isn't needed
+    fresh = project_rows(projectable(win.where(F.col("op") == "upsert")), model)
     current = spark.read.parquet(stored).join(win.select(F.col("sample_id").alias("id")), "id", "left_anti")
     version = S.fresh_folder(spark, "projected")
     current.unionByName(fresh).write.parquet(version)

@@ -30,6 +30,12 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     return q
 
 
+def _files(spark: SparkSession, folder: str, schema, files_per_batch: int | None) -> DataFrame:
+    """A stream of the Parquet files of a folder; by default a batch takes all that have arrived."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+
+
 def _batch_folder(out_dir: str, batch_id: int) -> str:
     return f"{out_dir.rstrip('/')}/batch={batch_id}"
 
@@ -44,7 +50,7 @@ def ingest_stream(
     checkpoint: str,
     schema,
     num_features: int = DECLARED_WIDTH,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Parse line files as they land in ``landing``; parsed rows and quarantined lines are
     written per batch, tagged ``outcome`` = valid / invalid.
@@ -52,7 +58,7 @@ def ingest_stream(
     The file source records every file it has handed out in the checkpoint, so a file seen
     before a restart is not read again.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = _files(spark, landing, schema, files_per_batch)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         write_vectors(tag_lines(df, num_features), _batch_folder(out_dir, batch_id), partition_by=["outcome"])
@@ -71,42 +77,30 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFra
 
 
 def daily_ctr_stream(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema, watermark: str = "4 days"
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """One-day tumbling windows on UTC dates of ``logged_at`` with a watermark.
+    """Log the counted impressions of each micro-batch; :func:`read_daily_ctr` gives the counts.
 
-    Repeated samples are dropped within the watermark (state is bounded by it). Windows
-    are emitted in update mode: each batch writes the windows it changed, and the latest
-    emission of a window is its value. A window stops changing once the watermark passes
-    its end, after which Spark drops its state.
+    An impression, or a copy of it, may come weeks after the others of its day. So no row is ever too
+    late: each batch stores the few columns that counting needs, once per sample, and copies that came in
+    different batches are settled by ``sample_id`` on reading.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
-    rows = (
-        stream.withWatermark("logged_at", watermark)
-        .dropDuplicatesWithinWatermark(["sample_id"])
-        .where(F.col("label").isNotNull())
-    )
-    agg = rows.groupBy(F.window("logged_at", "1 day").alias("w"), "split").agg(
-        F.count(F.lit(1)).alias("n_impressions"), F.count(F.when(is_click(), 1)).alias("n_clicks")
+    rows = _files(spark, source, schema, files_per_batch).where(F.col("label").isNotNull()).select(
+        "sample_id", "split", utc_day(F.col("logged_at")).alias("day"), is_click().alias("click")
     )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.select(
-            "split", utc_day(F.col("w.start")).alias("day"), "n_impressions", "n_clicks", F.lit(batch_id).alias("_batch")
-        ).write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+        df.dropDuplicates(["sample_id"]).write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
 
-    return _run(agg.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
+    return _run(rows.writeStream.foreachBatch(batch), checkpoint)
 
 
 def read_daily_ctr(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.parquet(out_dir)
-    latest = df.groupBy("split", "day").agg(
-        F.max(F.struct("_batch", "n_impressions", "n_clicks")).alias("_v")
-    )
-    return latest.select(
-        "split", "day", F.col("_v.n_impressions").alias("n_impressions"), F.col("_v.n_clicks").alias("n_clicks"),
-        (F.col("_v.n_clicks") / F.col("_v.n_impressions")).alias("ctr"),
+    """Impressions, clicks and click-through rate per split and UTC day over all batches so far."""
+    counts = spark.read.parquet(out_dir).dropDuplicates(["sample_id"]).groupBy("split", "day").agg(
+        F.count(F.lit(1)).alias("n_impressions"), F.count(F.when(F.col("click"), 1)).alias("n_clicks")
     )
+    return counts.withColumn("ctr", F.col("n_clicks") / F.col("n_impressions"))
 
 
 # ---- projecting the change feed as it arrives ----------------------------------------
@@ -119,31 +113,29 @@ def project_updates_stream(
     checkpoint: str,
     schema,
     model: SparseProjectionModel,
-    dedupe_watermark: str = "7 days",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Project every upserted vector of the feed with a stored model as it arrives.
 
-    Repeated deliveries are dropped by ``update_id`` within a watermark on delivery time,
-    which bounds the state; late changes (by change time) are never dropped.
+    Changes count however late they are delivered. A change delivered again in a later batch is projected
+    to the same row, which :func:`read_projected_updates` returns once.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
-    ups = (
-        stream.withWatermark("received_at", dedupe_watermark)
-        .dropDuplicatesWithinWatermark(["update_id"])
-        .withColumn("op", F.lower(F.trim("op")))
-        .where(F.col("op") == "upsert")
-    )
-    width = model.n_features
-    ups = ups.where(F.col("features").isNull() | (F.col("features.size") == width))
-    projected = ups.select(
-        "update_id", "sample_id", "changed_at", F.col("label").cast("float").alias("label"),
-        model.projection(spark, "features").alias("features"),
-    )
+    ups = _files(spark, source, schema, files_per_batch).where(F.lower(F.trim("op")) == "upsert")
+    ups = ups.where(F.col("features").isNull() | (F.col("features.size") == model.n_features))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_vectors(df, _batch_folder(out_dir, batch_id))
+        projected = df.dropDuplicates(["update_id"]).select(
+            "update_id", "sample_id", "changed_at", F.col("label").cast("float").alias("label"),
+            model.projection(spark, "features").alias("features"),
+        )
+        write_vectors(projected, _batch_folder(out_dir, batch_id))
+
+    return _run(ups.writeStream.foreachBatch(batch), checkpoint)
+
 
-    return _run(projected.writeStream.foreachBatch(batch), checkpoint)
+def read_projected_updates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The projected changes of all batches so far, each once."""
+    return spark.read.parquet(out_dir).drop("batch").dropDuplicates(["update_id"])
 
 
 # ---- keeping the projected sample table current --------------------------------------
@@ -156,23 +148,25 @@ def merge_projected_stream(
     checkpoint: str,
     schema,
     model: SparseProjectionModel,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch's winning changes, projected, to a change log.
 
     The target table is ``base + log`` merged on read (:func:`current_projected`): for every
     sample the latest change by ``(changed_at, update_id)`` over the whole log wins, so an
     older change arriving late never overwrites a newer one, and deletes are kept as
-    tombstones. Each batch costs work in proportion to its own size.
+    tombstones. A sample whose new vector has another width than the model has no projection any
+    more, so it is logged as deleted. Each batch costs work in proportion to its own size.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = _files(spark, source, schema, files_per_batch)
     width = model.n_features
 
     def batch(df: DataFrame, batch_id: int) -> None:
         changes = df.dropDuplicates(["update_id"]).withColumn("op", F.lower(F.trim("op")))
         win = winners(changes)
-        ok = F.col("features").isNull() | (F.col("features.size") == width)
+        fits = (F.col("op") == "upsert") & (F.col("features").isNull() | (F.col("features.size") == width))
+        win = win.withColumn("op", F.when(fits, "upsert").otherwise("delete"))
         win = win.withColumn("features", F.when(F.col("op") == "upsert", F.col("features")))
-        win = win.where((F.col("op") == "delete") | ok)
         out = win.select(
             "sample_id", "changed_at", "update_id", "op", F.col("label").cast("float").alias("label"),
             model.projection(spark, "features").alias("features"),
