@@ -188,6 +188,46 @@ def reduce_enlarged_train(spark: SparkSession, tables_dir: str, k: int = 9, eps:
     return flat(spark.read.parquet(f"{work}/projected"), ["id", "source_id", "copy", "label"])
 
 
+# ---- from LibSVM files to tables for model training ----------------------------------
+
+
+def reduce_files(
+    spark: SparkSession,
+    paths: dict[str, str],
+    out_dir: str,
+    num_features: int = DECLARED_WIDTH,
+    eps: float = 0.2,
+    seed: int = SEED,
+    fit_on: str = "train",
+) -> dict:
+    """Read LibSVM files, choose the width on one split, and write every split projected.
+
+    ``paths`` names a file or folder for each split. Rows get an ``id`` that is unique within their split.
+    Each split is written to ``out_dir/<split>`` as (id, label, features), with features as ML vectors, and
+    replaces what an earlier run has left there. The model is kept below ``out_dir/models-seed<seed>``.
+
+    Returns a report with the row count, the width, the folders, and the first 20 rows of the loaded
+    ``fit_on`` table and of each written one, as tables.
+    """
+    work = S.fresh_folder(spark, "files")
+    for split, path in paths.items():
+        # only a line feed ends a line
+        lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+        rows = parse_lines(lines.select("value"), num_features, "value", keep=[])
+        write_vectors(rows.select(F.monotonically_increasing_id().alias("id"), "label", "features"), f"{work}/{split}")
+    loaded = spark.read.parquet(f"{work}/{fit_on}")
+    n = loaded.count()
+    spec = MatrixSpec.create(num_features, jl_min_dim(n, eps), "auto", seed)
+    model, _ = load_or_fit(spark, f"{out_dir}/models-seed{seed}", spec)
+    report = {"n_rows": n, "n_components": spec.n_components, "folders": {}, "previews": {"loaded": loaded.orderBy("id").limit(20)}}
+    for split in paths:
+        write_vectors(project_table(spark.read.parquet(f"{work}/{split}"), model), f"{work}/{split}-projected")
+        write_vectors(read_vectors(spark, f"{work}/{split}-projected", ml=True), f"{out_dir}/{split}")
+        report["folders"][split] = f"{out_dir}/{split}"
+        report["previews"][split] = spark.read.parquet(f"{out_dir}/{split}").orderBy("id").limit(20)
+    return report
+
+
 # ---- incremental batches over arriving files -----------------------------------------
 
 

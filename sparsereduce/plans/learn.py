@@ -2,8 +2,8 @@
 
 The classifier is Spark ML's logistic regression (log loss, with an intercept): its
 gradient is a tree aggregate over the partitions, so training scales with the cluster and
-only the ``p``-wide coefficient vector travels. Vectors are handed to it as ML vectors,
-restored from the stored layout inside the JVM.
+only the ``p``-wide coefficient vector travels. The projected rows are written
+once and read back as ML vectors.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from sparsereduce import session as S
 from sparsereduce.operators.matrix import MatrixSpec
 from sparsereduce.operators.model import SparseProjectionModel
 from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, clean_condition, samples
-from sparsereduce.sources.tables import as_ml_vector
+from sparsereduce.sources.tables import read_vectors
 
 WIDTHS = [256, 1024, 4096, 0]  # 0: the raw vectors
 MAX_ITER = 30
@@ -40,11 +40,11 @@ def fit_and_score(rows: DataFrame, n_components: int, spark: SparkSession, model
         model = SparseProjectionModel(MatrixSpec.create(DECLARED_WIDTH, n_components, "auto", SEED))
         feats = model.projection(spark, "features")
     data = rows.select(
-        "sample_id", "split", "label", (F.col("label") == 1.0).cast("double").alias("y"), as_ml_vector(feats).alias("x")
+        "sample_id", "split", "label", (F.col("label") == 1.0).cast("double").alias("y"), feats.alias("x")
     )
     folder = S.fresh_folder(spark, "click-data")
     data.write.parquet(folder)
-    data = spark.read.parquet(folder)
+    data = read_vectors(spark, folder, "x", ml=True)
     lr = LogisticRegression(featuresCol="x", labelCol="y", maxIter=MAX_ITER, regParam=REG_PARAM, fitIntercept=True)
     clf = lr.fit(data.where(F.col("split") == "train"))
     if model_dir:

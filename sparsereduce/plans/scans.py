@@ -20,7 +20,7 @@ from sparsereduce.sources.libsvm import (
     read_libsvm,
     write_libsvm,
 )
-from sparsereduce.sources.tables import as_ml_vector, from_ml_vector, read_vectors, write_vectors
+from sparsereduce.sources.tables import from_ml_vector, read_vectors, write_vectors
 
 WIDE_EXPORT_WIDTH = 4_194_304  # newer exports use twice the declared width
 
@@ -142,7 +142,7 @@ def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the sample table with its vectors restored as ML vectors, then show their parts."""
-    df = samples(spark, tables_dir, distinct=False).withColumn("features", as_ml_vector("features"))
+    df = read_vectors(spark, f"{tables_dir}/samples.parquet", ml=True)
     v = from_ml_vector("features")
     return df.select(
         "sample_id",

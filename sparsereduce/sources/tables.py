@@ -2,8 +2,8 @@
 
 Parquet stores an ML vector as the struct ``(type, size, indices, values)``; writing that
 struct keeps vectors sparse on disk (no dense expansion), and reading it back gives the same
-struct. :func:`as_ml_vector` restores Spark's ``VectorUDT`` from the struct inside the JVM
-(a JSON round trip of the row's struct), and :func:`from_ml_vector` unwraps it again.
+struct. Reading with a schema that names ``VectorUDT`` gives ML vectors without any conversion, and
+:func:`from_ml_vector` unwraps them again.
 """
 
 from __future__ import annotations
@@ -16,13 +16,6 @@ from pyspark.sql import types as T
 from sparsereduce.functions.vectors import VECTOR_DDL
 
 
-def as_ml_vector(vec: Column | str) -> Column:
-    """The stored layout as an ML ``VectorUDT`` column (null stays null)."""
-    v = F.col(vec) if isinstance(vec, str) else vec
-    schema = T.StructType([T.StructField("v", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(v.alias("v"))), schema)["v"]
-
-
 def from_ml_vector(vec: Column | str) -> Column:
     """An ML ``VectorUDT`` column as the stored layout struct."""
     v = F.col(vec) if isinstance(vec, str) else vec
@@ -41,8 +34,9 @@ def write_vectors(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 
 def read_vectors(spark: SparkSession, path: str, vec: str = "features", ml: bool = False) -> DataFrame:
-    """Read a vector table; with ``ml`` the vector column becomes a ``VectorUDT``."""
+    """Read a vector table; with ``ml`` the vector column is an ML vector column."""
     df = spark.read.parquet(path)
-    if ml and vec in df.columns:
-        df = df.withColumn(vec, as_ml_vector(vec))
-    return df
+    if not ml or vec not in df.columns:
+        return df
+    fields = [T.StructField(f.name, VectorUDT() if f.name == vec else f.dataType) for f in df.schema]
+    return spark.read.schema(T.StructType(fields)).parquet(path)

@@ -113,3 +113,22 @@ def test_stored_model_keeps_its_columns_and_refuses_other_widths(spark):
     for limit in (0, 100):
         with pytest.raises(Exception, match="differs from the model's width"):
             table_model(cells, 6, 4, max_broadcast_cells=limit).transform(wide).collect()
+
+
+def test_written_tables_train_a_model(spark):
+    """The whole job from files with odd names; its output goes straight into an estimator."""
+    from pyspark.ml.classification import LogisticRegression
+
+    work = S.fresh_folder(spark, "files")
+    text = {"train/a b.svm": "# head\n1 1:1 3:2\r\n0 2:5\nbad\n1 1:1 3:2", "train/50%#1=.svm": "0 2:1\n", "valid.svm": "1 1:1\n0\n"}
+    for name, lines in text.items():
+        S.write_text_file(spark, f"{work}/{name}", lines)
+    paths = {"train": f"{work}/train", "valid": f"{work}/valid.svm"}
+    report = jobs.reduce_files(spark, paths, f"{work}/out", num_features=6, eps=0.9)
+    assert report["n_rows"] == 4
+    train = spark.read.parquet(report["folders"]["train"])
+    assert train.select("id").distinct().count() == 4 and report["previews"]["valid"].count() == 2
+    assert LogisticRegression(maxIter=2).fit(train).numFeatures == report["n_components"]
+    S.write_text_file(spark, f"{work}/valid.svm", "1 1:1\n")
+    again = jobs.reduce_files(spark, paths, f"{work}/out", num_features=6, eps=0.9)
+    assert spark.read.parquet(again["folders"]["valid"]).count() == 1
