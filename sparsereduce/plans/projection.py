@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsereduce import session as S
-from sparsereduce.functions.vectors import dense_array_to_vector, nnz, to_entries
+from sparsereduce.functions.vectors import dense_array_to_vector, from_entries, nnz, to_entries, valid_layout
 from sparsereduce.operators.matrix import MatrixSpec, random_matrix
 from sparsereduce.operators.model import (
     SparseProjectionModel,
@@ -16,7 +16,7 @@ from sparsereduce.operators.model import (
     table_model,
 )
 from sparsereduce.operators.product import matmul
-from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, flat, samples, spread
+from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, clean_condition, flat, samples, spread
 from sparsereduce.plans.sqltext import DISTINCT_SAMPLES, generated_cells, projection_sql
 
 EXPORTED_WIDTH = 128  # components of the matrix exported from another system
@@ -130,6 +130,52 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     )
 
 
+def widen_feature_space(spark: SparkSession, tables_dir: str, n_features: int = 2 * DECLARED_WIDTH) -> DataFrame:
+    """Every sample projected from a feature space that has grown, old and new widths alike.
+
+    A narrower vector counts as padded with zeros. The model of the wider space is stored in a folder of its
+    own, the projected table in another, and samples whose vector doesn't fit in a third, with the reason.
+    """
+    work = S.fresh_folder(spark, "widened")
+    spec = default_spec(n_features=n_features)
+    model, _ = load_or_fit(spark, f"{work}/models", spec)
+    vec = F.col("features")
+    reason = F.when(vec["size"] > n_features, F.concat(F.lit("width "), vec["size"].cast("string"))).when(
+        vec.isNotNull() & ~F.coalesce(valid_layout(vec), F.lit(False)), "layout"
+    )
+    rows = samples(spark, tables_dir).select("sample_id", "label", "features", reason.alias("reason"))
+    rows.where("reason is not null").write.parquet(f"{work}/set-aside")
+    padded = F.when(vec.isNotNull(), vec.withField("size", F.lit(n_features)))
+    kept = rows.where("reason is null").select(
+        F.col("sample_id").alias("id"), "label", vec["size"].alias("from_size"), padded.alias("features")
+    )
+    model.transform(kept).write.parquet(f"{work}/projected")
+    return projected_output(spark.read.parquet(f"{work}/projected").withColumn("label", F.col("label").cast("float")), ["id", "label", "from_size"], label=False)
+
+
+def user_profiles_projected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reduced vector per user, the sum of the projections of all the user's samples.
+
+    The sum is taken over the products of entries and matrix cells, so a user with very many samples is
+    added up in every task first. Vectors with a defect count as samples but add nothing.
+    """
+    rows = samples(spark, tables_dir, where=F.col("user_id").isNotNull())
+    clean = clean_condition()
+    users = rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.count(F.when(F.col("label") == 1.0, 1)).alias("n_clicks"),
+        F.max("logged_at").alias("last_at"), F.count(F.when(clean, 1)).alias("n_vectors"),
+    )
+    work = S.fresh_folder(spark, "profiles")
+    to_entries(rows.where(clean), "user_id").write.parquet(f"{work}/entries")
+    entries = spark.read.parquet(f"{work}/entries")
+    random_matrix(spark, default_spec(), entries.select("feature").distinct()).write.parquet(f"{work}/cells")
+    product = matmul(entries, spark.read.parquet(f"{work}/cells"), id_col="user_id")
+    vectors = from_entries(
+        product.withColumnRenamed("component", "feature"), PROJECTED_WIDTH, "user_id", keys=users.select("user_id")
+    )
+    return flat(users.join(vectors, "user_id"), ["user_id", "n_samples", "n_clicks", "last_at", "n_vectors"])
+
+
 def random_matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The generated 2,097,152 x 4,096 matrix, restricted to the rows of features stored in
     samples of the declared width: ``(feature, component, weight)``.
