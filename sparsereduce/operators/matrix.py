@@ -106,64 +106,6 @@ def jl_min_dim_col(n: Column, eps: Column) -> Column:
 # ---------------------------------------------------------------------------------------
 
 
-def _row_cells(spec: MatrixSpec, feature: Column) -> Column:
-    """``array<struct<component, positive>>`` of one matrix row, built inside the JVM.
-
-    An ``aggregate`` over the draw numbers carries ``(pos, cells)``; once ``pos >= p`` the
-    remaining draws return the accumulator untouched, so no hash is computed for them.
-    Single-element ``transform`` calls bind the hash and the new position to names.
-    """
-    p = spec.n_components
-    init = F.struct(
-        F.lit(-1).cast("bigint").alias("pos"), F.array().cast(CELL_TYPE).alias("cells")
-    )
-    prefix = F.lit(f"{spec.seed}:")
-
-    def step(acc, t):
-        message = F.concat(prefix, feature.cast("string"), F.lit(":"), t.cast("string"))
-
-        def with_hash(h):
-            if spec.density >= 1.0:
-                jump = F.lit(1).cast("bigint")
-            else:
-                u = (F.conv(F.substring(h, 1, 13), 16, 10).cast("bigint") + F.lit(0.5)) / F.lit(
-                    float(2**52)
-                )
-                jump = F.lit(1).cast("bigint") + F.floor(F.log(u) / F.lit(spec.log_q)).cast("bigint")
-
-            def with_pos(pos):
-                cell = F.struct(
-                    pos.cast("int").alias("component"),
-                    (F.substring(h, 14, 1) < F.lit("8")).alias("positive"),
-                )
-                cells = F.when(pos < p, F.concat(acc["cells"], F.array(cell))).otherwise(acc["cells"])
-                return F.struct(pos.alias("pos"), cells.alias("cells"))
-
-            return F.element_at(F.transform(F.array(acc["pos"] + jump), with_pos), 1)
-
-        drawn = F.element_at(F.transform(F.array(F.md5(message)), with_hash), 1)
-        return F.when(acc["pos"] >= p, acc).otherwise(drawn)
-
-    draws = F.sequence(F.lit(0), F.lit(spec.max_draws - 1))
-    return F.aggregate(draws, init, step)["cells"]
-
-
-def matrix_row_expr(spec: MatrixSpec, feature: Column) -> Column:
-    """SQL-expression form of one matrix row: ``array<struct<component:int, weight:float>>``.
-
-    Useful inside SQL pipelines; it is evaluated by Spark's interpreter for higher-order
-    functions, so :func:`random_matrix` uses the vectorised executor-side generator instead.
-    """
-    w = spec.weight
-    return F.transform(
-        _row_cells(spec, feature),
-        lambda c: F.struct(
-            c["component"].alias("component"),
-            F.when(c["positive"], F.lit(w)).otherwise(F.lit(-w)).cast("float").alias("weight"),
-        ),
-    )
-
-
 MATRIX_SCHEMA = "feature int, component int, weight float"
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsereduce import session as S
-from sparsereduce.functions.vectors import from_entries, make_vector, to_entries, width_of
+from sparsereduce.functions.vectors import from_entries, to_entries, width_of
 from sparsereduce.operators.matrix import (
     GeneratedRows,
     MatrixSpec,
@@ -256,7 +256,3 @@ def table_model(matrix: DataFrame, n_features: int, n_components: int, **kw) ->
     spec = MatrixSpec(int(n_features), int(n_components), max(min(density, 1.0), 1e-300), 0)
     return SparseProjectionModel(spec, matrix.select(
         F.col("feature").cast("int"), F.col("component").cast("int"), F.col("weight").cast("float")), **kw)
-
-
-def empty_vector(size: int):
-    return make_vector(F.lit(size), F.array().cast("array<int>"), F.array().cast("array<double>"))

@@ -129,18 +129,3 @@ def project_column(vector: Column | str, rows_provider, n_components: int, n_fea
 
     col = F.col(vector) if isinstance(vector, str) else vector
     return _project(col)
-
-
-def dense_to_vector(arr: Column, width: int) -> Column:
-    """A dense ``array<float|double>`` as a vector struct of the given width.
-
-    Null arrays, arrays holding a null element and arrays of another length give null.
-    """
-    ok = arr.isNotNull() & (F.size(arr) == width) & F.forall(arr, lambda x: x.isNotNull())
-    vec = F.struct(
-        F.lit(1).cast("tinyint").alias("type"),
-        F.lit(width).cast("int").alias("size"),
-        F.sequence(F.lit(0), F.lit(width - 1)).alias("indices"),
-        F.transform(arr, lambda x: x.cast("double")).alias("values"),
-    )
-    return F.when(ok, vec)

@@ -42,10 +42,12 @@ def samples(spark: SparkSession, tables_dir: str, distinct: bool = True, where:
     ``where`` is applied before the de-duplication: copies of a sample agree in every column,
     so filtering first keeps exactly the copies of the kept samples and shuffles only them.
     """
-    df = spread(table(spark, tables_dir, "samples"))
+    df = table(spark, tables_dir, "samples")
+    if not distinct:
+        df = spread(df)
     if where is not None:
         df = df.where(where)
-    return distinct_by(df, "sample_id") if distinct else df
+    return distinct_by(df, "sample_id") if distinct else df  # this shuffle spreads the rows, too
 
 
 def clean_condition(width: int = DECLARED_WIDTH, vec: str = "features") -> Column:

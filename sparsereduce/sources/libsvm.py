@@ -37,10 +37,6 @@ KIND_VALID = "valid"
 KIND_INVALID = "invalid"
 
 
-def stripped(line: Column) -> Column:
-    return F.regexp_replace(line, r"^[ \t\r]+|[ \t\r]+$", "")
-
-
 def annotate(lines: DataFrame, num_features: int | None, line_col: str = "line") -> DataFrame:
     """Every line with ``kind``, ``reason``, ``label``, ``indices``, ``values``, ``max_index``
     and ``n_tokens`` added.
