@@ -150,11 +150,11 @@ def reduce_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_projected(spark, report["projected"])
 
 
-def reduce_datasets_fixed(spark: SparkSession, tables_dir: str, previews: list | None = None) -> DataFrame:
+def reduce_datasets_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training lines projected to a fixed 4,096 components, written twice in overwrite mode.
 
     The model is saved before projecting, output goes to its own folder apart from the input,
-    and 20 rows by id are previewed before and after projection (appended to ``previews``).
+    and 20 rows by id before and after projection are kept as previews beside it.
     """
     work = S.fresh_folder(spark, "reduce-fixed")
     lines = svm_lines(spark, tables_dir).where(F.col("split") == "train")
@@ -166,9 +166,8 @@ def reduce_datasets_fixed(spark: SparkSession, tables_dir: str, previews: list |
     for _ in range(2):
         write_vectors(project_table(table, model), out, mode="overwrite")
     back = read_vectors(spark, out)
-    if previews is not None:
-        previews.append(table.orderBy("id").limit(20))
-        previews.append(back.orderBy("id").limit(20))
+    for name, rows in (("before", table), ("after", back)):
+        rows.orderBy("id").limit(20).write.parquet(f"{work}/preview-{name}")
     return flat(back.select("id", "label", "features"), ["id", "label"])
 
 

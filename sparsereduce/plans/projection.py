@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsereduce import session as S
@@ -35,11 +35,20 @@ def projected_output(df: DataFrame, keep: list[str], label: bool = True) -> Data
     return flat(out, [c for c in out.columns if c != "features"])
 
 
+def set_aside(spark: SparkSession, tables_dir: str, where: Column) -> str:
+    """Write the chosen samples whose vector has another width than the model, with both widths named."""
+    folder = S.fresh_folder(spark, "set-aside")
+    _, other = split_by_width(samples(spark, tables_dir, where=where & (F.col("features.size") != DECLARED_WIDTH)), DECLARED_WIDTH)
+    other.write.parquet(folder)
+    return folder
+
+
 def project_labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled samples projected from the declared width to 4,096 components.
 
-    Rows of another width are set aside by :func:`split_by_width` and give no row here.
+    Rows of another width are written to a folder of their own and give no row here.
     """
+    set_aside(spark, tables_dir, F.col("label").isNotNull())
     rows = samples(spark, tables_dir, where=F.col("label").isNotNull())
     kept, _ = split_by_width(rows, DECLARED_WIDTH)
     model = SparseProjectionModel(default_spec())
@@ -48,7 +57,11 @@ def project_labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_unlabeled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unlabelled test samples projected with the training model; other columns pass through."""
+    """Unlabelled test samples projected with the training model; other columns pass through.
+
+    Rows of another width are written to a folder of their own.
+    """
+    set_aside(spark, tables_dir, F.col("split") == "test")
     rows = samples(spark, tables_dir, where=F.col("split") == "test")
     kept, _ = split_by_width(rows, DECLARED_WIDTH)
     model = SparseProjectionModel(default_spec())

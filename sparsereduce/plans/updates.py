@@ -110,7 +110,7 @@ def update_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes to one sample at the same instant with different content, and the winner.
 
     Content is compared through its JSON text, in which null equals null and NaN equals NaN.
-    The report is written beside the merged table's folder and read back.
+    The report is written beside the merged table, which holds the winners, and read back.
     """
     changes = normalise_feed(feed(spark, tables_dir))
     content = F.to_json(F.struct("op", "label", "features"))
@@ -120,9 +120,10 @@ def update_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("update_id").alias("winner"),
         F.max_by("op", "update_id").alias("winner_op"),
     ).where(F.col("n_variants") >= 2)
-    folder = S.fresh_folder(spark, "update-conflicts")
-    g.write.parquet(folder)
-    return spark.read.parquet(folder)
+    folder = S.fresh_folder(spark, "merged-samples")
+    merged_table(spark, tables_dir).write.parquet(f"{folder}/samples")
+    g.write.parquet(f"{folder}/conflicts")
+    return spark.read.parquet(f"{folder}/conflicts")
 
 
 def update_feed_audit(spark: SparkSession, tables_dir: str, bucket_micros: int = 60_000_000) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sparsereduce import session as S
 from sparsereduce.operators.matrix import MatrixSpec
@@ -132,3 +133,11 @@ def test_written_tables_train_a_model(spark):
     S.write_text_file(spark, f"{work}/valid.svm", "1 1:1\n")
     again = jobs.reduce_files(spark, paths, f"{work}/out", num_features=6, eps=0.9)
     assert spark.read.parquet(again["folders"]["valid"]).count() == 1
+
+
+def test_rows_of_another_width_are_set_aside(spark):
+    work = S.fresh_folder(spark, "tables")
+    rows = [(1, 1.0, vector(9, [(0, 1)])), (2, None, vector(9, [])), (3, 0.0, vector(2_097_152, [])), (4, 0.0, None)]
+    spark.createDataFrame(rows, f"sample_id long, label double, features {VECTOR}").write.parquet(f"{work}/samples.parquet")
+    aside = spark.read.parquet(projection.set_aside(spark, work, F.col("label").isNotNull())).collect()
+    assert [r.sample_id for r in aside] == [1] and "9" in aside[0].reason and "2097152" in aside[0].reason
