@@ -135,7 +135,7 @@ class SparseProjectionModel(Model):
         keyed.write.parquet(folder)
         keyed = spark.read.parquet(folder)
         entries = to_entries(keyed.where(F.col(self.input_col).isNotNull()), id_col, self.input_col)
-        prod = matmul(entries, self.matrix, id_col=id_col, broadcast=False)
+        prod = matmul(entries, self.matrix, id_col=id_col)
         vecs = from_entries(
             prod.withColumnRenamed("component", "feature"), self.spec.n_components, id_col,
             keys=keyed.where(F.col(self.input_col).isNotNull()).select(id_col), out="_proj",

@@ -5,9 +5,9 @@ cells. The product is an equi-join on the shared index followed by a grouped sum
 operators: the partial sum runs before the exchange, so each task ships at most one value per
 ``(row, column)`` it saw.
 
-The right side is broadcast only when its row count is below ``broadcast_rows``; otherwise
-both sides shuffle on the index and adaptive execution splits partitions of hot indices (a
-feature held by most rows) into several tasks, replicating the small matching side.
+Spark chooses the join: a side whose size in bytes is under its broadcast threshold is broadcast.
+Otherwise both sides shuffle on the index, and adaptive execution splits partitions of hot indices
+(a feature held by most rows) into several tasks, replicating the small matching side.
 """
 
 from __future__ import annotations
@@ -15,14 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 5_000_000
-
-
-def _should_broadcast(right: DataFrame, broadcast: bool | None, limit: int) -> bool:
-    if broadcast is not None:
-        return broadcast
-    return right.limit(limit + 1).count() <= limit
-
 
 def matmul(
     entries: DataFrame,
@@ -32,8 +24,6 @@ def matmul(
     component: str = "component",
     weight: str = "weight",
     value: str = "value",
-    broadcast: bool | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     float32: bool = True,
 ) -> DataFrame:
     """Cells ``(id, component, value)`` of ``entries x matrix`` that are not zero.
@@ -46,8 +36,6 @@ def matmul(
     if float32:
         left = left.withColumn("_x", F.col("_x").cast("float").cast("double"))
         right = right.withColumn("_w", F.col("_w").cast("float").cast("double"))
-    if _should_broadcast(matrix, broadcast, broadcast_rows):
-        right = F.broadcast(right)
     joined = left.join(right, feature)
     summed = joined.groupBy(id_col, component).agg(F.sum(F.col("_x") * F.col("_w")).alias("_s"))
     out = F.col("_s").cast("float").cast("double") if float32 else F.col("_s")
