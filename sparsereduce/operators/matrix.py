@@ -17,8 +17,6 @@ For feature ``j`` start at ``pos = -1`` and for draws ``t = 0, 1, ...``:
 3. ``pos += 1 + floor(ln(u) / log1p(-d))`` (always ``1`` when ``d = 1``); stop once ``pos >= p``;
 4. emit ``(j, pos, +w)`` when the 14th hex digit of ``h`` is below ``8``, else ``(j, pos, -w)``,
    with ``w = float32(s)``.
-
-At most ``min(p, ceil(mu + 10 sqrt(mu) + 20))`` draws are made per feature, ``mu = p d``.
 """
 
 from __future__ import annotations
@@ -26,14 +24,13 @@ from __future__ import annotations
 import hashlib
 import math
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CELL_TYPE = "array<struct<component:int,positive:boolean>>"
-
 
 @dataclass(frozen=True)
 class MatrixSpec:
@@ -64,11 +61,6 @@ class MatrixSpec:
         """The absolute weight of every non-zero cell, rounded to float32."""
         return float(np.float32(self.scale))
 
-    @property
-    def max_draws(self) -> int:
-        mu = self.n_components * self.density
-        return int(min(self.n_components, math.ceil(mu + 10.0 * math.sqrt(mu) + 20.0)))
-
     @property
     def log_q(self) -> float:
         return math.log1p(-self.density) if self.density < 1.0 else float("-inf")
@@ -154,7 +146,7 @@ def feature_row(spec: MatrixSpec, feature: int) -> tuple[list[int], list[bool]]:
     comps: list[int] = []
     signs: list[bool] = []
     prefix = f"{spec.seed}:{feature}:"
-    for t in range(spec.max_draws):
+    for t in count():
         h = hashlib.md5(f"{prefix}{t}".encode()).hexdigest()
         if spec.density >= 1.0:
             jump = 1
@@ -183,7 +175,7 @@ def generate_cells(spec: MatrixSpec, features: np.ndarray) -> tuple[np.ndarray,
     active = np.arange(n, dtype=np.int64)
     md5 = hashlib.md5
     rows_out, comps_out, signs_out = [], [], []
-    for t in range(spec.max_draws):
+    for t in count():
         if not len(active):
             break
         tb = str(t).encode()
@@ -251,35 +243,3 @@ class GeneratedRows:
         codes = np.concatenate(parts)
         w = self.spec.weight
         return counts, (np.abs(codes) - 1).astype(np.int32), np.where(codes > 0, w, -w)
-
-
-class TableRows:
-    """Matrix rows held as compressed sparse rows, for matrices given as a table."""
-
-    def __init__(self, features: np.ndarray, starts: np.ndarray, comps: np.ndarray, weights: np.ndarray):
-        self.features = features  # sorted unique features that have cells
-        self.starts = starts  # len(features) + 1 offsets into comps / weights
-        self.comps = comps
-        self.weights = weights
-
-    @staticmethod
-    def from_cells(feature: np.ndarray, component: np.ndarray, weight: np.ndarray) -> "TableRows":
-        order = np.lexsort((component, feature))
-        feature, component, weight = feature[order], component[order], weight[order]
-        uniq, first = np.unique(feature, return_index=True)
-        starts = np.append(first, len(feature)).astype(np.int64)
-        return TableRows(uniq, starts, component.astype(np.int32), weight.astype(np.float32).astype(np.float64))
-
-    def rows(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pos = np.searchsorted(self.features, features)
-        pos_c = np.minimum(pos, max(len(self.features) - 1, 0))
-        found = (len(self.features) > 0) & (self.features[pos_c] == features) if len(self.features) else np.zeros(len(features), bool)
-        lo = np.where(found, self.starts[pos_c], 0) if len(self.features) else np.zeros(len(features), np.int64)
-        hi = np.where(found, self.starts[pos_c + 1], 0) if len(self.features) else np.zeros(len(features), np.int64)
-        counts = (hi - lo).astype(np.int64)
-        total = int(counts.sum())
-        if total == 0:
-            return counts, np.empty(0, np.int32), np.empty(0, np.float64)
-        first = np.repeat(lo - (np.cumsum(counts) - counts), counts)
-        src = np.arange(total) + first
-        return counts, self.comps[src], self.weights[src]

@@ -6,10 +6,10 @@ function of ``(m, p, density, seed)``. ``transform`` adds one column expression:
 that rebuilds the matrix rows a batch needs inside the worker, so the plan is scan ->
 project -> sink with no exchange, and nothing the size of the matrix is shipped.
 
-A model may instead carry a matrix given as a table (exported from elsewhere). It is then
-broadcast to the workers if its cell count is under ``max_broadcast_cells``; larger matrices
-use the relational plan: entries, a shuffle join on feature (adaptive execution splits hot
-features), a grouped sum and re-assembly, with keys kept by a left join.
+A model may instead carry a matrix given as a table (exported from elsewhere). ``transform`` is
+then a relational plan, whatever the size of the matrix: entries, a join on feature (Spark
+broadcasts a small matrix, and adaptive execution splits hot features of a large one), a grouped
+sum and re-assembly, with every input row kept by a left join.
 """
 
 from __future__ import annotations
@@ -18,25 +18,21 @@ import json
 import uuid
 import warnings
 
-import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsereduce import session as S
-from sparsereduce.functions.vectors import from_entries, to_entries, width_of
+from sparsereduce.functions.vectors import from_entries, make_vector, to_entries, width_of
 from sparsereduce.operators.matrix import (
     GeneratedRows,
     MatrixSpec,
-    TableRows,
     jl_min_dim,
     random_matrix,
 )
 from sparsereduce.operators.product import matmul
 from sparsereduce.operators.project import project_column
 
-DEFAULT_MAX_BROADCAST_CELLS = 5_000_000  # about 80 MB per Python worker once indexed
-
 
 def shape(df: DataFrame, vec: str = "features") -> tuple[int, int | None]:
     """``(n_rows, n_features)`` in one aggregate; mixed widths raise an error naming both."""
@@ -67,14 +63,12 @@ class SparseProjectionModel(Model):
     """A fitted projection: ``spec`` (shape, density, seed) and optionally a matrix table."""
 
     def __init__(self, spec: MatrixSpec, matrix: DataFrame | None = None, input_col: str = "features",
-                 output_col: str | None = None, max_broadcast_cells: int = DEFAULT_MAX_BROADCAST_CELLS):
+                 output_col: str | None = None):
         super().__init__()
         self.spec = spec
         self.matrix = matrix
         self.input_col = input_col
         self.output_col = output_col or input_col
-        self.max_broadcast_cells = max_broadcast_cells
-        self._rows = None
 
     @property
     def n_features(self) -> int:
@@ -88,60 +82,39 @@ class SparseProjectionModel(Model):
         """The matrix as ``(feature, component, weight)``."""
         return self.matrix if self.matrix is not None else random_matrix(spark, self.spec)
 
-    def _provider(self, spark: SparkSession):
-        if self.matrix is None:
-            return GeneratedRows(self.spec)
-        if self._rows is None:
-            n_cells = self.matrix.count()
-            if n_cells > self.max_broadcast_cells:
-                return None
-            t = self.matrix.select("feature", "component", "weight").toArrow()
-            rows = TableRows.from_cells(
-                np.asarray(t.column("feature").to_numpy(), np.int64),
-                np.asarray(t.column("component").to_numpy(), np.int32),
-                np.asarray(t.column("weight").to_numpy(), np.float32),
-            )
-            self._rows = spark.sparkContext.broadcast(rows)
-        return self._rows
-
-    def projection(self, spark: SparkSession, vec: str | None = None):
-        """The projection of a vector column as a Column (map-side plan), or None if the
-        matrix is too large to broadcast."""
-        provider = self._provider(spark)
-        if provider is None:
-            return None
-        return project_column(vec or self.input_col, provider, self.spec.n_components, self.spec.n_features)
+    def projection(self, spark: SparkSession, vec: str | None = None) -> Column:
+        """The projection of a vector column as a column.
+
+        Only a generated matrix can be rebuilt beside a row; a matrix given as a table projects whole
+        tables, with :meth:`transform`.
+        """
+        if self.matrix is not None:
+            raise ValueError("a model with a matrix table has no column form; use transform")
+        return project_column(vec or self.input_col, GeneratedRows(self.spec), self.n_components, self.n_features)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        spark = dataset.sparkSession
-        col = self.projection(spark)
-        if col is not None:
-            return dataset.withColumn(self.output_col, col)
+        if self.matrix is None:
+            return dataset.withColumn(self.output_col, self.projection(dataset.sparkSession))
         return self._transform_relational(dataset)
 
-    def _transform_relational(self, dataset: DataFrame, id_col: str = "_row") -> DataFrame:
-        """Entries -> join -> grouped sum -> vectors; every input row is kept.
+    def _transform_relational(self, dataset: DataFrame) -> DataFrame:
+        """Entries -> join -> grouped sum -> vectors.
 
-        The generated row key is written once (materialised) before it is read twice.
+        The rows are written once with a generated key, as they are read twice.
         """
-        spark = dataset.sparkSession
-        size = F.col(self.input_col)["size"]
+        vec, size = F.col(self.input_col), width_of(F.col(self.input_col))
         refused = F.raise_error(F.concat(
-            F.lit("vector width "), size.cast("string"), F.lit(f" differs from the model's width {self.spec.n_features}")
+            F.lit("vector width "), size.cast("string"), F.lit(f" differs from the model's width {self.n_features}")
         ))
-        fitting = F.when(size.isNull() | (size == self.spec.n_features), F.col(self.input_col)).otherwise(refused)
-        keyed = dataset.withColumn(self.input_col, fitting).withColumn(id_col, F.monotonically_increasing_id())
-        folder = S.fresh_folder(spark, "keyed")
-        keyed.write.parquet(folder)
-        keyed = spark.read.parquet(folder)
-        entries = to_entries(keyed.where(F.col(self.input_col).isNotNull()), id_col, self.input_col)
-        prod = matmul(entries, self.matrix, id_col=id_col)
-        vecs = from_entries(
-            prod.withColumnRenamed("component", "feature"), self.spec.n_components, id_col,
-            keys=keyed.where(F.col(self.input_col).isNotNull()).select(id_col), out="_proj",
-        )
-        out = keyed.join(vecs, id_col, "left").withColumn(self.output_col, F.col("_proj"))
-        return out.drop("_proj", id_col) if self.output_col != "_proj" else out.drop(id_col)
+        fitting = F.when(vec.isNull() | (size == self.n_features), vec).otherwise(refused)
+        folder = S.fresh_folder(dataset.sparkSession, "keyed")
+        dataset.withColumn(self.input_col, fitting).withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+        keyed = dataset.sparkSession.read.parquet(folder)
+        cells = matmul(to_entries(keyed, "_row", self.input_col), self.matrix, id_col="_row")
+        made = from_entries(cells, self.n_components, "_row", feature="component", out="_projected")
+        empty = make_vector(F.lit(self.n_components), F.array(), F.array())
+        projected = F.when(vec.isNotNull(), F.coalesce("_projected", empty))
+        return keyed.join(made, "_row", "left").withColumn(self.output_col, projected).drop("_row", "_projected")
 
     # ---- persistence -----------------------------------------------------------------
 
@@ -250,9 +223,9 @@ def load_or_fit(spark: SparkSession, model_dir: str, spec: MatrixSpec) -> tuple[
     return model, "fit"
 
 
-def table_model(matrix: DataFrame, n_features: int, n_components: int, **kw) -> SparseProjectionModel:
+def table_model(matrix: DataFrame, n_features: int, n_components: int) -> SparseProjectionModel:
     """A model over a matrix given as a table ``(feature, component, weight)``."""
     density = matrix.count() / float(n_features * n_components)
     spec = MatrixSpec(int(n_features), int(n_components), max(min(density, 1.0), 1e-300), 0)
     return SparseProjectionModel(spec, matrix.select(
-        F.col("feature").cast("int"), F.col("component").cast("int"), F.col("weight").cast("float")), **kw)
+        F.col("feature").cast("int"), F.col("component").cast("int"), F.col("weight").cast("float")))

@@ -9,10 +9,9 @@ features, multiplies, sorts the products by ``(row, component)`` and sums each r
 * components that round to zero are not stored; NaN is kept;
 * a null vector gives a null vector, an empty one an empty vector of size ``p``.
 
-Memory is bounded by one Arrow batch (``spark.sql.execution.arrow.maxRecordsPerBatch``
-rows) rather than by a partition, and nothing crosses the network: a generated matrix is
-rebuilt row by row inside the worker (see :mod:`sparsereduce.operators.matrix`), a matrix
-given as a table travels as a size-checked broadcast.
+Memory is bounded: a batch whose products are more than ``MAX_PRODUCTS`` is projected in parts.
+Nothing crosses the network, as the matrix is rebuilt row by row inside the worker (see
+:mod:`sparsereduce.operators.matrix`).
 """
 
 from __future__ import annotations
@@ -33,6 +32,9 @@ VECTOR_TYPE = T.StructType(
     ]
 )
 
+#: Products of entries and matrix cells that are held at a time, unless a single vector has more.
+MAX_PRODUCTS = 1 << 22
+
 _ARROW_VECTOR = pa.struct(
     [
         pa.field("type", pa.int8()),
@@ -47,11 +49,14 @@ def project_arrays(vectors: pa.StructArray, rows_provider, p: int, n_features: i
     """Project one Arrow batch of vectors; ``rows_provider.rows(sorted_features)`` gives rows.
 
     With ``n_features`` every non-null vector must have that width; another width is an
-    error naming both.
+    error naming both. Dense vectors, which store no indices, are accepted as well.
     """
     n = len(vectors)
-    _, sizes, indices, values = vectors.flatten()
+    kinds, sizes, indices, values = vectors.flatten()
     is_null = np.asarray(vectors.is_null(), dtype=bool)
+    dense = np.asarray(kinds.fill_null(0)) == 1
+    if dense.any():
+        sizes = pc.if_else(pa.array(dense), pc.list_value_length(values), sizes)
     if n_features is not None and n:
         w = np.asarray(sizes.fill_null(n_features), dtype=np.int64)
         bad = (~is_null) & (w != n_features)
@@ -59,9 +64,14 @@ def project_arrays(vectors: pa.StructArray, rows_provider, p: int, n_features: i
             raise ValueError(f"vector width {int(w[bad][0])} differs from the model's width {n_features}")
     lengths = np.asarray(pc.list_value_length(indices).fill_null(0), dtype=np.int64)
     vlengths = np.asarray(pc.list_value_length(values).fill_null(0), dtype=np.int64)
-    if not np.array_equal(lengths, vlengths):
+    if not np.array_equal(lengths[~dense], vlengths[~dense]):
         raise ValueError("vector layout error: indices and values differ in length")
-    flat_idx = np.asarray(pc.list_flatten(indices), dtype=np.int64)
+    flat_idx = np.asarray(pc.list_flatten(indices.filter(pa.array(~dense)) if dense.any() else indices), dtype=np.int64)
+    if dense.any():
+        lengths = vlengths
+        place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        place[~np.repeat(dense, lengths)] = flat_idx
+        flat_idx = place
     flat_val = np.asarray(pc.list_flatten(values).fill_null(np.nan), dtype=np.float64)
 
     if len(flat_idx):
@@ -72,6 +82,9 @@ def project_arrays(vectors: pa.StructArray, rows_provider, p: int, n_features: i
         starts_u = np.cumsum(counts_u) - counts_u
         cnt_e = counts_u[inv]
         total = int(cnt_e.sum())
+        if total > MAX_PRODUCTS and n > 1:
+            halves = (vectors[: n // 2], vectors[n // 2 :])
+            return pa.concat_arrays([project_arrays(half, rows_provider, p, n_features) for half in halves])
     else:
         total = 0
     if total:
@@ -112,20 +125,18 @@ def project_arrays(vectors: pa.StructArray, rows_provider, p: int, n_features: i
 def project_column(vector: Column | str, rows_provider, n_components: int, n_features: int | None = None) -> Column:
     """Column function: the ``n_components``-wide projection of a vector struct column.
 
-    ``rows_provider`` is a :class:`~sparsereduce.operators.matrix.GeneratedRows` (the matrix
-    is rebuilt in each worker) or a broadcast :class:`~sparsereduce.operators.matrix.TableRows`.
+    ``rows_provider`` is a :class:`~sparsereduce.operators.matrix.GeneratedRows`: the matrix is
+    rebuilt in each worker.
     """
     from sparsereduce.session import ship_package
 
     ship_package()
     p = int(n_components)
     m = int(n_features) if n_features is not None else None
-    provider = rows_provider
 
     @F.arrow_udf(VECTOR_TYPE)
     def _project(v: pa.Array) -> pa.Array:
-        rows = provider.value if hasattr(provider, "value") else provider
-        return project_arrays(v, rows, p, m)
+        return project_arrays(v, rows_provider, p, m)
 
     col = F.col(vector) if isinstance(vector, str) else vector
     return _project(col)

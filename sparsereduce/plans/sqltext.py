@@ -10,6 +10,8 @@ digits, the sign from the 14th; the running sum of gaps gives the components bel
 
 from __future__ import annotations
 
+import math
+
 from sparsereduce.operators.matrix import MatrixSpec
 
 
@@ -25,6 +27,9 @@ def generated_cells(spec: MatrixSpec, features_sql: str) -> str:
     """SQL of the matrix cells ``(feature, component, weight)`` for the features selected by
     ``features_sql`` (one column ``feature``)."""
     w = spec.weight
+    expected = spec.n_components * spec.density
+    # far more draws than any row needs to get past its last component
+    draws = min(spec.n_components, math.ceil(expected + 10 * math.sqrt(expected) + 20))
     if spec.density >= 1.0:
         jump = "1"
     else:
@@ -40,7 +45,7 @@ def generated_cells(spec: MatrixSpec, features_sql: str) -> str:
         FROM (
           SELECT feature, t, h, {jump} AS jump FROM (
             SELECT f.feature, r.t, md5('{spec.seed}:' || f.feature::VARCHAR || ':' || r.t::VARCHAR) AS h
-            FROM (SELECT DISTINCT feature FROM ({features_sql})) f, range(0, {spec.max_draws}) r(t)
+            FROM (SELECT DISTINCT feature FROM ({features_sql})) f, range(0, {draws}) r(t)
           )
         )
       ) WHERE component < {spec.n_components}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparsereduce import session as S
 from sparsereduce.operators.model import SparseProjectionModel
 from sparsereduce.plans.common import DECLARED_WIDTH
 from sparsereduce.plans.profile import is_click, utc_day
@@ -124,11 +125,10 @@ def project_updates_stream(
     ups = ups.where(F.col("features").isNull() | (F.col("features.size") == model.n_features))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        projected = df.dropDuplicates(["update_id"]).select(
-            "update_id", "sample_id", "changed_at", F.col("label").cast("float").alias("label"),
-            model.projection(spark, "features").alias("features"),
+        changes = df.dropDuplicates(["update_id"]).select(
+            "update_id", "sample_id", "changed_at", F.col("label").cast("float").alias("label"), "features"
         )
-        write_vectors(projected, _batch_folder(out_dir, batch_id))
+        write_vectors(model.transform(changes), _batch_folder(out_dir, batch_id))
 
     return _run(ups.writeStream.foreachBatch(batch), checkpoint)
 
@@ -149,6 +149,7 @@ def merge_projected_stream(
     schema,
     model: SparseProjectionModel,
     files_per_batch: int | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Append each micro-batch's winning changes, projected, to a change log.
 
@@ -156,7 +157,8 @@ def merge_projected_stream(
     sample the latest change by ``(changed_at, update_id)`` over the whole log wins, so an
     older change arriving late never overwrites a newer one, and deletes are kept as
     tombstones. A sample whose new vector has another width than the model has no projection any
-    more, so it is logged as deleted. Each batch costs work in proportion to its own size.
+    more, so it is logged as deleted. Each batch costs work in proportion to its own size; after every
+    ``compact_every`` batches the log is compacted (:func:`compact_log`).
     """
     stream = _files(spark, source, schema, files_per_batch)
     width = model.n_features
@@ -168,20 +170,47 @@ def merge_projected_stream(
         win = win.withColumn("op", F.when(fits, "upsert").otherwise("delete"))
         win = win.withColumn("features", F.when(F.col("op") == "upsert", F.col("features")))
         out = win.select(
-            "sample_id", "changed_at", "update_id", "op", F.col("label").cast("float").alias("label"),
-            model.projection(spark, "features").alias("features"),
+            "sample_id", "changed_at", "update_id", "op", F.col("label").cast("float").alias("label"), "features"
         )
-        write_vectors(out, _batch_folder(log_dir, batch_id))
+        write_vectors(model.transform(out), _batch_folder(log_dir, batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            compact_log(spark, log_dir)
 
     return _run(stream.writeStream.foreachBatch(batch), checkpoint)
 
 
-def current_projected(spark: SparkSession, base: DataFrame, log_dir: str) -> DataFrame:
-    """The projected table now: the base projection with the latest logged change per sample."""
-    log = spark.read.parquet(log_dir).drop("batch")
-    win = log.where(F.col("op").isin(*OPS)).groupBy("sample_id").agg(
+def _log_folders(spark: SparkSession, log_dir: str) -> tuple[list[str], int]:
+    """The folders that make up the log now, and its last batch: the newest compaction and what came after it."""
+    found = {"batch": {}, "upto": {}}
+    for name in S.list_names(spark, log_dir):
+        kind, _, number = name.partition("=")
+        if kind in found and S.path_exists(spark, f"{log_dir}/{name}/_SUCCESS"):
+            found[kind][int(number)] = f"{log_dir}/{name}"
+    done = max(found["upto"], default=-1)
+    later = {n: folder for n, folder in found["batch"].items() if n > done}
+    return ([found["upto"][done]] if done >= 0 else []) + list(later.values()), max(later, default=done)
+
+
+def _latest_changes(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.parquet(*folders).where(F.col("op").isin(*OPS)).groupBy("sample_id").agg(
         F.max(F.struct("changed_at", "update_id", "op", "label", "features")).alias("_w")
     ).select("sample_id", "_w.*")
+
+
+def compact_log(spark: SparkSession, log_dir: str) -> None:
+    """Write the latest change of every sample so far to one folder, which stands for all batches up to now.
+
+    Deletes are kept, so that an older change which comes later still loses. The folders of the batches
+    are no longer read; whoever looks after the store may remove them.
+    """
+    folders, last = _log_folders(spark, log_dir)
+    if len(folders) > 1:
+        write_vectors(_latest_changes(spark, folders), f"{log_dir}/upto={last}")
+
+
+def current_projected(spark: SparkSession, base: DataFrame, log_dir: str) -> DataFrame:
+    """The projected table now: the base projection with the latest logged change per sample."""
+    win = _latest_changes(spark, _log_folders(spark, log_dir)[0])
     cols = [c for c in SAMPLE_COLUMNS if c not in ("label", "features")]
     b = base.select(F.col("id").alias("sample_id"), *[F.lit(None).alias(c) for c in cols[1:]], "label", "features")
     merged = merge_changes(b.select(*SAMPLE_COLUMNS), win)

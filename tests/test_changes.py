@@ -56,6 +56,13 @@ def test_changes_of_another_width_end_a_projection(spark, model):
     base = spark.createDataFrame([(i, 0.5, vector(4, [(2, 1)])) for i in (10, 11, 12, 13)], f"id long, label float, features {VECTOR}")
     current = streams.current_projected(spark, base, f"{work}/log")
     assert {r.id: r.label for r in current.collect()} == {10: 1.0, 13: 0.5}
+    streams.compact_log(spark, f"{work}/log")
+    late = [(5, 12, "upsert", 1.0, vector(6, []), at(1), at(10)), (6, 13, "upsert", 0.25, vector(6, []), at(1), at(10))]
+    spark.createDataFrame(late, schema).write.mode("append").parquet(f"{work}/in")
+    streams.merge_projected_stream(spark, f"{work}/in", f"{work}/log", f"{work}/merge-checkpoint", df.schema, model, compact_every=1)
+    assert "upto=2" in S.list_names(spark, f"{work}/log")
+    current = streams.current_projected(spark, base, f"{work}/log")
+    assert {r.id: r.label for r in current.collect()} == {10: 1.0, 13: 0.25}
     assert sorted(r.update_id for r in streams.read_projected_updates(spark, f"{work}/out").collect()) == [1, 3]
 
 
@@ -111,9 +118,8 @@ def test_stored_model_keeps_its_columns_and_refuses_other_widths(spark):
     assert (loaded.input_col, loaded.output_col) == ("vec", "out")
     cells = spark.createDataFrame([(0, 0, 1.0)], "feature int, component int, weight float")
     wide = spark.createDataFrame([(vector(9, [(0, 1)]),)], f"features {VECTOR}")
-    for limit in (0, 100):
-        with pytest.raises(Exception, match="differs from the model's width"):
-            table_model(cells, 6, 4, max_broadcast_cells=limit).transform(wide).collect()
+    with pytest.raises(Exception, match="differs from the model's width"):
+        table_model(cells, 6, 4).transform(wide).collect()
 
 
 def test_written_tables_train_a_model(spark):

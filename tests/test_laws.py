@@ -1,7 +1,9 @@
 """Laws between jobs: round trips, restarts and equal results along different plans."""
 
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparsereduce.functions.vectors import drop_zeros
@@ -48,8 +50,9 @@ def test_exported_projection_equals_relational_product(spark, sf001):
     assert bag(entries) == bag(prod)
 
 
-def test_enlarged_copies_share_one_projection(spark, sf0001):
-    out = jobs.reduce_enlarged_train(spark, sf0001)
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_enlarged_copies_share_one_projection(spark, tables):
+    out = jobs.reduce_enlarged_train(spark, os.path.join(os.environ["TEST_DATA_DIR"], tables))
     per_source = out.groupBy("source_id").agg(
         F.count("*").alias("n"), F.countDistinct(F.to_json(F.struct("indices", "values"))).alias("k")
     )

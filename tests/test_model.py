@@ -93,7 +93,7 @@ def test_projection_plan_has_no_exchange(spark, sf0001):
 
 def test_relational_fallback_plan_has_no_python(spark):
     cells = spark.createDataFrame([(0, 0, 1.0), (1, 1, -1.0)], "feature int, component int, weight float")
-    model = table_model(cells, 4, 2, max_broadcast_cells=0)
+    model = table_model(cells, 4, 2)
     df = table(spark, [(1, 1.0, (0, 4, [0, 1], [1.0, 2.0])), (2, 0.0, (0, 4, [], []))])
     out = model.transform(df)
     plan = out._jdf.queryExecution().executedPlan().toString()

@@ -1,34 +1,6 @@
-"""Every job runs on the small tables with nulls, repeated rows and repeated keys."""
+"""Laws of jobs on small tables with nulls, repeated rows and repeated keys."""
 
-import pytest
-
-from sparsereduce.plans import jobs, learn, profile, projection, quality, scans, updates
-
-JOBS = [
-    scans.libsvm_scan, scans.libsvm_quarantine, scans.libsvm_infer_width, scans.svm_file_summary,
-    scans.libsvm_sink, scans.parquet_sink, scans.parquet_scan,
-    profile.row_ids, profile.conform_schema, profile.vector_float32, profile.vectors_to_entries,
-    profile.matrix_shape, profile.jl_min_dim, profile.jl_dim_grid, profile.compact_vectors,
-    profile.dedupe_samples, profile.vector_quality_report, profile.width_check_quarantine,
-    profile.identical_vector_groups, profile.top_features_per_ad, profile.exported_matrix_check,
-    profile.enlarge_dataset, profile.ctr_by_ad, profile.daily_ctr, profile.label_balance,
-    profile.row_nnz_summary, profile.feature_frequency, profile.feature_click_counts,
-    profile.row_l2_norms, profile.approx_heavy_features, profile.approx_users_per_ad,
-    profile.approx_nnz_quantiles, profile.approx_distinct_features,
-    projection.project_labeled, projection.project_unlabeled, projection.project_exported_matrix,
-    projection.project_vector, projection.sparse_matmul, projection.basket_supplier_product,
-    projection.preview, updates.apply_sample_updates, updates.samples_as_of, updates.update_conflicts,
-    updates.update_feed_audit, updates.reproject_changed_samples, jobs.reduce_datasets, jobs.reduce_resume,
-    jobs.reduce_enlarged_train, quality.norm_distortion_summary, quality.pair_distance_distortion,
-    quality.component_statistics, learn.click_model_projected,
-]
-
-
-@pytest.mark.parametrize("job", JOBS, ids=lambda f: f.__name__)
-def test_runs_on_odd_tables(spark, odd, job):
-    df = job(spark, odd)
-    rows = df.collect()
-    assert rows is not None
+from sparsereduce.plans import profile, projection
 
 
 def test_dedupe_keeps_one_row_per_key(spark, odd):

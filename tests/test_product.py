@@ -33,7 +33,7 @@ def test_golden_product_map_side(spark):
 
 def test_golden_product_relational(spark):
     rows, cells = golden(spark)
-    model = table_model(cells, 6, 3, max_broadcast_cells=0)
+    model = table_model(cells, 6, 3)
     out = model.transform(rows).collect()
     assert as_dicts(out) == GOLDEN_OUT
 

@@ -5,6 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sparsereduce.operators import project
 from sparsereduce.operators.matrix import GeneratedRows, MatrixSpec, generate_cells
 from sparsereduce.operators.project import _ARROW_VECTOR, project_arrays
 
@@ -26,13 +27,22 @@ vector = st.one_of(st.none(), st.lists(entry, max_size=15, unique_by=lambda e: e
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(vector, min_size=1, max_size=12))
-def test_kernel_equals_dense_product(vectors):
-    arr = pa.array(
-        [None if v is None else {"type": 0, "size": M, "indices": [i for i, _ in v], "values": [x for _, x in v]} for v in vectors],
-        _ARROW_VECTOR,
-    )
-    out = project_arrays(arr, GeneratedRows(SPEC), P, M).to_pylist()
+@given(st.lists(vector, min_size=1, max_size=12), st.sets(st.integers(0, 11)), st.sampled_from([5, 1 << 22]))
+def test_kernel_equals_dense_product(vectors, dense, products):
+    """Sparse and dense vectors, projected as a whole or in parts."""
+    def stored(i, v):
+        if v is None:
+            return None
+        if i in dense:
+            return {"type": 1, "size": None, "indices": None, "values": [dict(v).get(j, 0.0) for j in range(M)]}
+        return {"type": 0, "size": M, "indices": [j for j, _ in v], "values": [x for _, x in v]}
+
+    arr = pa.array([stored(i, v) for i, v in enumerate(vectors)], _ARROW_VECTOR)
+    project.MAX_PRODUCTS, before = products, project.MAX_PRODUCTS
+    try:
+        out = project_arrays(arr, GeneratedRows(SPEC), P, M).to_pylist()
+    finally:
+        project.MAX_PRODUCTS = before
     for v, y in zip(vectors, out):
         if v is None:
             assert y is None

@@ -111,16 +111,19 @@ def test_every_plan_has_reference_sql():
         assert reference_sql(name)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PLANS))
-def test_plan_matches_reference(spark, sf001, name):
+def test_plan_matches_reference(spark, tables, name):
+    """On ordinary tables and on small ones with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     sql = reference_sql(name)
     expect = [norm(tuple(r)) for r in con.execute(sql).fetchall()]
     cols = [d[0] for d in con.description]
-    df = PLANS[name](spark, sf001)
+    df = PLANS[name](spark, folder)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = [norm(tuple(r)) for r in df.collect()]
     assert len(got) == len(expect)
