@@ -1,4 +1,4 @@
-"""Click models on projected vectors: train, score, and compare widths.
+"""Click models on projected vectors: train, score, explain, and compare widths.
 
 The classifier is Spark ML's logistic regression (log loss, with an intercept): its
 gradient is a tree aggregate over the partitions, so training scales with the cluster and
@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsereduce import session as S
-from sparsereduce.operators.matrix import MatrixSpec
+from sparsereduce.functions.vectors import to_entries
+from sparsereduce.operators.matrix import MatrixSpec, random_matrix
 from sparsereduce.operators.model import SparseProjectionModel
 from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, clean_condition, samples
+from sparsereduce.plans.projection import default_spec
 from sparsereduce.sources.tables import read_vectors
 
 WIDTHS = [256, 1024, 4096, 0]  # 0: the raw vectors
@@ -33,8 +35,8 @@ def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.where(F.col("split").isin("train", "valid")).select("sample_id", "split", "label", "features")
 
 
-def fit_and_score(rows: DataFrame, n_components: int, spark: SparkSession, model_dir: str | None = None):
-    """Fit on the train rows (projected to ``n_components``, or raw when 0) and score valid."""
+def fit(rows: DataFrame, n_components: int, spark: SparkSession) -> tuple[DataFrame, LogisticRegressionModel]:
+    """Fit on the train rows, projected to ``n_components`` or raw when 0; returns the projected rows, too."""
     feats = F.col("features")
     if n_components:
         model = SparseProjectionModel(MatrixSpec.create(DECLARED_WIDTH, n_components, "auto", SEED))
@@ -46,14 +48,17 @@ def fit_and_score(rows: DataFrame, n_components: int, spark: SparkSession, model
     data.write.parquet(folder)
     data = read_vectors(spark, folder, "x", ml=True)
     lr = LogisticRegression(featuresCol="x", labelCol="y", maxIter=MAX_ITER, regParam=REG_PARAM, fitIntercept=True)
-    clf = lr.fit(data.where(F.col("split") == "train"))
-    if model_dir:
-        clf.write().overwrite().save(model_dir)
-    scored = clf.transform(data.where(F.col("split") == "valid"))
-    scored = scored.select(
-        "sample_id", "label", "y", F.element_at(vector_to_array("probability"), 2).alias("score")
-    )
-    return data, scored
+    return data, lr.fit(data.where(F.col("split") == "train"))
+
+
+def scores(classifier: LogisticRegressionModel, data: DataFrame) -> DataFrame:
+    """Validation samples with their click probabilities."""
+    valid = classifier.transform(data.where(F.col("split") == "valid"))
+    return valid.select("sample_id", "label", "y", click_probability())
+
+
+def click_probability() -> Column:
+    return F.element_at(vector_to_array("probability"), 2).alias("score")
 
 
 def quality(scored: DataFrame) -> tuple[float, float]:
@@ -68,7 +73,9 @@ def click_model_projected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on projected training samples, score every validation sample; the classifier and
     its validation AUC and log loss are stored."""
     work = S.fresh_folder(spark, "click-model")
-    _, scored = fit_and_score(labelled_rows(spark, tables_dir), PROJECTED_WIDTH, spark, f"{work}/classifier")
+    data, classifier = fit(labelled_rows(spark, tables_dir), PROJECTED_WIDTH, spark)
+    classifier.save(f"{work}/classifier")
+    scored = scores(classifier, data)
     auc, ll = quality(scored)
     S.write_text_file(spark, f"{work}/metrics.json", json.dumps({"auc": auc, "log_loss": ll}))
     return scored.select("sample_id", "label", "score")
@@ -79,7 +86,8 @@ def click_model_width_comparison(spark: SparkSession, tables_dir: str) -> DataFr
     rows = labelled_rows(spark, tables_dir)
     out = []
     for p in WIDTHS:
-        data, scored = fit_and_score(rows, p, spark)
+        data, classifier = fit(rows, p, spark)
+        scored = scores(classifier, data)
         c = data.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("k")).collect()
         counts = {r["split"]: (int(r["n"]), int(r["k"] or 0)) for r in c}
         auc, ll = quality(scored)
@@ -88,3 +96,36 @@ def click_model_width_comparison(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.createDataFrame(
         out, "p int, train_rows bigint, valid_rows bigint, train_clicks bigint, valid_clicks bigint, auc double, log_loss double"
     )
+
+
+def store_click_model(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Fit the click model and store its projection and classifier, for jobs that only apply them."""
+    _, classifier = fit(labelled_rows(spark, tables_dir), PROJECTED_WIDTH, spark)
+    SparseProjectionModel(default_spec()).save(f"{folder}/projection", spark)
+    classifier.save(f"{folder}/classifier")
+
+
+def click_model_feature_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the click model has learned about each original feature.
+
+    The model weighs projected components. A feature's weight is the sum of those weights over its row of
+    the projection matrix, so only the rows of features that occur are generated.
+    """
+    rows = labelled_rows(spark, tables_dir)
+    _, classifier = fit(rows, PROJECTED_WIDTH, spark)
+    clicked = rows.where(F.col("split") == "train").select((F.col("label") == 1.0).cast("long").alias("click"), "features")
+    counts = to_entries(clicked, "click").where("value != 0").groupBy("feature").agg(
+        F.count("*").alias("n_rows"), F.sum("click").alias("n_clicks")
+    )
+    folder = S.fresh_folder(spark, "feature-clicks")
+    counts.write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    learned = spark.createDataFrame(list(enumerate(classifier.coefficients.toArray().tolist())), "component int, learned double")
+    weights = (
+        random_matrix(spark, default_spec(), counts.select("feature")).join(F.broadcast(learned), "component")
+        .groupBy("feature").agg(F.sum(F.col("weight").cast("double") * F.col("learned")).alias("weight"))
+    )
+    return counts.join(weights, "feature", "left").select(
+        "feature", "n_rows", "n_clicks", F.coalesce("weight", F.lit(0.0)).alias("weight"),
+        F.lit(float(classifier.intercept)).alias("intercept"),
+    )

@@ -154,15 +154,20 @@ def vector_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def width_check(df: DataFrame, width: int = DECLARED_WIDTH) -> DataFrame:
-    """Rows failing the width and layout checks with the first reason and stored size."""
+def refusal(width: int = DECLARED_WIDTH) -> Column:
+    """Why a vector fails the width and layout checks: the first reason, null for a good one."""
     v = F.col("features")
-    reason = (
+    return (
         F.when(v.isNull(), "null_vector")
         .when(~F.coalesce(v["size"] == width, F.lit(False)), "width")
         .when(~F.coalesce(valid_layout(v), F.lit(False)), "layout")
     )
-    return df.select("sample_id", reason.alias("reason"), v["size"].alias("size")).where(F.col("reason").isNotNull())
+
+
+def width_check(df: DataFrame, width: int = DECLARED_WIDTH) -> DataFrame:
+    """Rows failing the width and layout checks with the first reason and stored size."""
+    checked = df.select("sample_id", refusal(width).alias("reason"), F.col("features.size").alias("size"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def width_check_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

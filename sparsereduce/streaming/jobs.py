@@ -1,5 +1,5 @@
-"""Structured Streaming jobs: LibSVM ingest, daily click-through, projection of changes, and
-keeping the projected table current from the change feed.
+"""Structured Streaming jobs: LibSVM ingest, daily click-through, click scores, projection of changes,
+and keeping the projected table current from the change feed.
 
 Every job writes through ``foreachBatch`` into a folder named by the micro-batch id, in
 overwrite mode. A batch replayed after a stop (the checkpoint records which batches were
@@ -9,17 +9,20 @@ boundaries or restarts. Readers take the union of the batch folders.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparsereduce import session as S
+from sparsereduce.functions.vectors import has_nan
 from sparsereduce.operators.model import SparseProjectionModel
 from sparsereduce.plans.common import DECLARED_WIDTH
-from sparsereduce.plans.profile import is_click, utc_day
+from sparsereduce.plans.learn import click_probability
+from sparsereduce.plans.profile import is_click, refusal, utc_day
 from sparsereduce.plans.scans import tag_lines
 from sparsereduce.plans.updates import SAMPLE_COLUMNS, OPS, merge_changes, winners
-from sparsereduce.sources.tables import write_vectors
+from sparsereduce.sources.tables import read_vectors, write_vectors
 
 
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -215,3 +218,38 @@ def current_projected(spark: SparkSession, base: DataFrame, log_dir: str) -> Dat
     b = base.select(F.col("id").alias("sample_id"), *[F.lit(None).alias(c) for c in cols[1:]], "label", "features")
     merged = merge_changes(b.select(*SAMPLE_COLUMNS), win)
     return merged.select(F.col("sample_id").alias("id"), F.col("label").cast("float").alias("label"), "features")
+
+
+# ---- click scores of new impressions --------------------------------------------------
+
+
+def click_score_stream(
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema, model_dir: str, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Score the impressions of split ``test`` as they arrive, with the projection and classifier in ``model_dir``.
+
+    An impression whose vector can't be scored gets a reason instead. Nothing is refitted, so a score
+    depends on the vector alone. :func:`read_click_scores` returns each impression once.
+    """
+    model = SparseProjectionModel.load(spark, f"{model_dir}/projection")
+    classifier = LogisticRegressionModel.load(f"{model_dir}/classifier")
+    stream = _files(spark, source, schema, files_per_batch).where(F.col("split") == "test")
+    kept = ["sample_id", "ad_id", "user_id", "logged_at"]
+    reason = F.coalesce(refusal(model.n_features), F.when(has_nan("features"), "nan"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = df.dropDuplicates(["sample_id"]).select(*kept, "features", reason.alias("reason"))
+        rows = rows.withColumn("features", F.when(F.col("reason").isNull(), F.col("features")))
+        folder = S.fresh_folder(spark, "impressions")
+        write_vectors(model.transform(rows).withColumnRenamed("features", "x"), folder)
+        rows = read_vectors(spark, folder, "x", ml=True)
+        scored = classifier.transform(rows.where("reason is null")).select(*kept, click_probability(), "reason")
+        refused = rows.where("reason is not null").select(*kept, F.lit(None).cast("double").alias("score"), "reason")
+        scored.union(refused).write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+
+    return _run(stream.writeStream.foreachBatch(batch), checkpoint)
+
+
+def read_click_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The scored impressions of all batches so far, each once."""
+    return spark.read.parquet(out_dir).drop("batch").dropDuplicates(["sample_id"])
