@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsereduce import session as S
-from sparsereduce.functions.vectors import from_entries, make_vector, to_entries, width_of
+from sparsereduce.functions.vectors import make_vector, to_entries, width_of
 from sparsereduce.operators.matrix import (
     GeneratedRows,
     MatrixSpec,
@@ -111,10 +111,11 @@ class SparseProjectionModel(Model):
         dataset.withColumn(self.input_col, fitting).withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
         keyed = dataset.sparkSession.read.parquet(folder)
         cells = matmul(to_entries(keyed, "_row", self.input_col), self.matrix, id_col="_row")
-        made = from_entries(cells, self.n_components, "_row", feature="component", out="_projected")
-        empty = make_vector(F.lit(self.n_components), F.array(), F.array())
-        projected = F.when(vec.isNotNull(), F.coalesce("_projected", empty))
-        return keyed.join(made, "_row", "left").withColumn(self.output_col, projected).drop("_row", "_projected")
+        in_order = F.array_sort(F.collect_list(F.struct("component", "value")))
+        made = cells.groupBy("_row").agg(in_order.alias("_cells"))
+        stored = F.coalesce("_cells", F.array())
+        projected = F.when(vec.isNotNull(), make_vector(F.lit(self.n_components), stored["component"], stored["value"]))
+        return keyed.join(made, "_row", "left").withColumn(self.output_col, projected).drop("_row", "_cells")
 
     # ---- persistence -----------------------------------------------------------------
 
