@@ -55,8 +55,8 @@ def is_later(keys: np.ndarray, owners: np.ndarray, told: list[np.ndarray]) -> np
 class Suffixes:
     """The suffixes of one block's texts, by their cover samples.
 
-    ``runs``: of neighbouring suffixes with the same sample, the first position, their number and
-    the sample's key. ``texts``: one key for each whole text, so that copies are settled at once.
+    ``runs``: of at most ``length`` + 1 neighbouring suffixes with the same sample, the first position,
+    their number and the sample's key. ``texts``: one key for each whole text, so that copies are settled at once.
     """
 
     def __init__(self, column: pa.ChunkedArray, ids: np.ndarray, length: int):
@@ -75,6 +75,10 @@ class Suffixes:
             fits = room >= length
             new = np.r_[True, (least[1:] != least[:-1]) | (fits[1:] != fits[:-1]) | (room[1:] > room[:-1])]
             at = np.flatnonzero(new)
+            # in periodic text one sample recurs without end; the first and last suffix of a run must meet
+            parts = (np.diff(np.r_[at, len(least)]) + length) // (length + 1)
+            within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            at = np.repeat(at, parts) + within * (length + 1)
             size = np.diff(np.r_[at, len(least)])
             good = fits[at]
             starts.append(at[good] + low)
@@ -101,7 +105,7 @@ class Suffixes:
         return copies, np.flatnonzero((told[which[: len(self.keys)]] != ALONE) & ~copies[self.text_of_run])
 
     def run_keys(self, runs: np.ndarray) -> np.ndarray:
-        """A key for all suffixes of a run together: its first and last suffix overlap and so hold all its text."""
+        """A key for all suffixes of a run together: its first and last suffix leave no gap and so hold all its text."""
         first, last = self.suffix_keys(self.starts[runs]), self.suffix_keys(self.starts[runs] + self.sizes[runs] - 1)
         return mixed(first * np.uint64(BASE) + last + self.sizes[runs].astype(np.uint64))
 

@@ -43,6 +43,20 @@ def test_bytes_equal_brute_force(spark, seed):
     assert sorted((*r[:3], bytes(r[3])) for r in found) == brute(rows, 20, as_bytes, b"".join)
 
 
+def test_periodic_texts_that_differ_in_the_middle(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(150):
+        fixed = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(10))
+        periods = lambda n: "".join(fixed + rng.choice("+-") for _ in range(n))
+        first, last = periods(7), periods(7)
+        rows += [(len(rows) + i, f"{first}{fixed}{i}{last}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = suffix_dedup.remove_repeats(docs, length=20).select("n_bytes", "n_removed", "n_spans", "kept").collect()
+    as_bytes = lambda t: [bytes([b]) for b in t.encode()]
+    assert sorted((*r[:3], bytes(r[3])) for r in found) == brute(rows, 20, as_bytes, b"".join)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_words_equal_brute_force(spark, seed):
     rows = [(i // 2 if i < 8 else i, t, 1) for i, t in enumerate(texts(seed))] + [(None, "ab c " * 9, 2)]
