@@ -10,7 +10,9 @@ state have given up, together with the followers seen once, is the weight of the
 a state sum to one over all words, unknown ones included.
 
 The model grows with the corpus, so it is never held as a whole. Every block of texts asks for the part that
-its own words can reach, and builds its automaton from the answers.
+its own words can reach, and builds its automaton from the answers. The followers of a frequent word are too many
+for one task: pairs are dealt out by both words, and only then are the arcs of a state added up, from one row for
+each block.
 """
 
 from __future__ import annotations
@@ -46,7 +48,10 @@ def in_fold(key: Column, folds: int = FOLDS, fold: int = HELD_OUT) -> Column:
 
 
 class Tokens:
-    """The tokens of one block's texts: keys, the state each is read in, and both as ranks in the vocabulary."""
+    """The tokens of one block's texts as ranks in its vocabulary, and their pairs with the state each is read in.
+
+    ``vocabulary`` and ``pairs`` are keys in order; ``state`` is the state of each pair.
+    """
 
     def __init__(self, column: pa.ChunkedArray, held_out: np.ndarray):
         words = Words(column, lower=True)
@@ -56,45 +61,50 @@ class Tokens:
         end = np.searchsorted(self.vocabulary, END)
         state = np.r_[end, token[:-1]] if len(token) else token
         self.token, self.training = token, np.repeat(~held_out, np.diff(self.bounds))
-        self.pairs, self.pair = np.unique(state.astype(np.int64) * len(self.vocabulary) + token, return_inverse=True)
-
-    def word_question(self) -> list[np.ndarray]:
-        counts = np.bincount(self.token[self.training], minlength=len(self.vocabulary))
-        return [self.vocabulary, counts.astype(np.int64)]
+        keys = mixed(self.vocabulary[state] * np.uint64(BASE) + self.vocabulary[token])
+        self.pairs, self.pair = np.unique(keys, return_inverse=True)
+        self.state = np.empty(len(self.pairs), np.int64)
+        self.state[self.pair] = state
 
     def pair_question(self) -> list[np.ndarray]:
-        """Followers of a state are told apart by 32 bits."""
-        state, word = np.divmod(self.pairs, max(1, len(self.vocabulary)))
-        follower = (mixed(self.vocabulary[word] * np.uint64(BASE)) >> np.uint64(32)).astype(np.uint32)
         counts = np.bincount(self.pair[self.training], minlength=len(self.pairs))
-        return [self.vocabulary[state], follower, counts.astype(np.int64)]
+        return [self.pairs, counts.astype(np.int64)]
 
+    def word_question(self, told: list[np.ndarray]) -> list[np.ndarray]:
+        """Words with their counts, and the arcs that this block answers for: how many, and their counts together."""
+        size = len(self.vocabulary)
+        count, first = told
+        arc = (first > 0) & (count >= LEAST_COUNT)
+        arcs = np.bincount(self.state[arc], minlength=size)
+        held = np.zeros(size, np.int64)
+        np.add.at(held, self.state[arc], count[arc])
+        return [self.vocabulary, np.bincount(self.token[self.training], minlength=size).astype(np.int64), arcs.astype(np.int64), held]
 
-def count_words(arrays: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
-    """Training counts of words; the totals are the training tokens and the distinct ones."""
+
+def count_pairs(arrays: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
+    """Training counts of pairs, and a mark for one of the blocks that hold a pair, which answers for its arc."""
     keys, counts = arrays
     distinct, which = np.unique(keys, return_inverse=True)
     total = np.zeros(len(distinct), np.int64)
     np.add.at(total, which, counts)
-    return [total[which]], [int(counts.sum()), int((total > 0).sum())]
-
-
-def weigh_arcs(arrays: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
-    """For each pair of a state and a word, the weights of its arc (0 without one) and of the failure arc."""
-    states, followers, counts = arrays
-    order = np.lexsort((followers, states))
-    states, followers, counts = states[order], followers[order], counts[order]
-    new_state = np.r_[True, states[1:] != states[:-1]]
-    new_pair = new_state | np.r_[True, followers[1:] != followers[:-1]]
-    pair_starts, pair = np.flatnonzero(new_pair), np.cumsum(new_pair) - 1
-    count = np.add.reduceat(counts, pair_starts)
-    state_of_pair = (np.cumsum(new_state) - 1)[pair_starts]
-    seen = np.bincount(state_of_pair, weights=count)
-    arc = np.where(count >= LEAST_COUNT, (count - DISCOUNT) / np.maximum(seen[state_of_pair], 1), 0.0)
-    failure = 1.0 - np.bincount(state_of_pair, weights=arc)
-    told = [np.empty(len(states), np.float32), np.empty(len(states), np.float32)]
-    told[0][order], told[1][order] = arc[pair], failure[state_of_pair][pair]
-    return told, []
+    place = np.empty(len(distinct), np.int64)
+    place[which] = np.arange(len(keys))
+    first = np.zeros(len(keys), np.int64)
+    first[place] = 1
+    return [total[which], first], []
+
+
+def count_words(arrays: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
+    """Training counts of words and the weights of their failure arcs; the totals are the training tokens and the distinct ones.
+
+    A word is followed as often as it occurs, as every text ends with a token that is the next one's first state.
+    """
+    distinct, which = np.unique(arrays[0], return_inverse=True)
+    total, arcs, held = np.zeros((3, len(distinct)), np.int64)
+    for sums, values in zip((total, arcs, held), arrays[1:]):
+        np.add.at(sums, which, values)
+    failure = (1.0 - (held - DISCOUNT * arcs) / np.maximum(total, 1)).astype(np.float32)
+    return [total[which], failure[which]], [int(total.sum()), int((total > 0).sum())]
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text") -> DataFrame:
@@ -115,18 +125,20 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text") -> DataFr
         return Tokens(rows.column(text), rows.column("held_out").to_numpy())
 
     blocks = pack(docs, text, "model-blocks")
-    words = exchange(blocks, lambda rows, _: tokens(rows).word_question(), count_words, "word-counts")
-    pairs = exchange(blocks, lambda rows, _: tokens(rows).pair_question(), weigh_arcs, "arc-weights")
+    pairs = exchange(blocks, lambda rows, _: tokens(rows).pair_question(), count_pairs, "pair-counts")
+    blocks = with_answers(blocks, pairs, "pairs")
+    words = exchange(blocks, lambda rows, told: tokens(rows).word_question(told[0]), count_words, "word-counts")
     size, distinct = (
         x or 0 for x in words.select(F.get("tally", F.lit(0)).alias("n"), F.get("tally", F.lit(1)).alias("v")).agg(F.sum("n"), F.sum("v")).first()
     )
 
     def judge(rows: pa.Table, told) -> pa.Table:
         own = tokens(rows)
-        count = told[0][0]
+        (followed, _), (count, failure) = told
         base = (count + 1) / (size + distinct + 1)
-        arc, failure = (x.astype(np.float64) for x in told[1])
-        weight = np.log10(arc[own.pair] + failure[own.pair] * base[own.token])
+        arc = np.where(followed >= LEAST_COUNT, (followed - DISCOUNT) / np.maximum(count[own.state], 1), 0.0)
+        failure = failure.astype(np.float64)
+        weight = np.log10(arc[own.pair] + failure[own.state][own.pair] * base[own.token])
         starts = own.bounds[:-1]
         for name, values in zip(result[1:], (
             np.diff(own.bounds), np.add.reduceat((count > 0)[own.token].astype(np.int64), starts),
@@ -135,6 +147,5 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text") -> DataFr
             rows = rows.append_column(name, pa.array(values))
         return rows
 
-    told = with_answers(with_answers(blocks, words, "words"), pairs, "pairs")
-    return judged(told, judge, T.StructType([*docs.schema.fields, *RESULT]))
+    return judged(with_answers(blocks, words, "words"), judge, T.StructType([*docs.schema.fields, *RESULT]))
 

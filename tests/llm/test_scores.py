@@ -50,6 +50,13 @@ def test_scores_equal_the_textbook(spark):
     assert backoff_model.score_texts(docs.where("false"), F.col("held")).count() == 0
 
 
+def test_followers_of_one_word_are_dealt_out():
+    text = " ".join(f"the w{k}" for k in range(4000))
+    keys = backoff_model.Tokens(pa.chunked_array([pa.array([text])]), np.array([False])).pair_question()[0]
+    # pairs are brought together by ranges of these keys
+    assert np.bincount((keys >> np.uint64(60)).astype(np.int64), minlength=16).max() < 1000
+
+
 def test_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     r = backoff_model.score_texts(docs, F.lit(True)).first()
