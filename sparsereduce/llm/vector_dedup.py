@@ -2,7 +2,8 @@
 
 Each tree splits the space at random hyperplanes, again and again, near the median of a sample. Vectors close
 to a plane go to both sides, so that few near pairs are ever parted, and what one tree parts another keeps
-together. Vectors are compared only within leaves, by their exact cosine.
+together. Vectors are compared only within leaves, by their exact cosine. Planes can't split a large group of
+near copies, so a leaf that holds one is dealt out in portions, and each task compares one portion with another.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ LEAF = 1_000
 SAMPLE = 20_000
 #: Half the width of the band around a plane whose vectors go to both sides, for vectors of length 1.
 SPILL = 0.35
+#: Vectors of a leaf that a task compares with as many others, about.
+PORTION = 4_096
 #: Rows of a leaf that are compared with the leaf at a time.
 STEP = 256
 
@@ -73,37 +76,45 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / largest / np.linalg.norm(rows / largest, axis=1, keepdims=True)
 
 
-def compare(vectors: np.ndarray, copies: np.ndarray, leaves: list[np.ndarray], leaf: int, least: float):
-    """Links in a leaf: for each vector the number of vectors linked to it, and pairs of places.
+def compare(vectors: np.ndarray, copies: np.ndarray, leaves: list[np.ndarray], leaf: int, least: float, cut: int | None = None):
+    """Links in a leaf: for each vector the number of vectors linked to it, and the first place of its group.
 
-    A pair that shares several leaves counts in the first of them. Pairs come in portions.
+    With ``cut``, only the vectors before that place are compared with those from there on. A pair that shares
+    several leaves counts in the first of them. Pairs are dropped as soon as they are counted.
     """
     size = max(map(len, leaves), default=0)
     codes = np.full((len(leaves), size), -1)
     for i, own in enumerate(leaves):
         codes[i, : len(own)] = own
     earlier = np.where(codes < leaf, codes, -1)
-    linked, pairs = np.zeros(len(vectors), np.int64), []
-    for i in range(0, len(vectors), STEP):
-        left, right = np.nonzero(vectors[i : i + STEP] @ vectors[i:].T >= least)
-        left, right = left + i, right + i
-        left, right = left[left < right], right[left < right]
-        for k in range(0, len(left), 1 << 17):
-            a, b = left[k : k + (1 << 17)], right[k : k + (1 << 17)]
-            met = np.zeros(len(a), bool)
-            for column in range(size):
-                own = earlier[a, column]
-                met |= (own >= 0) & (earlier[b] == own[:, None]).any(axis=1)
-            a, b = a[~met], b[~met]
-            np.add.at(linked, a, copies[b])
-            np.add.at(linked, b, copies[a])
-            pairs.append((a, b))
-    return linked, pairs
+    linked = np.zeros(len(vectors), np.int64)
+    end = len(vectors) if cut is None else cut
+
+    def pairs():
+        for i in range(0, end, STEP):
+            start = i if cut is None else cut
+            left, right = np.nonzero(vectors[i : min(i + STEP, end)] @ vectors[start:].T >= least)
+            left, right = left + i, right + start
+            left, right = left[left < right], right[left < right]
+            for k in range(0, len(left), 1 << 17):
+                a, b = left[k : k + (1 << 17)], right[k : k + (1 << 17)]
+                met = np.zeros(len(a), bool)
+                for column in range(size):
+                    own = earlier[a, column]
+                    met |= (own >= 0) & (earlier[b] == own[:, None]).any(axis=1)
+                a, b = a[~met], b[~met]
+                np.add.at(linked, a, copies[b])
+                np.add.at(linked, b, copies[a])
+                yield a, b
+
+    root = spanning_links(len(vectors), pairs())
+    return linked, root
 
 
 def near_vectors(
     table: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", least: float = 0.93,
     trees: int = TREES, leaf: int = LEAF, sample: int = SAMPLE, spill: float = SPILL,
+    portion: int = PORTION,
 ) -> DataFrame:
     """Link vectors of equal label and length whose cosine is at least ``least``, and group them.
 
@@ -141,22 +152,32 @@ def near_vectors(
                 yield pa.RecordBatch.from_arrays([*part.columns, codes], [*part.schema.names, "leaves"])
 
     def link(group: pa.Table) -> pa.Table:
+        group = group.sort_by("part")
+        one, other = group.column("one")[0].as_py(), group.column("other")[0].as_py()
+        cut = None if one == other else int((group.column("part").to_numpy() == one).sum())
         ids = group.column("id").to_numpy()
         leaves = [np.array(x) for x in group.column("leaves").to_pylist()]
-        linked, pairs = compare(matrix(group.column("vector")), group.column("copies").to_numpy(), leaves, group.column("leaf")[0].as_py(), least)
-        root = spanning_links(len(ids), iter(pairs))
+        linked, root = compare(
+            matrix(group.column("vector")), group.column("copies").to_numpy(), leaves, group.column("leaf")[0].as_py(), least, cut
+        )
         own = np.flatnonzero((linked > 0) | (root != np.arange(len(ids))))
         return pa.table({"a": ids[own], "b": ids[root[own]], "n": linked[own]}).cast(made)
 
     kinds = {f.name: f.dataType.simpleString() for f in distinct.schema.fields}
     made = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
-    placed = distinct.withColumn("id", F.col("id").cast("long")).mapInArrow(
+    placed = stored(distinct.withColumn("id", F.col("id").cast("long")).mapInArrow(
         place, f"label {kinds['label']}, vector {kinds['vector']}, id long, copies long, leaves array<long>"
+    ), "placed-vectors")
+    where = ["label", "dims", "leaf"]
+    members = placed.select("*", F.size("vector").alias("dims"), F.explode("leaves").alias("leaf"))
+    large = members.groupBy(*where).agg(F.ceil(F.count("*") / portion).alias("parts")).where("parts > 1")
+    dealt = (
+        members.join(F.broadcast(large), where, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .withColumn("part", F.pmod(F.xxhash64("vector", "id"), "parts"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumns({"one": F.least("part", "with"), "other": F.greatest("part", "with")}).drop("parts", "with")
     )
-    found = stored(
-        placed.select("*", F.size("vector").alias("dims"), F.explode("leaves").alias("leaf"))
-        .groupBy("label", "dims", "leaf").applyInArrow(link, "a long, b long, n long"), "vector-links",
-    )
+    found = stored(dealt.groupBy(*where, "one", "other").applyInArrow(link, "a long, b long, n long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     groups = components(found.select("a", "b")).withColumnRenamed("node", "id")
     classes = stored(

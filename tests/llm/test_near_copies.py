@@ -1,6 +1,7 @@
 """SimHash groups and near vectors against brute force, over rows made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import xxhash
@@ -78,3 +79,24 @@ def test_vectors_equal_brute_force(spark):
     assert np.mean([found[i].component_id == ids[g] for i, g in zip(ids, expected)]) > 0.98
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _, _ in odd)
     assert vector_dedup.near_vectors(table.where("false")).count() == 0
+
+
+def test_pairs_of_near_copies_are_not_kept():
+    n = 4_000  # eight million pairs, 128 MB
+    vectors = np.random.default_rng(6).standard_normal((n, 8)) * 0.001 + 1
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tracemalloc.start()
+    linked, _ = vector_dedup.compare(vectors, np.ones(n, np.int64), [np.array([7])] * n, 7, 0.93)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (linked == n - 1).all()
+    assert peak < 100e6
+
+
+def test_a_large_leaf_is_dealt_out(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, (1 + 0.01 * rng.standard_normal(8)).tolist(), 0) for i in range(300)]
+    rows += [(300 + i, [-1.0] * 8, 0) for i in range(2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(3)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_vectors(table, leaf=100, portion=40).collect()}
+    assert found == {i: (299, 0) if i < 300 else (1, 300) for i in range(302)}
