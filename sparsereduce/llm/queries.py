@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsereduce.llm import (
-    backoff_model, decontaminate, mixing, phrase_dedup, simhash, suffix_dedup, token_files, toxicity, vector_dedup, warc,
+    backoff_model, decontaminate, divergence, line_dedup, mixing, phrase_dedup, ranked_search, simhash, suffix_dedup, token_files,
+    toxicity, vector_dedup, warc,
 )
 from sparsereduce.session import fresh_folder, table
 
@@ -73,3 +74,19 @@ def backoff_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every vector its links to vectors of the same label with a cosine of at least 0.93, and its group."""
     return vector_dedup.near_vectors(table(spark, tables_dir, "embeddings"), least=0.93)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines of earlier documents."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that stand out in each."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
