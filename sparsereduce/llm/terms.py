@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from sparsereduce.llm.texts import bytes_of, chunks
 
 #: Bytes of text that are split at a time.
-PIECE = 8 << 20
+PIECE = 4 << 20
 
 
 def term_counts(texts: pa.Array, gaps: str, piece: int) -> Iterator[tuple[int, pa.Table, pa.Array]]:
