@@ -26,7 +26,7 @@ UNIT_STEPS = (1000, 1000, 1000)
 #: Every kept term counts as if it had been seen so many times more.
 PRIOR = 5
 #: Cells of a shard's matrix of sources and terms.
-CELLS = 1 << 21
+CELLS = 1 << 17
 
 
 def share(count: np.ndarray, total, terms) -> np.ndarray:
