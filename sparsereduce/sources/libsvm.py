@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from sparsereduce.functions.vectors import make_vector
 
 NUMBER = r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)"
-LABEL_RE = f"^{NUMBER}$"
-TOKEN_RE = f"^[0-9]+:{NUMBER}$"
+# \z is the end of the text; $ also matches before a line separator that ends it
+LABEL_RE = rf"^{NUMBER}\z"
+TOKEN_RE = rf"^[0-9]+:{NUMBER}\z"
 
 KIND_BLANK = "blank"
 KIND_COMMENT = "comment"
@@ -47,7 +48,7 @@ def annotate(lines: DataFrame, num_features: int | None, line_col: str = "line")
     bound. Intermediate results are separate projections so each is computed once per row.
     """
     tmp = ["_s", "_p", "_t", "_ix", "_lab_ok", "_tok_ok", "_rng_ok", "_pos_ok", "_ord_ok"]
-    df = lines.withColumn("_s", F.regexp_replace(F.col(line_col), r"^[ \t\r]+|[ \t\r]+$", ""))
+    df = lines.withColumn("_s", F.regexp_replace(F.col(line_col), r"^[ \t\r]+|[ \t\r]+\z", ""))
     df = df.withColumn("_p", F.filter(F.split("_s", " "), lambda x: x != ""))
     n = F.size("_p")
     df = df.withColumn(
@@ -165,13 +166,13 @@ def format_number(x: Column) -> Column:
     """A double as text that parses back to the same double; NaN as ``NaN``.
 
     Whole numbers of moderate size are written without a fraction; other values use
-    the shortest round-tripping form Spark gives a double.
+    the shortest round-tripping form Spark gives a double. An infinity is a number too large for a double.
     """
     whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
     return (
         F.when(F.isnan(x), F.lit("NaN"))
-        .when(x == F.lit(math.inf), F.lit("Infinity"))
-        .when(x == F.lit(-math.inf), F.lit("-Infinity"))
+        .when(x == F.lit(math.inf), F.lit("1e999"))
+        .when(x == F.lit(-math.inf), F.lit("-1e999"))
         .when(whole, x.cast("bigint").cast("string"))
         .otherwise(x.cast("string"))
     )

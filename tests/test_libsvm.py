@@ -4,6 +4,8 @@ import tempfile
 
 from sparsereduce.sources.libsvm import annotate, parse_lines, read_libsvm, write_libsvm
 
+INF = float("inf")
+
 # made-up LibSVM lines, one per rule of the parser
 CASES = [
     ("1 1:1 3:2", "valid", None),
@@ -26,6 +28,11 @@ CASES = [
     ("1 3:1 2:1", "invalid", "order"),
     ("1 2:1 2:1", "invalid", "order"),
     ("1  2:1   3:4 ", "valid", None),
+    ("1 2:3\u0085", "invalid", "token"),
+    ("1 2:3\u2028", "invalid", "token"),
+    ("1 2:3\r 4:5", "invalid", "token"),
+    ("1\u2029 2:3", "invalid", "label"),
+    ("1 2:3 \u0085", "invalid", "token"),
 ]
 
 
@@ -49,14 +56,14 @@ def test_values(spark):
 
 def test_write_read_round_trip(spark):
     rows = spark.createDataFrame(
-        [(1.0, (0, 8, [0, 3], [1.5, -2.0])), (0.0, (0, 8, [], [])), (1.0, (0, 8, [7], [0.1]))],
+        [(1.0, (0, 8, [0, 3], [1.5, -2.0])), (0.0, (0, 8, [], [])), (1.0, (0, 8, [7], [0.1])), (0.0, (0, 8, [1, 2], [-INF, INF]))],
         "label double, features struct<type:tinyint,size:int,indices:array<int>,values:array<double>>",
     )
     folder = os.path.join(tempfile.mkdtemp(), "svm")
     write_libsvm(rows, folder)
     back = read_libsvm(spark, folder, 8).select("label", "features.indices", "features.values")
     got = sorted((r[0], tuple(r[1]), tuple(r[2])) for r in back.collect())
-    assert got == sorted([(1.0, (0, 3), (1.5, -2.0)), (0.0, (), ()), (1.0, (7,), (0.1,))])
+    assert got == sorted([(1.0, (0, 3), (1.5, -2.0)), (0.0, (), ()), (1.0, (7,), (0.1,)), (0.0, (1, 2), (-INF, INF))])
 
 
 def test_bz2_files_read_in_parallel(spark):
