@@ -3,13 +3,11 @@
 Fitting reads no values. It needs the width ``m`` (from the data or an argument) and, when
 ``p`` is chosen by the Johnson-Lindenstrauss bound, the row count; the matrix is then a pure
 function of ``(m, p, density, seed)``. ``transform`` adds one column expression: an Arrow UDF
-that rebuilds the matrix rows a batch needs inside the worker, so the plan is scan ->
-project -> sink with no exchange, and nothing the size of the matrix is shipped.
+that gets the matrix rows a batch needs inside the worker, so the plan is scan ->
+project -> sink with no exchange, and nothing the size of the matrix is shipped. Rows of a generated
+matrix are rebuilt; those of a matrix given as a table (exported from elsewhere) are read from sorted files.
 
-A model may instead carry a matrix given as a table (exported from elsewhere). ``transform`` is
-then a relational plan, whatever the size of the matrix: entries, a join on feature (Spark
-broadcasts a small matrix, and adaptive execution splits hot features of a large one), a grouped
-sum and re-assembly, with every input row kept by a left join.
+Estimator and model are stages of an ML pipeline: they can be fitted, saved and loaded with a classifier.
 """
 
 from __future__ import annotations
@@ -19,6 +17,12 @@ import uuid
 import warnings
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol, HasSeed
+from pyspark.ml.util import (
+    DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +36,14 @@ from sparsereduce.operators.matrix import (
 )
 from sparsereduce.operators.product import matmul
 from sparsereduce.operators.project import project_column
+from sparsereduce.operators.stored_rows import StoredRows, store_rows
+from sparsereduce.sources.tables import from_ml_vector
 
 
 def shape(df: DataFrame, vec: str = "features") -> tuple[int, int | None]:
     """``(n_rows, n_features)`` in one aggregate; mixed widths raise an error naming both."""
-    r = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(width_of(F.col(vec))).alias("lo"),
-        F.max(width_of(F.col(vec))).alias("hi"),
-    ).first()
+    width = width_of(from_ml_vector(vec) if isinstance(df.schema[vec].dataType, VectorUDT) else vec)
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.min(width).alias("lo"), F.max(width).alias("hi")).first()
     if r["lo"] is not None and r["lo"] != r["hi"]:
         raise ValueError(f"mixed vector widths: {r['lo']} and {r['hi']}")
     return int(r["n"]), (int(r["lo"]) if r["lo"] is not None else None)
@@ -59,48 +62,85 @@ def split_by_width(df: DataFrame, n_features: int, vec: str = "features") -> tup
     return df.where(ok), bad
 
 
-class SparseProjectionModel(Model):
-    """A fitted projection: ``spec`` (shape, density, seed) and optionally a matrix table."""
+class ProjectionSettings(HasInputCol, HasOutputCol, HasSeed):
+    """Settings that the estimator and the model share."""
+
+    nFeatures = Param(Params._dummy(), "nFeatures", "width of the vectors; 0: as found in the data", TypeConverters.toInt)
+    nComponents = Param(
+        Params._dummy(), "nComponents", "width of the projected vectors; 0: by the Johnson-Lindenstrauss bound", TypeConverters.toInt
+    )
+    density = Param(Params._dummy(), "density", "share of non-zero matrix cells; 0: 1 / sqrt(nFeatures)", TypeConverters.toFloat)
+    mlVectors = Param(Params._dummy(), "mlVectors", "give ML vectors instead of their stored layout", TypeConverters.toBoolean)
+
+    @property
+    def input_col(self) -> str:
+        return self.getInputCol()
+
+    @property
+    def output_col(self) -> str:
+        return self.getOutputCol() if self.isSet(self.outputCol) else self.getInputCol()
+
+    def _set_columns(self, input_col: str, output_col: str | None, ml_vectors: bool) -> None:
+        self._setDefault(inputCol="features")
+        self._set(inputCol=input_col, mlVectors=ml_vectors)
+        if output_col:
+            self._set(outputCol=output_col)
+
+
+class SparseProjectionModel(Model, ProjectionSettings, MLReadable, MLWritable):
+    """A fitted projection: a generated matrix, or one given as a table.
 
-    def __init__(self, spec: MatrixSpec, matrix: DataFrame | None = None, input_col: str = "features",
-                 output_col: str | None = None):
+    ``transform`` takes ML vectors or their stored layout. It gives ML vectors with ``ml_vectors``, which other
+    stages of an ML pipeline need, and otherwise the stored layout, on which SQL functions work.
+    """
+
+    def __init__(self, spec: MatrixSpec | None = None, matrix: DataFrame | None = None, input_col: str = "features",
+                 output_col: str | None = None, ml_vectors: bool = False):
         super().__init__()
-        self.spec = spec
         self.matrix = matrix
-        self.input_col = input_col
-        self.output_col = output_col or input_col
+        self._rows = None
+        self._set_columns(input_col, output_col, ml_vectors)
+        if spec is not None:
+            self._set(nFeatures=spec.n_features, nComponents=spec.n_components, density=spec.density, seed=spec.seed)
+
+    @property
+    def spec(self) -> MatrixSpec:
+        """Shape, density and seed of the matrix."""
+        return MatrixSpec(*(self.getOrDefault(p) for p in (self.nFeatures, self.nComponents, self.density, self.seed)))
 
     @property
     def n_features(self) -> int:
-        return self.spec.n_features
+        return self.getOrDefault(self.nFeatures)
 
     @property
     def n_components(self) -> int:
-        return self.spec.n_components
+        return self.getOrDefault(self.nComponents)
 
     def cells(self, spark: SparkSession) -> DataFrame:
         """The matrix as ``(feature, component, weight)``."""
         return self.matrix if self.matrix is not None else random_matrix(spark, self.spec)
 
-    def projection(self, spark: SparkSession, vec: str | None = None) -> Column:
-        """The projection of a vector column as a column.
+    def rows(self) -> GeneratedRows | StoredRows:
+        """How workers get the matrix rows of a batch. A matrix table is written once, sorted by feature."""
+        if self.matrix is None:
+            return GeneratedRows(self.spec)
+        if self._rows is None:
+            self._rows = store_rows(self.matrix)
+        return self._rows
 
-        Only a generated matrix can be rebuilt beside a row; a matrix given as a table projects whole
-        tables, with :meth:`transform`.
-        """
-        if self.matrix is not None:
-            raise ValueError("a model with a matrix table has no column form; use transform")
-        return project_column(vec or self.input_col, GeneratedRows(self.spec), self.n_components, self.n_features)
+    def projection(self, spark: SparkSession, vec: Column | str | None = None, ml_vectors: bool = False) -> Column:
+        """The projection of a vector column as a column."""
+        return project_column(vec if vec is not None else self.input_col, self.rows(), self.n_components, self.n_features, ml_vectors)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if self.matrix is None:
-            return dataset.withColumn(self.output_col, self.projection(dataset.sparkSession))
-        return self._transform_relational(dataset)
+        ml_vectors = self.getOrDefault(self.mlVectors)
+        return dataset.withColumn(self.output_col, self.projection(dataset.sparkSession, ml_vectors=ml_vectors))
 
-    def _transform_relational(self, dataset: DataFrame) -> DataFrame:
-        """Entries -> join -> grouped sum -> vectors.
+    def transform_by_join(self, dataset: DataFrame) -> DataFrame:
+        """The same projection of vectors in the stored layout, as a join on feature: entries -> join -> grouped sum -> vectors.
 
-        The rows are written once with a generated key, as they are read twice.
+        It shuffles the products but reads the matrix only once, which pays when the matrix is far larger than what
+        workers hold. The rows are written once with a generated key, as they are read twice.
         """
         vec, size = F.col(self.input_col), width_of(F.col(self.input_col))
         refused = F.raise_error(F.concat(
@@ -110,7 +150,7 @@ class SparseProjectionModel(Model):
         folder = S.fresh_folder(dataset.sparkSession, "keyed")
         dataset.withColumn(self.input_col, fitting).withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
         keyed = dataset.sparkSession.read.parquet(folder)
-        cells = matmul(to_entries(keyed, "_row", self.input_col), self.matrix, id_col="_row")
+        cells = matmul(to_entries(keyed, "_row", self.input_col), self.cells(dataset.sparkSession), id_col="_row")
         in_order = F.array_sort(F.collect_list(F.struct("component", "value")))
         made = cells.groupBy("_row").agg(in_order.alias("_cells"))
         stored = F.coalesce("_cells", F.array())
@@ -125,42 +165,73 @@ class SparseProjectionModel(Model):
         return json.dumps(d, sort_keys=True)
 
     def save(self, path: str, spark: SparkSession | None = None) -> None:
-        """Write ``params.json`` and the ``matrix`` Parquet table, published atomically.
+        """Write ``params.json``, the ``matrix`` Parquet table and the ``metadata`` of an ML stage."""
+        writer = self.write()
+        (writer.session(spark) if spark else writer).save(path)
 
-        Everything is written to a fresh sibling folder and then renamed into place, so a
-        reader never sees a half-written model.
-        """
-        spark = spark or SparkSession.getActiveSession()
+    def write(self) -> MLWriter:
+        return ProjectionWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return ProjectionReader(cls)
+
+    @staticmethod
+    def read_params(spark: SparkSession, path: str) -> dict:
+        return json.loads(S.read_text_file(spark, f"{path}/params.json"))
+
+
+class ProjectionWriter(MLWriter):
+    """Publishes a model as a whole: it is written to a fresh sibling folder, then renamed into place."""
+
+    def __init__(self, model: SparseProjectionModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        spark, model = self.sparkSession, self.model
         if S.path_exists(spark, path):
             raise FileExistsError(f"a model is already stored at {path}")
-        staging = f"{path}.staging-{uuid.uuid4().hex[:8]}"
-        self.cells(spark).write.parquet(f"{staging}/matrix")
-        S.write_text_file(spark, f"{staging}/params.json", self.params_json())
+        folder, _, name = path.rstrip("/").rpartition("/")
+        if folder:
+            S.make_folder(spark, folder)
+        staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
+        model.cells(spark).write.parquet(f"{staging}/matrix")
+        DefaultParamsWriter.saveMetadata(model, staging, spark)
+        S.write_text_file(spark, f"{staging}/params.json", model.params_json())
         if not S.rename_path(spark, staging, path):
             S.delete_own_path(spark, staging)
             raise OSError(f"could not publish the model at {path}")
 
-    @staticmethod
-    def read_params(spark: SparkSession, path: str) -> dict:
-        return json.loads(S.read_text_file(spark, f"{path}/params.json"))
 
-    @staticmethod
-    def load(spark: SparkSession, path: str) -> "SparseProjectionModel":
-        d = SparseProjectionModel.read_params(spark, path)
-        spec = MatrixSpec(int(d["n_features"]), int(d["n_components"]), float(d["density"]), int(d["seed"]))
-        matrix = spark.read.parquet(f"{path}/matrix") if d.get("kind") == "table" else None
-        return SparseProjectionModel(spec, matrix, d.get("input_col", "features"), d.get("output_col"))
+class ProjectionReader(MLReader):
+    """Reads what :class:`ProjectionWriter` has written."""
+
+    def __init__(self, kind: type[SparseProjectionModel]):
+        super().__init__()
+        self.kind = kind
 
+    def load(self, path: str) -> SparseProjectionModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        given = SparseProjectionModel.read_params(self.sparkSession, path)["kind"] == "table"
+        model = self.kind(matrix=self.sparkSession.read.parquet(f"{path}/matrix") if given else None)
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
 
-class SparseProjector(Estimator):
-    """Estimator of a sparse random projection ``m -> p``.
+
+class SparseProjector(Estimator, ProjectionSettings, DefaultParamsReadable, DefaultParamsWritable):
+    """Estimator of a sparse random projection ``m -> p``, also as a stage of an ML pipeline.
 
     ``n_components`` is an int or ``"auto"`` (the Johnson-Lindenstrauss width at ``eps`` for
-    the fitted row count). ``n_features`` defaults to the width found in the data.
+    the fitted row count). ``n_features`` defaults to the width found in the data. The fitted model gives ML vectors.
     """
 
+    eps = Param(Params._dummy(), "eps", "tolerated distortion when the width is chosen by the bound", TypeConverters.toFloat)
+
     def __init__(self, n_components="auto", density="auto", seed: int = 123, eps: float = 0.2,
-                 n_features: int | None = None, input_col: str = "features", output_col: str | None = None):
+                 n_features: int | None = None, input_col: str = "features", output_col: str | None = None,
+                 ml_vectors: bool = True):
         super().__init__()
         if n_components != "auto" and int(n_components) < 1:
             raise ValueError(f"n_components must be at least 1, got {n_components}")
@@ -168,33 +239,32 @@ class SparseProjector(Estimator):
             raise ValueError(f"eps must lie in (0, 1), got {eps}")
         if density not in (None, "auto") and not (0.0 < float(density) <= 1.0):
             raise ValueError(f"density must lie in (0, 1], got {density}")
-        self.n_components = n_components
-        self.density = density
-        self.seed = seed
-        self.eps = eps
-        self.n_features = n_features
-        self.input_col = input_col
-        self.output_col = output_col
+        self._set_columns(input_col, output_col, ml_vectors)
+        self._set(
+            nComponents=0 if n_components == "auto" else int(n_components), density=0.0 if density in (None, "auto") else density,
+            seed=seed, eps=eps, nFeatures=n_features or 0,
+        )
 
     def resolve(self, dataset: DataFrame | None) -> MatrixSpec:
-        m = self.n_features
-        n_rows = None
-        if self.n_components == "auto":
+        """Shape, density and seed of the matrix for a table. Its values are never read."""
+        m, p, density, seed, eps = (
+            self.getOrDefault(x) for x in (self.nFeatures, self.nComponents, self.density, self.seed, self.eps)
+        )
+        if not p:
             n_rows, found = shape(dataset, self.input_col)
             m = m or found
-            p = jl_min_dim(n_rows, self.eps)
-        else:
-            p = int(self.n_components)
-            if m is None:
-                _, m = shape(dataset, self.input_col)
-        if m is None:
+            p = jl_min_dim(n_rows, eps)
+        elif not m:
+            _, m = shape(dataset, self.input_col)
+        if not m:
             raise ValueError("the width is unknown: the table holds no vector and n_features is not given")
         if p > m:
             warnings.warn(f"n_components {p} exceeds n_features {m}", stacklevel=2)
-        return MatrixSpec.create(m, p, self.density, self.seed)
+        return MatrixSpec.create(m, p, density or "auto", seed)
 
     def _fit(self, dataset: DataFrame) -> SparseProjectionModel:
-        return SparseProjectionModel(self.resolve(dataset), None, self.input_col, self.output_col)
+        output_col = self.output_col if self.isSet(self.outputCol) else None
+        return SparseProjectionModel(self.resolve(dataset), None, self.input_col, output_col, self.getOrDefault(self.mlVectors))
 
 
 def model_path(model_dir: str, n_components: int) -> str:
@@ -218,7 +288,7 @@ def load_or_fit(spark: SparkSession, model_dir: str, spec: MatrixSpec) -> tuple[
         if not same:
             got = {k: stored[k] for k in wanted}
             raise ValueError(f"stored model at {path} has parameters {got}, requested {wanted}")
-        return SparseProjectionModel.load(spark, path), "load"
+        return SparseProjectionModel.load(path), "load"
     model = SparseProjectionModel(spec)
     model.save(path, spark)
     return model, "fit"

@@ -10,8 +10,8 @@ features, multiplies, sorts the products by ``(row, component)`` and sums each r
 * a null vector gives a null vector, an empty one an empty vector of size ``p``.
 
 Memory is bounded: a batch whose products are more than ``MAX_PRODUCTS`` is projected in parts.
-Nothing crosses the network, as the matrix is rebuilt row by row inside the worker (see
-:mod:`sparsereduce.operators.matrix`).
+Vectors don't cross the network: the worker rebuilds the matrix rows it needs or reads them from files (see
+:mod:`sparsereduce.operators.matrix` and :mod:`sparsereduce.operators.stored_rows`).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,18 +116,20 @@ def project_arrays(vectors: pa.StructArray, rows_provider, p: int, n_features: i
     mask = pa.array(is_null, pa.bool_())
     ind_arr = pa.ListArray.from_arrays(offsets, pa.array(out_comp, pa.int32()), mask=mask)
     val_arr = pa.ListArray.from_arrays(offsets, pa.array(out_vals, pa.float64()), mask=mask)
-    type_arr = pa.array(np.zeros(n, np.int8), pa.int8(), mask=is_null)
+    type_arr = pa.array(np.zeros(n, np.int8))  # an ML vector's type is never null, even where the vector is
     size_arr = pa.array(np.full(n, p, np.int32), pa.int32(), mask=is_null)
     return pa.StructArray.from_arrays(
         [type_arr, size_arr, ind_arr, val_arr], fields=list(_ARROW_VECTOR), mask=mask
     )
 
 
-def project_column(vector: Column | str, rows_provider, n_components: int, n_features: int | None = None) -> Column:
-    """Column function: the ``n_components``-wide projection of a vector struct column.
+def project_column(vector: Column | str, rows_provider, n_components: int, n_features: int | None = None, ml_vectors: bool = False) -> Column:
+    """Column function: the ``n_components``-wide projection of a column of ML vectors or their stored layout.
 
-    ``rows_provider`` is a :class:`~sparsereduce.operators.matrix.GeneratedRows`: the matrix is
-    rebuilt in each worker.
+    ``rows_provider`` gives each worker the matrix rows it needs: a
+    :class:`~sparsereduce.operators.matrix.GeneratedRows` rebuilds them, a
+    :class:`~sparsereduce.operators.stored_rows.StoredRows` reads them. With ``ml_vectors`` the result is a column of ML
+    vectors.
     """
     from sparsereduce.session import ship_package
 
@@ -134,7 +137,7 @@ def project_column(vector: Column | str, rows_provider, n_components: int, n_fea
     p = int(n_components)
     m = int(n_features) if n_features is not None else None
 
-    @F.arrow_udf(VECTOR_TYPE)
+    @F.arrow_udf(VectorUDT() if ml_vectors else VECTOR_TYPE)
     def _project(v: pa.Array) -> pa.Array:
         return project_arrays(v, rows_provider, p, m)
 

@@ -220,8 +220,9 @@ def reduce_files(
     model, _ = load_or_fit(spark, f"{out_dir}/models-seed{seed}", spec)
     report = {"n_rows": n, "n_components": spec.n_components, "folders": {}, "previews": {"loaded": loaded.orderBy("id").limit(20)}}
     for split in paths:
-        write_vectors(project_table(spark.read.parquet(f"{work}/{split}"), model), f"{work}/{split}-projected")
-        write_vectors(read_vectors(spark, f"{work}/{split}-projected", ml=True), f"{out_dir}/{split}")
+        projected = model.projection(spark, "features", ml_vectors=True)
+        rows = spark.read.parquet(f"{work}/{split}").select("id", F.col("label").cast("float"), projected.alias("features"))
+        write_vectors(rows, f"{out_dir}/{split}")
         report["folders"][split] = f"{out_dir}/{split}"
         report["previews"][split] = spark.read.parquet(f"{out_dir}/{split}").orderBy("id").limit(20)
     return report
@@ -248,7 +249,7 @@ def project_new_files(
     """
     from sparsereduce.plans.scans import tag_lines
 
-    model = SparseProjectionModel.load(spark, model_path)
+    model = SparseProjectionModel.load(model_path)
     done = {name for run in manifests(spark, out_dir) for name in run["files"]}
     todo = [n for n in S.list_names(spark, landing) if n.endswith(".parquet") and n not in done]
     if not todo:

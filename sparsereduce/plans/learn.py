@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -17,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsereduce import session as S
-from sparsereduce.functions.vectors import to_entries
+from sparsereduce.functions.vectors import to_entries, vector_columns
 from sparsereduce.operators.matrix import MatrixSpec, random_matrix
-from sparsereduce.operators.model import SparseProjectionModel
+from sparsereduce.operators.model import SparseProjectionModel, SparseProjector
 from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, clean_condition, samples
 from sparsereduce.plans.projection import default_spec
-from sparsereduce.sources.tables import read_vectors
+from sparsereduce.sources.tables import from_ml_vector, read_vectors
 
 WIDTHS = [256, 1024, 4096, 0]  # 0: the raw vectors
 MAX_ITER = 30
@@ -105,6 +106,35 @@ def store_click_model(spark: SparkSession, tables_dir: str, folder: str) -> None
     classifier.save(f"{folder}/classifier")
 
 
+def click_unit() -> Pipeline:
+    """Projection and classifier as one pipeline from raw wide vectors in ``features`` and clicks in ``y``.
+
+    Its model adds the projected vector as ``x`` and the class probabilities as ``probability``.
+    """
+    projector = SparseProjector(n_components=PROJECTED_WIDTH, seed=SEED, n_features=DECLARED_WIDTH, output_col="x")
+    classifier = LogisticRegression(
+        featuresCol="x", labelCol="y", maxIter=MAX_ITER, regParam=REG_PARAM, rawPredictionCol="", predictionCol=""
+    )
+    return Pipeline(stages=[projector, classifier])
+
+
+def click_model_one_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click model fitted, stored, loaded and applied to raw vectors as one unit.
+
+    Every validation sample is scored by the unit before it was stored and by the one loaded, in one pass over the rows.
+    """
+    rows = labelled_rows(spark, tables_dir).withColumn("y", (F.col("label") == 1.0).cast("double"))
+    unit = click_unit().fit(rows.where(F.col("split") == "train"))
+    folder = f"{S.fresh_folder(spark, 'click-unit')}/model"
+    unit.save(folder)
+    valid = unit.transform(rows.where(F.col("split") == "valid").select("sample_id", "label", "features"))
+    before = valid.select("sample_id", "label", "features", click_probability().alias("score_before"))
+    scored = PipelineModel.load(folder).transform(before).withColumn("x", from_ml_vector("x"))
+    return vector_columns(scored, "x", ["sample_id", "label", click_probability(), "score_before"]).select(
+        "sample_id", "label", "size", "indices", "values", "score", "score_before"
+    )
+
+
 def click_model_feature_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the click model has learned about each original feature.
 

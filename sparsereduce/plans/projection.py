@@ -12,6 +12,7 @@ from sparsereduce.operators.model import (
     SparseProjectionModel,
     SparseProjector,
     load_or_fit,
+    shape,
     split_by_width,
     table_model,
 )
@@ -203,11 +204,11 @@ def random_matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the sample table's width, save to a fresh folder, load and list the cells."""
-    rows = samples(spark, tables_dir, distinct=False, where=F.col("features.size") == DECLARED_WIDTH)
-    model = SparseProjector(n_components=PROJECTED_WIDTH, seed=SEED, n_features=DECLARED_WIDTH).fit(rows)
+    rows = S.table(spark, tables_dir, "samples").where(F.col("features.size") == DECLARED_WIDTH)
+    model = SparseProjector(n_components=PROJECTED_WIDTH, seed=SEED).fit(rows)
     path = S.fresh_folder(spark, "model")
     model.save(path, spark)
-    loaded = SparseProjectionModel.load(spark, path)
+    loaded = SparseProjectionModel.load(path)
     s = loaded.spec
     return spark.read.parquet(f"{path}/matrix").select(
         "feature", "component", "weight",
@@ -219,8 +220,8 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_load_or_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three runs on one model folder: fit and store, load, and refuse other parameters."""
-    width = DECLARED_WIDTH
+    """Three runs on one model folder for the sample table's width: fit and store, load, and refuse other parameters."""
+    _, width = shape(S.table(spark, tables_dir, "samples").where(F.col("features.size") == DECLARED_WIDTH))
     folder = S.fresh_folder(spark, "models")
     results = []
     for run, seed in [(1, SEED), (2, SEED), (3, SEED + 1)]:

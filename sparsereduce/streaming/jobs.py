@@ -231,7 +231,7 @@ def click_score_stream(
     An impression whose vector can't be scored gets a reason instead. Nothing is refitted, so a score
     depends on the vector alone. :func:`read_click_scores` returns each impression once.
     """
-    model = SparseProjectionModel.load(spark, f"{model_dir}/projection")
+    model = SparseProjectionModel.load(f"{model_dir}/projection")
     classifier = LogisticRegressionModel.load(f"{model_dir}/classifier")
     stream = _files(spark, source, schema, files_per_batch).where(F.col("split") == "test")
     kept = ["sample_id", "ad_id", "user_id", "logged_at"]

@@ -114,7 +114,7 @@ def test_preview_gives_null_for_another_width(spark):
 def test_stored_model_keeps_its_columns_and_refuses_other_widths(spark):
     path = S.fresh_folder(spark, "columns")
     SparseProjectionModel(MatrixSpec.create(6, 4, 1.0, 1), None, "vec", "out").save(path, spark)
-    loaded = SparseProjectionModel.load(spark, path)
+    loaded = SparseProjectionModel.load(path)
     assert (loaded.input_col, loaded.output_col) == ("vec", "out")
     cells = spark.createDataFrame([(0, 0, 1.0)], "feature int, component int, weight float")
     wide = spark.createDataFrame([(vector(9, [(0, 1)]),)], f"features {VECTOR}")

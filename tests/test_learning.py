@@ -80,3 +80,15 @@ def test_directions_equal_a_dense_decomposition(spark, tables):
     assert np.allclose(np.diag(products), squares, rtol=0.02, atol=1e-6)
     assert np.all(np.abs(products - np.diag(np.diag(products))) <= 0.05 * np.sqrt(np.outer(squares, squares)) + 1e-6)
     assert not any(any(found[r.sample_id].coords) for r in kept.where(F.size("features.values") == 0).collect())
+
+
+def test_one_unit_takes_raw_vectors(spark, odd):
+    """The unit gives the projected table's vectors, and the same scores before and after it was stored."""
+    from sparsereduce.plans import learn, projection
+
+    rows = learn.click_model_one_unit(spark, odd).collect()
+    projected = {r.id: (r.size, r.indices, r["values"]) for r in projection.project_labeled(spark, odd).collect()}
+    assert rows and all((r.size, r.indices, r["values"]) == projected[r.sample_id] for r in rows)
+    assert all(r.score == r.score_before and 0 <= r.score <= 1 for r in rows)
+    kept = learn.labelled_rows(spark, odd).where("split = 'valid'")
+    assert len(rows) == len({r.sample_id for r in rows}) == kept.count()

@@ -56,7 +56,7 @@ def test_save_load_gives_identical_output(spark):
     model = SparseProjectionModel(spec)
     path = os.path.join(tempfile.mkdtemp(), "model")
     model.save(path, spark)
-    loaded = SparseProjectionModel.load(spark, path)
+    loaded = SparseProjectionModel.load(path)
     assert loaded.spec == spec
     stored = spark.read.parquet(f"{path}/matrix")
     fresh = random_matrix(spark, spec)
@@ -91,12 +91,62 @@ def test_projection_plan_has_no_exchange(spark, sf0001):
     assert "ArrowEvalPython" in plan
 
 
-def test_relational_fallback_plan_has_no_python(spark):
+def test_projection_by_join_has_no_python(spark):
     cells = spark.createDataFrame([(0, 0, 1.0), (1, 1, -1.0)], "feature int, component int, weight float")
     model = table_model(cells, 4, 2)
     df = table(spark, [(1, 1.0, (0, 4, [0, 1], [1.0, 2.0])), (2, 0.0, (0, 4, [], []))])
-    out = model.transform(df)
+    out = model.transform_by_join(df)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     got = {r.id: (r.features.indices, r.features.values) for r in out.collect()}
     assert got == {1: ([0, 1], [1.0, -2.0]), 2: ([], [])}
+
+
+@pytest.mark.parametrize("group_bytes,held_bytes", [(1 << 20, 256 << 20), (1, 1)])
+def test_matrix_table_projects_beside_each_row(spark, monkeypatch, group_bytes, held_bytes):
+    """A table gives what the same generated matrix gives, also when its row groups don't fit in memory at once."""
+    from sparsereduce.operators import stored_rows
+
+    monkeypatch.setattr(stored_rows, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(stored_rows.StoredRows.__init__, "__defaults__", (held_bytes,))
+    spec = MatrixSpec.create(3000, 40, 0.1, 2)
+    rows = [(i, 0.0, (0, 3000, sorted({(i * 37 + k * k) % 3000 for k in range(i % 50)}), None)) for i in range(300)]
+    rows = [(i, y, (*v[:3], [float(k + 1) for k in range(len(v[2]))])) for i, y, v in rows] + [(900, 1.0, None)]
+    df = table(spark, rows).repartition(4)
+    given = table_model(random_matrix(spark, spec), 3000, 40)
+    out = given.transform(df)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1  # that of repartition above
+    assert sorted(out.collect()) == sorted(SparseProjectionModel(spec).transform(df).collect())
+    path = os.path.join(tempfile.mkdtemp(), "given")
+    given.save(path)
+    assert sorted(SparseProjectionModel.load(path).transform(df).collect()) == sorted(out.collect())
+
+
+def test_pipeline_of_projection_and_classifier(spark):
+    """Fitted, saved and loaded as one unit; settings of the estimator survive, too."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.classification import LogisticRegression
+
+    df = table(spark, [(i, float(i % 3 == 0), (0, 500, [i % 3, 3 + i], [1.0, 2.0])) for i in range(300)])
+    stages = [SparseProjector(n_components=32, density=0.2, output_col="x"), LogisticRegression(featuresCol="x", maxIter=20)]
+    folder = tempfile.mkdtemp()
+    Pipeline(stages=stages).save(f"{folder}/unfitted")
+    model = Pipeline.load(f"{folder}/unfitted").fit(df)
+    model.write().overwrite().save(f"{folder}/fitted")
+    loaded = PipelineModel.load(f"{folder}/fitted")
+    assert loaded.stages[0].spec == MatrixSpec(500, 32, 0.2, 123) == model.stages[0].spec
+    scored = [sorted((r.id, r.features, r.x, r.probability) for r in m.transform(df).collect()) for m in (model, loaded)]
+    assert scored[0] == scored[1]
+    hits = [r.prediction == r.label for r in loaded.transform(df).collect()]
+    assert sum(hits) > 280
+
+
+def test_ml_vectors_in_and_out(spark):
+    from pyspark.ml.linalg import Vectors
+
+    df = spark.createDataFrame([(1, Vectors.sparse(9, [2], [3.0])), (2, Vectors.dense(range(9))), (3, None)], ["id", "features"])
+    model = SparseProjector(n_components=4, density=1.0, seed=3).fit(df)
+    stored = {r.id: r.features for r in SparseProjectionModel(model.spec).transform(df).collect()}
+    for r in model.transform(df).collect():
+        expected = stored[r.id]
+        assert r.features == (expected and Vectors.sparse(4, expected.indices, expected["values"]))

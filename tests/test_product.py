@@ -34,7 +34,7 @@ def test_golden_product_map_side(spark):
 def test_golden_product_relational(spark):
     rows, cells = golden(spark)
     model = table_model(cells, 6, 3)
-    out = model.transform(rows).collect()
+    out = model.transform_by_join(rows).collect()
     assert as_dicts(out) == GOLDEN_OUT
 
 
