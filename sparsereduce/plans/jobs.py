@@ -1,8 +1,8 @@
 """Whole reduction jobs: LibSVM lines to projected Parquet, restartable and incremental.
 
-Each job writes intermediate and final tables to shared storage and publishes a folder by
-renaming a fresh staging folder into place, so a reader never sees partial output and a
-job stopped at any point can be started again with the same arguments:
+Each job writes intermediate and final tables to shared storage, each to a fresh folder that is
+published when complete (see :mod:`sparsereduce.sources.published`), so a reader never sees partial
+output and a job stopped at any point can be started again with the same arguments:
 
 1. parse at the declared width and write the parsed table (this cuts the lineage, so a lost
    executor re-reads parsed rows rather than re-parsing text);
@@ -36,6 +36,7 @@ from sparsereduce.plans.projection import default_spec
 from sparsereduce.plans.scans import LIBSVM_SCAN_SQL, svm_lines
 from sparsereduce.plans.sqltext import generated_cells, number_literal, projection_sql
 from sparsereduce.sources.libsvm import parse_lines
+from sparsereduce.sources.published import current, publish
 from sparsereduce.sources.tables import read_vectors, write_vectors
 
 
@@ -43,19 +44,9 @@ class StopRequested(RuntimeError):
     """Raised by a job asked to stop after a given step (to exercise restarts)."""
 
 
-def publish(spark: SparkSession, write, final: str) -> str:
-    """Run ``write(staging)`` into a fresh staging folder, then rename it to ``final``.
-
-    Returns ``final``. If ``final`` already exists the step is skipped.
-    """
-    if S.path_exists(spark, final):
-        return final
-    folder, _, name = final.rpartition("/")
-    staging = f"{folder}/_staging-{S.uuid.uuid4().hex[:8]}-{name}"  # readers skip names that start with _
-    write(staging)
-    if not S.rename_path(spark, staging, final):
-        raise OSError(f"could not publish {final}")
-    return final
+def step(spark: SparkSession, write, table: str) -> str:
+    """The finished output of a step: as published by an earlier run, or else written and published now."""
+    return current(spark, table) or publish(spark, table, write)
 
 
 def project_table(df: DataFrame, model: SparseProjectionModel) -> DataFrame:
@@ -96,7 +87,7 @@ def reduce_lines(
 
     lines = lines.select(*keep, "line")
     key = work_key(lines, num_features=num_features)
-    parsed = publish(
+    parsed = step(
         spark, lambda p: write_vectors(parse_lines(lines, num_features, keep=keep), p), f"{out_dir}/_parsed-{key}"
     )
     if stop_after == "parse":
@@ -113,7 +104,7 @@ def reduce_lines(
         raise StopRequested("model")
 
     table = rows.select(F.col("line_id").alias("id"), "split", "label", "features")
-    projected = publish(
+    projected = step(
         spark,
         lambda path: write_vectors(project_table(table, model), path, partition_by=["split"]),
         f"{out_dir}/projected-p{p}-seed{seed}-{key}",

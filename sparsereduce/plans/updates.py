@@ -25,6 +25,8 @@ from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, distinct_
 from sparsereduce.plans.profile import utc_day
 from sparsereduce.plans.projection import default_spec
 from sparsereduce.plans.sqltext import generated_cells, projection_sql
+from sparsereduce.sources.bucketed import read_bucketed, write_bucketed
+from sparsereduce.sources.published import current, publish
 
 SAMPLE_COLUMNS = ["sample_id", "split", "label", "ad_id", "user_id", "logged_at", "features"]
 OPS = ("upsert", "delete")
@@ -100,6 +102,26 @@ def apply_sample_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def maintained_samples(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """The sample table kept in buckets by key and brought up to date with the feed, as a new version of itself.
+
+    Copies of a sample are dropped once, when the table is first stored. From then on a merge shuffles only the changes:
+    samples stay in their buckets, on both the reading and the writing side. Readers get the old version until
+    the new one is complete. Returns the new version.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = f"{S.fresh_folder(spark, 'samples')}/table"
+    publish(spark, store, lambda folder: write_bucketed(samples(spark, tables_dir), folder, "sample_id", buckets))
+    merge_into(spark, store, normalise_feed(feed(spark, tables_dir)), buckets)
+    return read_bucketed(spark, current(spark, store))
+
+
+def merge_into(spark: SparkSession, store: str, changes: DataFrame, buckets: int) -> None:
+    """Publish a new version of a bucketed sample table, with normalised changes applied to the current one."""
+    merged = merge_changes(read_bucketed(spark, current(spark, store)), winners(changes))
+    publish(spark, store, lambda folder: write_bucketed(merged, folder, "sample_id", buckets))
+
+
 def samples_as_of(spark: SparkSession, tables_dir: str, instant: str = AS_OF) -> DataFrame:
     """The sample table as it stood at ``instant`` (UTC): only changes made by then apply."""
     changes = normalise_feed(feed(spark, tables_dir)).where(F.col("changed_at") <= utc_instant(instant))

@@ -84,6 +84,12 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not move {tmp} to {path}")
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it is an error if it exists."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jpath, False).close()
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     """Read a small text file written by :func:`write_text_file`."""
     jvm = spark.sparkContext._jvm

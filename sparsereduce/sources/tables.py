@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparsereduce.functions.vectors import VECTOR_DDL
+from sparsereduce.sources.published import current, publish
 
 
 def from_ml_vector(vec: Column | str) -> Column:
@@ -25,8 +26,12 @@ def from_ml_vector(vec: Column | str) -> Column:
 def write_vectors(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write a vector table to Parquet, replacing earlier output by default.
 
-    Overwrite replaces the folder's content as a whole, so writing twice leaves one copy.
+    Overwrite replaces the folder's content as a whole, so writing twice leaves one copy. With mode ``version``
+    the table is written beside earlier versions, and :func:`read_vectors` gives those until the new one is complete.
     """
+    if mode == "version":
+        publish(df.sparkSession, path, lambda folder: write_vectors(df, folder, "error", partition_by))
+        return
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -34,7 +39,8 @@ def write_vectors(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 
 def read_vectors(spark: SparkSession, path: str, vec: str = "features", ml: bool = False) -> DataFrame:
-    """Read a vector table; with ``ml`` the vector column is an ML vector column."""
+    """Read a vector table or its latest version; with ``ml`` the vector column is an ML vector column."""
+    path = current(spark, path) or path
     df = spark.read.parquet(path)
     if not ml or vec not in df.columns:
         return df
