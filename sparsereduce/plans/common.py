@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparsereduce import session as S
 
 from sparsereduce.functions.vectors import valid_layout, vector_columns, has_nan
-from sparsereduce.session import table
+from sparsereduce.session import table, written
 
 DECLARED_WIDTH = 2_097_152  # hashed feature space of the click samples
 PROJECTED_WIDTH = 4_096  # output width of the cluster job
@@ -50,13 +50,6 @@ def samples(spark: SparkSession, tables_dir: str, distinct: bool = True, where:
     return distinct_by(df, "sample_id") if distinct else df  # this shuffle spreads the rows, too
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The table written below ``spark.checkpoint.dir`` and read back, for steps that read it more than once."""
-    folder = S.fresh_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def clean_condition(width: int = DECLARED_WIDTH, vec: str = "features") -> Column:
     """A non-null vector of ``width`` with a valid layout and no NaN value."""
     v = F.col(vec)

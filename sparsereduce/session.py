@@ -42,6 +42,13 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The table written below ``spark.checkpoint.dir`` and read back, for steps that read it more than once."""
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
