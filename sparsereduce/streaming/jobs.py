@@ -9,6 +9,8 @@ boundaries or restarts. Readers take the union of the batch folders.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from sparsereduce.plans.updates import SAMPLE_COLUMNS, OPS, merge_changes, winne
 from sparsereduce.sources.tables import read_vectors, write_vectors
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
@@ -34,6 +39,17 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     return q
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started within this block keep their state in RocksDB, so that it may outgrow the executors' memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _files(spark: SparkSession, folder: str, schema, files_per_batch: int | None) -> DataFrame:
     """A stream of the Parquet files of a folder; by default a batch takes all that have arrived."""
     reader = spark.readStream.schema(schema)
@@ -83,28 +99,32 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFra
 def daily_ctr_stream(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Log the counted impressions of each micro-batch; :func:`read_daily_ctr` gives the counts.
+    """Keep the counts of every split and UTC day current; :func:`read_daily_ctr` gives them.
 
     An impression, or a copy of it, may come weeks after the others of its day. So no row is ever too
-    late: each batch stores the few columns that counting needs, once per sample, and copies that came in
-    different batches are settled by ``sample_id`` on reading.
+    late: the stream remembers every ``sample_id`` that it has counted. Both that and the counts are state of the
+    stream, kept on the executors' disks and in the checkpoint. Each micro-batch writes only the days that it has changed.
     """
     rows = _files(spark, source, schema, files_per_batch).where(F.col("label").isNotNull()).select(
         "sample_id", "split", utc_day(F.col("logged_at")).alias("day"), is_click().alias("click")
     )
+    counts = rows.dropDuplicates(["sample_id"]).groupBy("split", "day").agg(
+        F.count(F.lit(1)).alias("n_impressions"), F.count(F.when(F.col("click"), 1)).alias("n_clicks")
+    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.dropDuplicates(["sample_id"]).write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+        df.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
 
-    return _run(rows.writeStream.foreachBatch(batch), checkpoint)
+    with state_on_disk(spark):
+        return _run(counts.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
 
 
 def read_daily_ctr(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Impressions, clicks and click-through rate per split and UTC day over all batches so far."""
-    counts = spark.read.parquet(out_dir).dropDuplicates(["sample_id"]).groupBy("split", "day").agg(
-        F.count(F.lit(1)).alias("n_impressions"), F.count(F.when(F.col("click"), 1)).alias("n_clicks")
+    """Impressions, clicks and click-through rate per split and UTC day: what the latest batch says of each day."""
+    latest = spark.read.parquet(out_dir).groupBy("split", "day").agg(
+        F.max_by(F.struct("n_impressions", "n_clicks"), "batch").alias("now")
     )
-    return counts.withColumn("ctr", F.col("n_clicks") / F.col("n_impressions"))
+    return latest.select("split", "day", "now.*", (F.col("now.n_clicks") / F.col("now.n_impressions")).alias("ctr"))
 
 
 # ---- projecting the change feed as it arrives ----------------------------------------

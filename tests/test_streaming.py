@@ -39,3 +39,28 @@ def test_ingest_survives_a_restart_and_reads_each_file_once(spark):
     expect = sorted(r.line_id for r in parse_lines(all_lines, 6, keep=["line_id"]).collect())
     assert got == expect
     assert sorted((r.line_id, r.reason) for r in bad.collect()) == [(3, "label"), (102, "order")]
+
+
+def test_daily_counts_are_kept_current(spark):
+    """Copies and late rows across batches and restarts; a batch writes only the days it has changed."""
+    from sparsereduce.streaming.jobs import daily_ctr_stream, read_daily_ctr
+
+    work = tempfile.mkdtemp()
+    schema = "sample_id long, split string, label double, logged_at timestamp"
+    day = lambda d, h=1: f"2026-03-{d:02d} {h:02d}:00:00"
+    batches = [
+        [(1, "train", 1.0, day(2)), (2, "train", 0.0, day(2)), (3, "valid", None, day(2))],
+        [(2, "train", 0.0, day(2)), (4, "train", 3.0, day(3)), (4, "train", 3.0, day(3))],
+        [(5, "train", 1.0, day(2, 9)), (1, "train", 1.0, day(2))],
+    ]
+    expected = [{(2, 2, 1)}, {(2, 2, 1), (3, 1, 0)}, {(2, 3, 2), (3, 1, 0)}]
+    for i, rows in enumerate(batches):
+        made = spark.createDataFrame(rows, schema.replace("timestamp", "string")).selectExpr("* except (logged_at)", "cast(logged_at as timestamp)")
+        made.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        for _ in range(2):  # the second start finds nothing new
+            daily_ctr_stream(spark, f"{work}/in", f"{work}/out", f"{work}/checkpoint", made.schema)
+        found = read_daily_ctr(spark, f"{work}/out").collect()
+        assert {(r.day.day, r.n_impressions, r.n_clicks) for r in found} == expected[i]
+        assert all(r.ctr == r.n_clicks / r.n_impressions for r in found)
+    changed = spark.read.parquet(f"{work}/out").groupBy("batch").count().collect()
+    assert sum(r["count"] for r in changed) == 3
