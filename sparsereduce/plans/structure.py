@@ -21,7 +21,7 @@ SEGMENTS = 20
 DIRECTIONS = 10
 #: Directions that are followed beside the wanted ones, which makes these settle sooner.
 SPARE = 10
-MAX_PASSES = 50
+MAX_PASSES = 20
 
 
 def finite_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,30 +125,55 @@ def times(entries: DataFrame, table: DataFrame, shared: str, key: str, n: int) -
     return entries.join(table, shared).groupBy(key).agg(sums.alias("v"))
 
 
+def orthogonal(table: DataFrame, held: int, added: int) -> DataFrame:
+    """Make the last ``added`` places of the arrays ``v`` orthonormal, also to the ``held`` orthonormal ones before them.
+
+    Places that depend on others become zero. Rounding spoils the first attempt where little is left of a place, so
+    there is a second.
+    """
+    for last in (False, True):
+        products = inner_products(table, held + added)
+        shared = products[:held, held:]
+        size, turn = np.linalg.eigh(products[held:, held:] - shared.T @ shared)
+        good = size > 1e-12 * max(products[held:, held:].diagonal().max(), 1e-300)
+        turn = turn * np.where(good, 1 / np.sqrt(np.where(good, size, 1)), 0)
+        kept = np.vstack([np.eye(held, held + added), np.hstack([(-shared @ turn).T, turn.T])])
+        table = table.select("feature", turned("v", kept.T).alias("v"))
+        table = table if last else written(table, "basis")
+    return written(table, "basis")
+
+
 def leading_directions(entries: DataFrame, k: int = DIRECTIONS, tolerance: float = 2e-3) -> tuple[DataFrame, list[float]]:
     """The ``k`` leading singular directions of a sparse matrix, and its singular values.
 
     ``entries`` has sample_id, feature and value. Some random directions are multiplied by the matrix and its
-    transpose, and made orthogonal, until their lengths change by less than ``tolerance`` (subspace iteration).
-    Tables as long as the features or the samples stay in Spark; only products of single columns are fetched.
-    Directions beyond the rank of the matrix are zero. Returns (feature, v), the largest direction first in ``v``.
+    transpose again and again. Every product is made orthogonal to those before it and kept, and the answer is sought among
+    all of them together (a block Krylov basis). So a few passes over the entries are enough, also if singular values lie close
+    together. They end when no squared singular value grows by more than ``tolerance``; if ``MAX_PASSES`` aren't enough for that,
+    it is an error. Tables as long as the features or the samples stay in Spark; only products of single columns are
+    fetched. Directions beyond the rank of the matrix are zero. Returns (feature, v), the largest direction first in ``v``.
     """
     S.ship_package()
     n = k + SPARE
     start = F.array(*((F.xxhash64(F.lit(i), "feature") % 1_000_003) / 1_000_003.0 for i in range(n)))
-    made, before = written(entries.select("feature").distinct().select("feature", start.alias("v")), "directions"), None
-    for _ in range(MAX_PASSES):
-        size, turn = np.linalg.eigh(inner_products(made, n))
-        good = size > 1e-13 * max(size.max(), 1e-300)
-        basis = written(made.select("feature", turned("v", turn * np.where(good, 1 / np.sqrt(np.where(good, size, 1)), 0)).alias("v")), "basis")
-        seen = written(times(entries, basis, "feature", "sample_id", n), "coordinates")
-        squares, order = np.linalg.eigh(inner_products(seen, n))
+    basis = orthogonal(written(entries.select("feature").distinct().select("feature", start.alias("v")), "directions"), 0, n)
+    within, before = np.zeros((0, 0)), None
+    for held in range(n, n * (MAX_PASSES + 1), n):
+        latest = basis.select("feature", F.slice("v", held - n + 1, n).alias("v"))
+        seen = times(entries, latest, "feature", "sample_id", n)
+        made = times(entries, seen, "sample_id", "feature", n).withColumnRenamed("v", "made")
+        wider = written(basis.join(made, "feature").select("feature", F.concat("v", "made").alias("v")), "directions")
+        # what the matrix does within the basis: the new products seen from every direction held
+        column = inner_products(wider, held + n)[:held, held:]
+        within = np.block([[within, column[: held - n]], [column.T]])
+        squares, order = np.linalg.eigh((within + within.T) / 2)
         squares, order = np.maximum(squares[::-1][:k], 0), order[:, ::-1][:, :k]
-        if before is not None and np.all(np.abs(squares - before) <= tolerance * squares + 1e-12 * squares.max()):
-            break
-        before = squares
-        made = written(times(entries, seen, "sample_id", "feature", n), "directions")
-    return basis.select("feature", turned("v", order).alias("v")), np.sqrt(squares).tolist()
+        if before is not None and np.all(squares - before <= tolerance * squares + 1e-12 * squares.max()):
+            # no direction for values of zero: they would be arbitrary
+            order = order * (squares > 1e-12 * max(squares.max(), 1e-300))
+            return basis.select("feature", turned("v", order).alias("v")), np.sqrt(squares).tolist()
+        before, basis = squares, orthogonal(wider, held, n)
+    raise RuntimeError(f"the singular values still change after {MAX_PASSES} passes: {np.sqrt(squares)}")
 
 
 def svd_reduced_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
