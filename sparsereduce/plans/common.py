@@ -15,17 +15,17 @@ PROJECTED_WIDTH = 4_096  # output width of the cluster job
 SEED = 123
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Repartition only when a scan gives fewer partitions than the session has cores.
+#: A scan with more partitions is never spread: at the usual 128 MB each, that would shuffle more than 2 GB.
+SMALL_SCAN = 16
 
-    Large inputs arrive in many file splits and are left alone (no shuffle); a table stored
-    as one row group would otherwise run in a single task.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a small scan that gives fewer partitions than the session has cores.
+
+    A table stored as one row group would otherwise run in a single task. Larger inputs are left alone.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < min(want, SMALL_SCAN) else df
 
 
 def distinct_by(df: DataFrame, key: str) -> DataFrame:

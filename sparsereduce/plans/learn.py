@@ -84,7 +84,7 @@ def click_model_projected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_model_width_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same classifier on raw vectors and projections of several widths."""
-    rows = labelled_rows(spark, tables_dir)
+    rows = S.written(labelled_rows(spark, tables_dir), "labelled-samples")
     out = []
     for p in WIDTHS:
         data, classifier = fit(rows, p, spark)

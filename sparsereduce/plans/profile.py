@@ -366,13 +366,18 @@ def approx_heavy_features(spark: SparkSession, tables_dir: str, support: float =
     """Features stored with a non-zero value in at least ``support`` of the samples.
 
     Counts come from one aggregation with map-side partial counts, which is exact and so
-    within any allowed error; the threshold sits at ``support`` itself.
+    within any allowed error; the threshold sits at ``support`` itself. Every sample also counts for the index -1, which
+    gives their number in the same pass.
     """
     s = samples(spark, tables_dir, where=F.col("features").isNotNull())
-    n = s.count()
-    e = to_entries(s, "sample_id").where(~(F.col("value") == 0.0))
-    g = e.groupBy("feature").agg(F.count(F.lit(1)).alias("est_count"))
-    return g.where(F.col("est_count") >= F.lit(support * n)).select(
+    pairs = F.arrays_zip(F.col("features.indices").alias("i"), F.col("features.values").alias("x"))
+    held = F.transform(F.filter(pairs, lambda e: ~(e["x"] == 0.0)), lambda e: e["i"])
+    g = S.written(
+        s.select(F.explode(F.concat(F.array(F.lit(-1)), held)).alias("feature")).groupBy("feature").agg(F.count(F.lit(1)).alias("est_count")),
+        "feature-counts",
+    )
+    n = (g.where("feature = -1").first() or [0, 0])[1]
+    return g.where((F.col("feature") >= 0) & (F.col("est_count") >= F.lit(support * n))).select(
         "feature", "est_count", (F.col("est_count") / F.lit(float(max(n, 1)))).alias("est_share")
     )
 

@@ -1,10 +1,9 @@
 """Quality gates of a projection: kept lengths, kept distances, width search, component health.
 
 Neighbouring pairs (each sample with the next by key within its split) come from a windowed
-``lead`` over buckets of the key, not over the whole split: a split holding most rows would
-otherwise be sorted in one task. Keys are cut into buckets of ``2**bucket_bits`` consecutive
-values; ``lead`` runs per ``(split, bucket)`` and the last row of a bucket takes the first key
-of the next non-empty bucket from a small per-bucket table.
+``lead`` over ranges of the key, not over the whole split: a split holding most rows would
+otherwise be sorted in one task. Spark cuts the ranges so that they hold about equally many rows, however the
+keys are spread. The last row of a range takes the first of the next one from a table with a row per range.
 """
 
 from __future__ import annotations
@@ -63,31 +62,25 @@ def sq_dist(a: Column, b: Column) -> Column:
     return distance(a, b)
 
 
-def next_neighbours(df: DataFrame, part: str, key: str, bucket_bits: int = 20) -> DataFrame:
-    """``(part, left_id, right_id)``: every key paired with the next larger key of its part."""
-    b = df.select(part, key).withColumn("_bucket", F.shiftright(F.col(key), bucket_bits))
-    within = Window.partitionBy(part, "_bucket").orderBy(key)
-    b = b.withColumn("_next", F.lead(key).over(within))
-    firsts = b.groupBy(part, "_bucket").agg(F.min(key).alias("_first"))
-    firsts = firsts.withColumn("_next_first", F.lead("_first").over(Window.partitionBy(part).orderBy("_bucket")))
-    b = b.join(firsts.select(part, "_bucket", "_next_first"), [part, "_bucket"], "left")
-    right = F.coalesce(F.col("_next"), F.col("_next_first"))
-    return b.select(part, F.col(key).alias("left_id"), right.alias("right_id")).where(F.col("right_id").isNotNull())
-
-
 def clean_samples(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
     s = samples(spark, tables_dir, where=clean_condition())
     return s.where(F.col("split") == split) if split else s
 
 
 def neighbour_pairs(clean: DataFrame) -> DataFrame:
-    """Pairs with both original vectors: ``split, left_id, right_id, lf, rf``."""
-    pairs = next_neighbours(clean, "split", "sample_id")
-    v = clean.select("sample_id", "features")
-    return (
-        pairs.join(v.select(F.col("sample_id").alias("left_id"), F.col("features").alias("lf")), "left_id")
-        .join(v.select(F.col("sample_id").alias("right_id"), F.col("features").alias("rf")), "right_id")
-    )
+    """Each sample with the next larger key of its split, and both vectors: ``split, left_id, right_id, lf, rf``.
+
+    The next row brings its vector along, so vectors aren't joined to the pairs.
+    """
+    row = F.struct(F.col("sample_id").alias("id"), F.col("features").alias("v"))
+    ranged = clean.select("split", "sample_id", "features").repartitionByRange("split", "sample_id")
+    ranged = S.written(ranged.withColumn("range", F.spark_partition_id()), "ordered-samples")
+    following = F.lead(row).over(Window.partitionBy("split", "range").orderBy("sample_id"))
+    firsts = ranged.groupBy("split", "range").agg(F.min_by(row, "sample_id").alias("first"))
+    firsts = firsts.select("split", "range", F.lead("first").over(Window.partitionBy("split").orderBy("range")).alias("across"))
+    pairs = ranged.withColumn("next", following).join(firsts, ["split", "range"])
+    pairs = pairs.withColumn("next", F.coalesce("next", "across")).where("next is not null")
+    return pairs.select("split", F.col("sample_id").alias("left_id"), F.col("next.id").alias("right_id"), F.col("features").alias("lf"), F.col("next.v").alias("rf"))
 
 
 def pair_ratios(pairs: DataFrame, model: SparseProjectionModel, spark: SparkSession) -> DataFrame:

@@ -1,7 +1,7 @@
 """Change feed of corrections to samples: merge, time travel, conflicts, audit, reprojection.
 
 A change is ``(update_id, sample_id, op, label, features, changed_at, received_at)``. Repeated
-deliveries share ``update_id`` and are copies, so they collapse on that key. ``op`` is
+deliveries share ``update_id`` and are copies, so the greatest of them is any of them. ``op`` is
 normalised by trimming spaces and lower-casing. Per sample the winning change has the
 greatest ``changed_at``, ties broken by the greatest ``update_id``; delivery order plays no
 part, so late and out-of-order deliveries merge correctly.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sparsereduce import session as S
 from sparsereduce.operators.model import SparseProjectionModel
-from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, distinct_by, flat, samples, spread
+from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, flat, samples, spread
 from sparsereduce.plans.profile import utc_day
 from sparsereduce.plans.projection import default_spec
 from sparsereduce.plans.sqltext import generated_cells, projection_sql
@@ -38,8 +38,8 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalise_feed(changes: DataFrame) -> DataFrame:
-    """Distinct deliveries with ``op`` trimmed and lower-cased."""
-    return distinct_by(changes, "update_id").withColumn("op", F.lower(F.trim(F.col("op"))))
+    """Changes with ``op`` trimmed and lower-cased. Repeated deliveries stay, as maxima and distinct counts ignore them."""
+    return changes.withColumn("op", F.lower(F.trim(F.col("op"))))
 
 
 def winners(changes: DataFrame) -> DataFrame:
@@ -131,12 +131,13 @@ def samples_as_of(spark: SparkSession, tables_dir: str, instant: str = AS_OF) ->
 def update_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes to one sample at the same instant with different content, and the winner.
 
-    Content is compared through its JSON text, in which null equals null and NaN equals NaN.
-    The report is written beside the merged table, which holds the winners, and read back.
+    Content is compared through its JSON text, in which null equals null and NaN equals NaN, for the few instants at which
+    a sample has several changes. The report is written beside the merged table, which holds the winners, and read back.
     """
     changes = normalise_feed(feed(spark, tables_dir))
+    several = changes.groupBy("sample_id", "changed_at").agg(F.min("update_id").alias("a"), F.max("update_id").alias("b")).where("a < b")
     content = F.to_json(F.struct("op", "label", "features"))
-    g = changes.groupBy("sample_id", "changed_at").agg(
+    g = changes.join(several, ["sample_id", "changed_at"], "left_semi").groupBy("sample_id", "changed_at").agg(
         F.countDistinct("update_id").alias("n_changes"),
         F.countDistinct(content).alias("n_variants"),
         F.max("update_id").alias("winner"),
@@ -148,32 +149,32 @@ def update_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/conflicts")
 
 
-def update_feed_audit(spark: SparkSession, tables_dir: str, bucket_micros: int = 60_000_000) -> DataFrame:
+def latest_before(rows: DataFrame) -> DataFrame:
+    """``received_at, latest``: for each time of delivery, the greatest ``changed_at`` delivered strictly earlier.
+
+    Deliveries of one time are reduced to their maximum first. The times are cut into ranges, each with a running maximum
+    of its own, and the maxima of the ranges before it come from a table with a row per range.
+    """
+    times = rows.groupBy("received_at").agg(F.max("changed_at").alias("made")).repartitionByRange("received_at")
+    times = S.written(times.withColumn("range", F.spark_partition_id()), "delivery-times")
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    before = times.groupBy("range").agg(F.max("made").alias("made")).select(
+        "range", F.max("made").over(earlier(Window.orderBy("range"))).alias("before"))
+    within = F.max("made").over(earlier(Window.partitionBy("range").orderBy("received_at")))
+    return times.withColumn("within", within).join(before, "range").select(
+        "received_at", F.greatest("before", "within").alias("latest"))
+
+
+def update_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily health of the feed by delivery date.
 
-    A change is out of order when some change received strictly earlier was made later. The
-    greatest ``changed_at`` received before a delivery is the larger of (a) a running maximum
-    over earlier delivery buckets (one minute each by default), computed on the small
-    per-bucket table, and (b) a running maximum over earlier deliveries of the same bucket,
-    a window partitioned by bucket; no task holds more than one bucket of deliveries.
-    Flags are then reduced per ``(day, update_id)`` and counted per day.
+    A change is out of order when some change received strictly earlier was made later.
+    Flags are reduced per ``(day, update_id)`` and counted per day.
     """
     raw = feed(spark, tables_dir)
     known = samples(spark, tables_dir).select("sample_id").distinct().withColumn("_known", F.lit(True))
-    rows = (
-        raw.withColumn("day", utc_day("received_at"))
-        .withColumn("_rx", F.unix_micros("received_at"))
-        .withColumn("_bucket", F.floor(F.col("_rx") / F.lit(bucket_micros)).cast("bigint"))
-    )
-    bucket_max = rows.groupBy("_bucket").agg(F.max("changed_at").alias("_bucket_max"))
-    prior_buckets = bucket_max.withColumn(
-        "_before_bucket",
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_bucket", "_before_bucket")
-    within = Window.partitionBy("_bucket").orderBy("_rx").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_before_in_bucket", F.max("changed_at").over(within))
-    rows = rows.join(prior_buckets, "_bucket", "left").join(known, "sample_id", "left")
-    prior = F.greatest(F.col("_before_bucket"), F.col("_before_in_bucket"))
+    rows = raw.withColumn("day", utc_day("received_at")).join(latest_before(raw), "received_at").join(known, "sample_id", "left")
+    prior = F.col("latest")
     norm = F.lower(F.trim(F.col("op")))
     late = (F.unix_micros("received_at") - F.unix_micros("changed_at")) > F.lit(3_600_000_000)
 

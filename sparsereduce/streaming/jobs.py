@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparsereduce import session as S
 from sparsereduce.functions.vectors import has_nan
-from sparsereduce.operators.model import SparseProjectionModel
+from sparsereduce.operators.model import SparseProjectionModel, split_by_width
 from sparsereduce.plans.common import DECLARED_WIDTH
 from sparsereduce.plans.learn import click_probability
 from sparsereduce.plans.profile import is_click, refusal, utc_day
@@ -142,15 +142,16 @@ def project_updates_stream(
     """Project every upserted vector of the feed with a stored model as it arrives.
 
     Changes count however late they are delivered. A change delivered again in a later batch is projected
-    to the same row, which :func:`read_projected_updates` returns once.
+    to the same row, which :func:`read_projected_updates` returns once. Vectors of another width than the model are written
+    to ``out_dir/_set-aside`` with the reason.
     """
     ups = _files(spark, source, schema, files_per_batch).where(F.lower(F.trim("op")) == "upsert")
-    ups = ups.where(F.col("features").isNull() | (F.col("features.size") == model.n_features))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        changes = df.dropDuplicates(["update_id"]).select(
+        changes, other = split_by_width(df.dropDuplicates(["update_id"]).select(
             "update_id", "sample_id", "changed_at", F.col("label").cast("float").alias("label"), "features"
-        )
+        ), model.n_features)
+        write_vectors(other, _batch_folder(f"{out_dir}/_set-aside", batch_id))
         write_vectors(model.transform(changes), _batch_folder(out_dir, batch_id))
 
     return _run(ups.writeStream.foreachBatch(batch), checkpoint)
