@@ -10,6 +10,8 @@ document. No leak is missed, whatever the length of the document, and few others
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,36 +57,45 @@ def leaks(
     """Pairs of a document and a test item of which it holds at least ``threshold`` of the shingles.
 
     Returns ``key``, ``item_key`` and containment, one row per pair. Items are partitioned by the power of
-    two above their number of shingles, which sets the length of their sketches. Spark broadcasts the
-    sketches while they are small and joins by shuffle otherwise.
+    two above their number of shingles, which sets the length of their sketches. Only documents that hold a hash of a
+    sketch are compared shingle by shingle, with all items at once. Spark broadcasts sketches and shingles of the items
+    while they are small and joins by shuffle otherwise.
 
-    Items with fewer than ``words`` words, null texts and rows with a null key never match. Repeated rows
-    give one pair. Without documents or items the result is empty.
+    An item with fewer than ``words`` words is one shingle of its own length. Rows that share a key are compared one by
+    one, and the largest containment counts. Texts without words and rows with a null key never match. Without
+    documents or items the result is empty.
     """
-    named = items.where(F.col(item_key).isNotNull()).select(F.col(item_key).alias("item"), F.col(item_text).alias("text"))
-    named = with_words(named, "text")
-    wanted = stored(
-        named.select("item", F.array_distinct(shingles("words", words)).alias("parts")).where(F.size("parts") > 0).distinct(),
-        "test-items",
-    )
+    named = items.where(F.col(item_key).isNotNull()).select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).distinct()
+    named = with_words(named.withColumn("item_copy", F.xxhash64("text")), "text").where(F.size("words") > 0)
+    named = stored(named.withColumn("length", F.least(F.size("words"), F.lit(words))), "test-items")
+    lengths = [r.length for r in named.select("length").distinct().collect()] or [words]  # 1 to ``words``
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    texts = with_words(texts.withColumn("doc_copy", F.xxhash64("text")), "text")
+
+    def of_each_length(made) -> DataFrame:
+        return reduce(DataFrame.union, map(made, lengths))
+
+    def parts(frame: DataFrame, length: int) -> DataFrame:
+        runs = F.transform(shingles("words", length), lambda s: F.concat_ws(" ", *(s[f"w{i}"] for i in range(length))))
+        return frame.select("*", F.explode(F.array_distinct(runs)).alias("part")).drop("words", "length")
+
+    wanted = stored(of_each_length(lambda n: parts(named.where(F.col("length") == n), n)), "test-item-shingles")
+    hashes = of_each_length(lambda n: shingle_hashes(named.where(F.col("length") == n), n))
+    hashes = hashes.groupBy("item", "item_copy", "length").agg(F.array_sort(F.collect_set("hash")).alias("all"))
     largest = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("all").cast("double"))))
-    length = F.floor(F.round((1 - threshold) * largest, 9)).cast("int") + 1
-    hashes = shingle_hashes(named, words).groupBy("item").agg(F.array_sort(F.collect_set("hash")).alias("all"))
-    sketches = stored(hashes.select("item", F.explode(F.slice("all", F.lit(1), length)).alias("hash")), "test-item-sketches")
-    texts = with_words(
-        docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text")), "text"
-    )
-    found = stored(
-        shingle_hashes(texts, words)
-        .join(sketches, "hash").select("doc", "item").distinct(), "leak-candidates",
+    sketch = F.slice("all", F.lit(1), F.floor(F.round((1 - threshold) * largest, 9)).cast("int") + 1)
+    sketches = stored(hashes.select("length", F.explode(sketch).alias("hash")).distinct(), "test-item-sketches")
+    suspects = stored(of_each_length(
+        lambda n: shingle_hashes(texts, n).join(sketches.where(F.col("length") == n), "hash").select("doc", "doc_copy")
+    ).distinct(), "leak-suspects")
+    held = texts.join(suspects, ["doc", "doc_copy"], "left_semi").distinct()
+    sizes = wanted.groupBy("item", "item_copy").agg(F.count("*").alias("size"))
+    shared = of_each_length(lambda n: parts(held, n)).join(wanted, "part").groupBy("doc", "doc_copy", "item", "item_copy").agg(
+        F.count("*").alias("shared")
     )
-    suspects = texts.join(stored(found.groupBy("doc").agg(F.collect_set("item").alias("items")), "leak-suspects"), "doc")
-    shared = F.size(F.array_intersect("parts", "have")) / F.size("parts")
-    return (
-        computed(suspects, "have", shingles("words", words)).select("doc", F.explode("items").alias("item"), "have")
-        .join(wanted.select("item", "parts"), "item")
-        .select(F.col("doc").alias(key), F.col("item").alias(item_key), shared.alias("containment"))
-        .where(F.col("containment") >= threshold).distinct()
+    found = shared.join(sizes, ["item", "item_copy"]).withColumn("containment", F.col("shared") / F.col("size"))
+    return found.where(F.col("containment") >= threshold).groupBy(F.col("doc").alias(key), F.col("item").alias(item_key)).agg(
+        F.max("containment").alias("containment")
     )
 
 

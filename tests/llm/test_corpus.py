@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -65,14 +66,17 @@ def test_archives_round_trip(spark, tmp_path):
 def test_leaks_equal_brute_force(spark):
     rng = random.Random(1)
     line = lambda n: " ".join(rng.choice("abcdefghij") * 3 for _ in range(n))
-    items = [(i, line(rng.randint(5, 60))) for i in range(20)] + [(90, "too short"), (91, None), (None, line(9)), (0, "aaa " * 8)]
+    items = [(i, line(rng.randint(5, 60))) for i in range(20)] + [(90, "iii jjj"), (91, None), (None, line(9)), (0, "aaa " * 8), (1, line(60)), (92, "?"), (93, "AAA bbb, ccc ddd")]
     broken = lambda t: " ".join("zzz" if rng.random() < 0.03 else w for w in t.split())
-    docs = [(i, f"{line(50)}. {broken(rng.choice(items)[1] or '').upper()}, {line(300)}", "x") for i in range(80)] + [(99, None, "x"), (None, items[0][1], "x")]
-    shingles = lambda t: {tuple(w[i : i + 5]) for w in [[x for x in re.split(r"\W+", (t or "").lower()) if x]] for i in range(len(w) - 4)}
-    expected = {
-        (d, i) for d, text, _ in docs for i, item in items
-        if d is not None and i is not None and shingles(item) and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))
-    }
+    docs = [(i, f"{line(50)}. {broken(rng.choice(items)[1] or '').upper()}, {line(300)}", "x") for i in range(80)] + [(98, f"So: {items[-3][1]}", "x"), (99, None, "x"), (None, items[0][1], "x")]
+    words = lambda t: [x for x in re.split(r"\W+", (t or "").lower()) if x]
+    shingles = lru_cache(None)(lambda t, n: {tuple(w[i : i + n]) for w in [words(t)] for i in range(len(w) - n + 1)})
+    expected = set()
+    for i, item in items:
+        n = min(5, len(words(item)))
+        own = shingles(item, n) if n else set()
+        expected |= {(d, i) for d, text, _ in docs if d is not None and i is not None and own and len(own & shingles(text, n)) >= 0.8 * len(own)}
+    assert {i for _, i in expected} >= {0, 1, 90}
     frame = spark.createDataFrame(docs, "doc_id long, text string, hash string")
     tests = spark.createDataFrame(items, "item_id long, text string")
     found = [(r.doc_id, r.item_id) for r in decontaminate.leaks(frame, tests).collect()]
@@ -120,3 +124,10 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, sf0001):
         docs = spark.read.parquet(folder)
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert mixed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_document_that_holds_many_items(spark):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(40))) for i in range(1000)]
+    docs = spark.createDataFrame([(1, " ".join(t for _, t in items)), (2, items[5][1]), (2, "something else")], "doc_id long, text string")
+    found = decontaminate.leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, i) for i in range(1000)} | {(2, 5)} and len(found) == 1001
