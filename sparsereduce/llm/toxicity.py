@@ -12,6 +12,7 @@ their density gives the score.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -253,15 +254,22 @@ def learn(
 ) -> Model:
     """Learn from at most ``sample`` labelled documents, chosen by the hash of their key.
 
-    The bound keeps the model, and what is fetched for it, small; scoring covers every row. Rows without a
-    label or key are left out. Without labelled documents every score is one half.
+    The bound lets one task do it, which hands over the model and no texts; scoring covers every row. Rows
+    without a label or key are left out. Without labelled documents every score is one half.
     """
+    ship_package(docs.sparkSession)
+
+    def fitted(rows: pa.Table) -> Model:
+        rows = rows.sort_by([("key", "ascending"), ("text", "ascending")])  # the same model in whatever order rows come
+        return Model(rows.column("text").cast(pa.large_string()).combine_chunks(), rows.column("toxic").to_numpy())
+
     chosen = (
         labels.where(F.col(toxic).isNotNull() & F.col(key).isNotNull()).select(key, F.col(toxic).cast("long").alias("toxic"))
         .orderBy(F.xxhash64(key), "toxic").limit(sample)
     )
-    rows = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", "toxic").toArrow()
-    return Model(rows.column("text").cast(pa.large_string()).combine_chunks(), rows.column("toxic").to_numpy())
+    rows = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select(F.col(key).alias("key"), "text", "toxic")
+    models = rows.groupBy(F.lit(0)).applyInArrow(lambda rows: pa.table({"model": [pickle.dumps(fitted(rows))]}), "model binary").collect()
+    return pickle.loads(models[0].model) if models else fitted(rows.limit(0).toArrow())
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
