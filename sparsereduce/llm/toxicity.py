@@ -268,7 +268,7 @@ def learn(
         .orderBy(F.xxhash64(key), "toxic").limit(sample)
     )
     rows = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select(F.col(key).alias("key"), "text", "toxic")
-    models = rows.groupBy(F.lit(0)).applyInArrow(lambda rows: pa.table({"model": [pickle.dumps(fitted(rows))]}), "model binary").collect()
+    models = rows.groupBy().applyInArrow(lambda rows: pa.table({"model": [pickle.dumps(fitted(rows))]}), "model binary").collect()
     return pickle.loads(models[0].model) if models else fitted(rows.limit(0).toArrow())
 
 
