@@ -1,18 +1,19 @@
 """Log-probabilities of texts under a smoothed n-gram model, run as a weighted backoff automaton.
 
-The states of the automaton are words: having read a word, it is in that word's state. A state has an arc
-for each word that followed it at least twice in the training texts, and a failure arc that leads to the
-empty history, where every word has an arc. A text is read once from left to right; each word adds the
-weight of its arc, or the weights of the failure arc and of the arc behind it.
+A state of the automaton is the history that it remembers: the last two words, the last word, or nothing. A
+state has an arc for each word that followed it in the training texts, and a failure arc to the state that
+forgets its earliest word; the state without a history has an arc for every word. A text is read once from left
+to right. Each word adds the weight of its arc, in which the weights behind the failure arcs are included, or
+falls back along failure arcs until a state knows it.
 
 Weights come from absolute discounting: an arc keeps its count less ``DISCOUNT``, and what all arcs of a
-state have given up, together with the followers seen once, is the weight of the failure arc. The weights of
-a state sum to one over all words, unknown ones included.
+state have given up is the weight of the failure arc. The weights of a state sum to one over all words, unknown
+ones included.
 
 The model grows with the corpus, so it is never held as a whole. Every block of texts asks for the part that
 its own words can reach, and builds its automaton from the answers. The followers of a frequent word are too many
-for one task: pairs are dealt out by both words, and only then are the arcs of a state added up, from one row for
-each block.
+for one task: sequences are dealt out by all their words, and only then are the arcs of a state counted, from one
+row for each block.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from sparsereduce.llm.blocks import exchange, judged, pack, with_answers
 from sparsereduce.llm.texts import BASE, Words, mixed
 
 DISCOUNT = 0.75
-#: Followers of a word that were seen less often have no arc.
-LEAST_COUNT = 2
 #: The key of the token that ends every text and is the state before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 FOLDS, HELD_OUT = 7, 2
@@ -47,64 +46,81 @@ def in_fold(key: Column, folds: int = FOLDS, fold: int = HELD_OUT) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+class Sequences:
+    """The distinct sequences of words that end at some tokens: a state each, and the word read in it.
+
+    ``keys`` are in order; ``which`` is the sequence at each token, ``state`` the state of each sequence.
+    """
+
+    def __init__(self, state_keys: np.ndarray, states: np.ndarray, words: np.ndarray):
+        keys = mixed(state_keys[states] * np.uint64(BASE) + words)
+        self.keys, self.which = np.unique(keys, return_inverse=True)
+        self.state = np.empty(len(self.keys), np.int64)
+        self.state[self.which] = states
+
+    def arcs(self, told: list[np.ndarray], states: int) -> np.ndarray:
+        """The number of each state's arcs that this block answers for."""
+        if not told:
+            return np.zeros(states, np.int64)
+        return np.bincount(self.state[(told[0] > 0) & (told[2] > 0)], minlength=states)
+
+
 class Tokens:
-    """The tokens of one block's texts as ranks in its vocabulary, and their pairs with the state each is read in.
+    """The tokens of one block's texts as ranks in its vocabulary, and the pairs and triples that end at them.
 
-    ``vocabulary`` and ``pairs`` are keys in order; ``state`` is the state of each pair.
+    The first token of a text is read in the state of the end token, so it ends a pair but no triple; ``later``
+    are the others.
     """
 
     def __init__(self, column: pa.ChunkedArray, held_out: np.ndarray):
         words = Words(column, lower=True)
         self.bounds = words.bounds + np.arange(len(words.bounds))
         keys = np.insert(words.hashes(), words.bounds[1:], END)
-        self.vocabulary, token = np.unique(keys, return_inverse=True)
-        end = np.searchsorted(self.vocabulary, END)
-        state = np.r_[end, token[:-1]] if len(token) else token
-        self.token, self.training = token, np.repeat(~held_out, np.diff(self.bounds))
-        keys = mixed(self.vocabulary[state] * np.uint64(BASE) + self.vocabulary[token])
-        self.pairs, self.pair = np.unique(keys, return_inverse=True)
-        self.state = np.empty(len(self.pairs), np.int64)
-        self.state[self.pair] = state
-
-    def pair_question(self) -> list[np.ndarray]:
-        counts = np.bincount(self.pair[self.training], minlength=len(self.pairs))
-        return [self.pairs, counts.astype(np.int64)]
-
-    def word_question(self, told: list[np.ndarray]) -> list[np.ndarray]:
-        """Words with their counts, and the arcs that this block answers for: how many, and their counts together."""
-        size = len(self.vocabulary)
-        count, first = told
-        arc = (first > 0) & (count >= LEAST_COUNT)
-        arcs = np.bincount(self.state[arc], minlength=size)
-        held = np.zeros(size, np.int64)
-        np.add.at(held, self.state[arc], count[arc])
-        return [self.vocabulary, np.bincount(self.token[self.training], minlength=size).astype(np.int64), arcs.astype(np.int64), held]
-
-
-def count_pairs(arrays: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
-    """Training counts of pairs, and a mark for one of the blocks that hold a pair, which answers for its arc."""
-    keys, counts = arrays
-    distinct, which = np.unique(keys, return_inverse=True)
-    total = np.zeros(len(distinct), np.int64)
+        self.vocabulary, self.token = np.unique(keys, return_inverse=True)
+        self.training = np.repeat(~held_out, np.diff(self.bounds))
+        before = np.r_[np.searchsorted(self.vocabulary, END), self.token[:-1]] if len(keys) else self.token
+        self.pairs = Sequences(self.vocabulary, before, keys)
+        self.later = np.setdiff1d(np.arange(len(keys)), self.bounds[:-1], assume_unique=True)
+        self.triples = Sequences(self.pairs.keys, self.pairs.which[self.later - 1], keys[self.later])
+
+    def triple_question(self) -> list[np.ndarray]:
+        return self.question(self.triples.keys, self.triples.which, self.later)
+
+    def pair_question(self, triples: list[np.ndarray]) -> list[np.ndarray]:
+        return self.question(self.pairs.keys, self.pairs.which, slice(None), self.triples.arcs(triples, len(self.pairs.keys)))
+
+    def word_question(self, pairs: list[np.ndarray]) -> list[np.ndarray]:
+        return self.question(self.vocabulary, self.token, slice(None), self.pairs.arcs(pairs, len(self.vocabulary)))
+
+    def question(self, keys: np.ndarray, which: np.ndarray, at: np.ndarray | slice, arcs: np.ndarray | None = None) -> list[np.ndarray]:
+        """Keys, how often each occurs in this block's training texts, and the arcs that the block answers for."""
+        counts = np.bincount(which[self.training[at]], minlength=len(keys))
+        return [keys, counts, np.zeros(len(keys), np.int64) if arcs is None else arcs]
+
+
+def add_up(arrays: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
+    """Training counts and arcs of each key, and a mark for one of the blocks that hold it, which answers for its arc.
+
+    The totals are the sum of the counts and the number of keys that occur in training.
+    """
+    keys, counts, arcs = arrays
+    distinct, place, which = np.unique(keys, return_index=True, return_inverse=True)
+    total, out = np.zeros((2, len(distinct)), np.int64)
     np.add.at(total, which, counts)
-    place = np.empty(len(distinct), np.int64)
-    place[which] = np.arange(len(keys))
+    np.add.at(out, which, arcs)
     first = np.zeros(len(keys), np.int64)
     first[place] = 1
-    return [total[which], first], []
+    return [total[which], out[which], first], [int(total.sum()), int((total > 0).sum())]
 
 
-def count_words(arrays: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
-    """Training counts of words and the weights of their failure arcs; the totals are the training tokens and the distinct ones.
+def weights(sequences: Sequences, told: list[np.ndarray], states: list[np.ndarray], shorter: np.ndarray) -> np.ndarray:
+    """The probability of each token in its state, given its probability in the state behind the failure arc.
 
-    A word is followed as often as it occurs, as every text ends with a token that is the next one's first state.
+    A state is followed as often as it occurs. One that never occurs is left at once.
     """
-    distinct, which = np.unique(arrays[0], return_inverse=True)
-    total, arcs, held = np.zeros((3, len(distinct)), np.int64)
-    for sums, values in zip((total, arcs, held), arrays[1:]):
-        np.add.at(sums, which, values)
-    failure = (1.0 - (held - DISCOUNT * arcs) / np.maximum(total, 1)).astype(np.float32)
-    return [total[which], failure[which]], [int(total.sum()), int((total > 0).sum())]
+    count = told[0][sequences.which]
+    seen, arcs = (x[sequences.state][sequences.which] for x in states[:2])
+    return np.where(seen > 0, (np.maximum(count - DISCOUNT, 0) + DISCOUNT * arcs * shorter) / np.maximum(seen, 1), shorter)
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text") -> DataFrame:
@@ -125,20 +141,24 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text") -> DataFr
         return Tokens(rows.column(text), rows.column("held_out").to_numpy())
 
     blocks = pack(docs, text, "model-blocks")
-    pairs = exchange(blocks, lambda rows, _: tokens(rows).pair_question(), count_pairs, "pair-counts")
+    triples = exchange(blocks, lambda rows, _: tokens(rows).triple_question(), add_up, "triple-counts")
+    blocks = with_answers(blocks, triples, "triples")
+    pairs = exchange(blocks, lambda rows, told: tokens(rows).pair_question(told[0]), add_up, "pair-counts")
     blocks = with_answers(blocks, pairs, "pairs")
-    words = exchange(blocks, lambda rows, told: tokens(rows).word_question(told[0]), count_words, "word-counts")
+    words = exchange(blocks, lambda rows, told: tokens(rows).word_question(told[1]), add_up, "word-counts")
     size, distinct = (
         x or 0 for x in words.select(F.get("tally", F.lit(0)).alias("n"), F.get("tally", F.lit(1)).alias("v")).agg(F.sum("n"), F.sum("v")).first()
     )
 
     def judge(rows: pa.Table, told) -> pa.Table:
         own = tokens(rows)
-        (followed, _), (count, failure) = told
+        triples, pairs, words = told
+        count = words[0]
         base = (count + 1) / (size + distinct + 1)
-        arc = np.where(followed >= LEAST_COUNT, (followed - DISCOUNT) / np.maximum(count[own.state], 1), 0.0)
-        failure = failure.astype(np.float64)
-        weight = np.log10(arc[own.pair] + failure[own.state][own.pair] * base[own.token])
+        weight = weights(own.pairs, pairs, words, base[own.token])
+        if len(own.later):
+            weight[own.later] = weights(own.triples, triples, pairs, weight[own.later])
+        weight = np.log10(weight)
         starts = own.bounds[:-1]
         for name, values in zip(result[1:], (
             np.diff(own.bounds), np.add.reduceat((count > 0)[own.token].astype(np.int64), starts),

@@ -14,25 +14,34 @@ from sparsereduce.llm import backoff_model, toxicity
 def expected_scores(rows):
     """Both scores by the textbook, from dictionaries."""
     tokens = lambda t: [*(t or "").encode().lower().split(), None]
-    single, pair = Counter(), Counter()
+    grams = Counter()
     for _, text, held_out in rows:
+        own = [None, *tokens(text)]
         if not held_out:
-            single.update(tokens(text))
-            pair.update(zip([None, *tokens(text)], tokens(text)))
-    total, distinct = sum(single.values()), len(single)
-    base = lambda w: (single[w] + 1) / (total + distinct + 1)
-    seen = Counter()
-    for (state, _), n in pair.items():
-        seen[state] += n
-    arcs = {p: (n - backoff_model.DISCOUNT) / seen[p[0]] for p, n in pair.items() if n >= 2}
-    failure = Counter()
-    for (state, _), weight in arcs.items():
-        failure[state] += weight
+            grams.update(tuple(own[i - n + 1 : i + 1]) for i in range(1, len(own)) for n in (1, 2, 3) if i - n + 1 >= 0)
+    total, distinct = sum(n for g, n in grams.items() if len(g) == 1), sum(len(g) == 1 for g in grams)
+    seen, followers = Counter(), Counter()
+    for g, n in grams.items():
+        seen[g[:-1]] += n
+        followers[g[:-1]] += 1
+
+    def chance(history, word):
+        if not history:
+            return (grams[(word,)] + 1) / (total + distinct + 1)
+        shorter = chance(history[1:], word)
+        if not seen[history]:
+            return shorter
+        kept = max(grams[(*history, word)] - backoff_model.DISCOUNT, 0)
+        return (kept + backoff_model.DISCOUNT * followers[history] * shorter) / seen[history]
+
     out = {}
     for key, text, _ in rows:
-        own = tokens(text)
-        score = sum(math.log10(arcs.get((s, w), 0) + (1 - failure[s]) * base(w)) for s, w in zip([None, *own], own))
-        out[key] = (len(own), sum(single[w] > 0 for w in own), total, sum(math.log10(base(w)) for w in own), score)
+        own = [None, *tokens(text)]
+        read = [(tuple(own[max(i - 2, 0) : i]), own[i]) for i in range(1, len(own))]
+        out[key] = (
+            len(read), sum(grams[(w,)] > 0 for _, w in read), total,
+            sum(math.log10(chance((), w)) for _, w in read), sum(math.log10(chance(h, w)) for h, w in read),
+        )
     return out
 
 
@@ -52,9 +61,10 @@ def test_scores_equal_the_textbook(spark):
 
 def test_followers_of_one_word_are_dealt_out():
     text = " ".join(f"the w{k}" for k in range(4000))
-    keys = backoff_model.Tokens(pa.chunked_array([pa.array([text])]), np.array([False])).pair_question()[0]
-    # pairs are brought together by ranges of these keys
-    assert np.bincount((keys >> np.uint64(60)).astype(np.int64), minlength=16).max() < 1000
+    tokens = backoff_model.Tokens(pa.chunked_array([pa.array([text])]), np.array([False]))
+    # pairs and triples are brought together by ranges of these keys
+    for keys in (tokens.pair_question([])[0], tokens.triple_question()[0]):
+        assert np.bincount((keys >> np.uint64(60)).astype(np.int64), minlength=16).max() < 1000
 
 
 def test_no_training_texts(spark):
