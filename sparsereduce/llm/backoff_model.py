@@ -62,7 +62,7 @@ class Sequences:
         """The number of each state's arcs that this block answers for."""
         if not told:
             return np.zeros(states, np.int64)
-        return np.bincount(self.state[(told[0] > 0) & (told[2] > 0)], minlength=states)
+        return np.bincount(self.state[told[0] > 0], minlength=states)
 
 
 class Tokens:
@@ -99,7 +99,7 @@ class Tokens:
 
 
 def add_up(arrays: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
-    """Training counts and arcs of each key, and a mark for one of the blocks that hold it, which answers for its arc.
+    """Training counts and arcs of each key. One of the blocks that hold it answers for its arc; the others get the count below zero.
 
     The totals are the sum of the counts and the number of keys that occur in training.
     """
@@ -108,9 +108,9 @@ def add_up(arrays: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
     total, out = np.zeros((2, len(distinct)), np.int64)
     np.add.at(total, which, counts)
     np.add.at(out, which, arcs)
-    first = np.zeros(len(keys), np.int64)
-    first[place] = 1
-    return [total[which], out[which], first], [int(total.sum()), int((total > 0).sum())]
+    count = -total[which]
+    count[place] = total
+    return [count, out[which]], [int(total.sum()), int((total > 0).sum())]
 
 
 def weights(sequences: Sequences, told: list[np.ndarray], states: list[np.ndarray], shorter: np.ndarray) -> np.ndarray:
@@ -118,8 +118,8 @@ def weights(sequences: Sequences, told: list[np.ndarray], states: list[np.ndarra
 
     A state is followed as often as it occurs. One that never occurs is left at once.
     """
-    count = told[0][sequences.which]
-    seen, arcs = (x[sequences.state][sequences.which] for x in states[:2])
+    count = np.abs(told[0])[sequences.which]
+    seen, arcs = (np.abs(x)[sequences.state][sequences.which] for x in states)
     return np.where(seen > 0, (np.maximum(count - DISCOUNT, 0) + DISCOUNT * arcs * shorter) / np.maximum(seen, 1), shorter)
 
 
@@ -141,11 +141,11 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text") -> DataFr
         return Tokens(rows.column(text), rows.column("held_out").to_numpy())
 
     blocks = pack(docs, text, "model-blocks")
-    triples = exchange(blocks, lambda rows, _: tokens(rows).triple_question(), add_up, "triple-counts")
+    triples = exchange(blocks, lambda rows, _: tokens(rows).triple_question(), add_up, "triple-counts", small=True)
     blocks = with_answers(blocks, triples, "triples")
-    pairs = exchange(blocks, lambda rows, told: tokens(rows).pair_question(told[0]), add_up, "pair-counts")
+    pairs = exchange(blocks, lambda rows, told: tokens(rows).pair_question(told[0]), add_up, "pair-counts", small=True)
     blocks = with_answers(blocks, pairs, "pairs")
-    words = exchange(blocks, lambda rows, told: tokens(rows).word_question(told[1]), add_up, "word-counts")
+    words = exchange(blocks, lambda rows, told: tokens(rows).word_question(told[1]), add_up, "word-counts", small=True)
     size, distinct = (
         x or 0 for x in words.select(F.get("tally", F.lit(0)).alias("n"), F.get("tally", F.lit(1)).alias("v")).agg(F.sum("n"), F.sum("v")).first()
     )
@@ -153,7 +153,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text") -> DataFr
     def judge(rows: pa.Table, told) -> pa.Table:
         own = tokens(rows)
         triples, pairs, words = told
-        count = words[0]
+        count = np.abs(words[0])
         base = (count + 1) / (size + distinct + 1)
         weight = weights(own.pairs, pairs, words, base[own.token])
         if len(own.later):

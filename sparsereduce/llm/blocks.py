@@ -96,7 +96,21 @@ def narrow(values: np.ndarray) -> tuple[bytes, int | None, str]:
     return (values - low).astype(kind).tobytes(), low, kind.str
 
 
+#: The kind of arrays that are packed as gaps.
+GAPS = "gaps"
+
+
+def gaps(keys: np.ndarray) -> tuple[bytes, int | None, str]:
+    """Keys in order as the gaps between them: all lowest bytes, then all second ones, and so on.
+
+    The highest bytes of gaps are nearly all zero and take no room once Spark compresses its shuffle files.
+    """
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), None, GAPS
+
+
 def widen(data: bytes, low: int | None, kind: str) -> np.ndarray:
+    if kind == GAPS:
+        return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
     values = np.frombuffer(data, np.dtype(kind))
     return values.astype(np.int64) + low if low is not None else values
 
@@ -107,6 +121,7 @@ def exchange(
     answer: Callable[[list[np.ndarray]], tuple[list[np.ndarray], list[int]]],
     name: str,
     share: float = 0.25,
+    small: bool = False,
 ) -> DataFrame:
     """Ask about values that every block holds; :func:`with_answers` joins the answers to the blocks.
 
@@ -114,7 +129,8 @@ def exchange(
     evenly spread unsigned 64-bit numbers, by which questions are brought together.
     ``answer(arrays)`` gets the questions of one range of those numbers from all blocks. It gives arrays in
     the same order, and totals for the column ``tally``, which stand in one row for each range.
-    ``share`` is the number of ranges for each block.
+    ``share`` is the number of ranges for each block. With ``small``, the numbers take a quarter less room on disk and
+    some more time.
     """
     earlier = [c for c in blocks.columns if c not in ("block", "rows")]
     buckets = max(1, int(blocks.count() * share + 0.999))
@@ -126,13 +142,16 @@ def exchange(
     def parts(arrays: list[np.ndarray]) -> list[dict]:
         return [dict(zip(("data", "low", "kind"), narrow(a))) for a in arrays]
 
+    def packed(arrays: list[np.ndarray]) -> list[dict]:
+        return [dict(zip(("data", "low", "kind"), gaps(arrays[0]))), *parts(arrays[1:])] if small else parts(arrays)
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows, before in unpacked(batches):
             arrays = question(rows, [answers(before[c]) for c in earlier])
             bucket = ((arrays[0] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
             out = [
-                {"bucket": b, "block": block, "asked": parts([a[cuts[b] : cuts[b + 1]] for a in arrays])}
+                {"bucket": b, "block": block, "asked": packed([a[cuts[b] : cuts[b + 1]] for a in arrays])}
                 for b in np.flatnonzero(np.diff(cuts)).tolist()
             ]
             for i in range(0, len(out), 64):
