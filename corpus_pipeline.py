@@ -6,7 +6,7 @@ that hold test items go, and what is left is mixed by source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsereduce.llm import backoff_model, decontaminate, mixing, simhash, suffix_dedup, toxicity
@@ -30,12 +30,26 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
+def whole_characters(data: Column) -> Column:
+    """Bytes as text without the characters of which only a part is there.
+
+    Spark puts U+FFFD in the place of such parts. Those that the text itself holds are written as two others meanwhile.
+    """
+    text = data.cast("string")
+    for written, meanwhile in (("\0", "\0a"), ("\ufffd", "\0b")):
+        text = F.replace(text, F.lit(written), F.lit(meanwhile))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for written, meanwhile in (("\ufffd", "\0b"), ("\0", "\0a")):
+        text = F.replace(text, F.lit(meanwhile), F.lit(written))
+    return text
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the 50-byte strings of earlier ones.
 
     A character that lost some of its bytes goes as a whole. A document of which nothing is left stays, empty.
     """
-    left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    left = whole_characters(F.col("kept"))
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(left)
     cut = suffix_dedup.remove_repeats(docs).withColumn("text", text)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
