@@ -131,3 +131,12 @@ def test_document_that_holds_many_items(spark):
     docs = spark.createDataFrame([(1, " ".join(t for _, t in items)), (2, items[5][1]), (2, "something else")], "doc_id long, text string")
     found = decontaminate.leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(1, i) for i in range(1000)} | {(2, 5)} and len(found) == 1001
+
+
+def test_cut_passages_leave_whole_characters(spark):
+    shared = "é" + "".join(random.Random(5).choices("abcdefgh", k=60))
+    # the second text shares the last byte of its first letter with the first one's; U+FFFD, NUL and letters after them are its own
+    own = "\ufffd1 \0b \0a \0"
+    docs = spark.createDataFrame([(1, shared, 61), (2, f"{own}\u0129{shared[1:]}", 72), (3, "\ufffd", 1), (4, None, None)], "doc_id long, text string, n_chars int")
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert found == {1: (shared, 61), 2: (own, len(own)), 3: ("\ufffd", 1), 4: (None, None)}
