@@ -139,7 +139,7 @@ def search(
     the largest. Without documents or items the result is empty. Other columns play no part.
     """
     spark = docs.sparkSession
-    index = stored(index_documents(docs, key, text), "term-index")
+    index = stored(index_documents(docs, key, text), "term-index", large_rows=True)
     n_docs, n_terms = index.agg(F.sum("filled"), F.sum("length")).first()
     wanted = stored(query_terms(items, item_key, item_text), "query-terms")
     held = index.select(F.explode(F.arrays_zip("terms", "n_docs")).alias("t")).select("t.terms", F.col("t.n_docs").cast("long").alias("n"))

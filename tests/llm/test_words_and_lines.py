@@ -6,9 +6,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sparsereduce.llm import divergence, line_dedup, queries, ranked_search, terms
+from sparsereduce.llm.tables import GROUP_BYTES, stored
 from sparsereduce.session import table
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -159,3 +162,12 @@ def test_jobs_over_whole_tables(spark, odd):
     assert sorted(map(tuple, found.collect())) == differences(docs, 30, 50)
     expected = [(d, n, k, hashlib.sha256(t.encode()).hexdigest()) for d, n, k, t in without_lines([d[:2] for d in docs])]
     assert sorted(map(tuple, queries.repeated_lines(spark, odd).collect()), key=str) == sorted(expected, key=str)
+
+
+def test_large_rows_are_held_a_few_at_a_time(spark):
+    """Parquet alone would put the first hundred rows in one row group, whatever their size."""
+    rows = spark.range(0, 30, 1, 1).select("id", F.randstr(F.lit(2_000_000), F.lit(1)).alias("text"))
+    files = stored(rows, "large-rows", large_rows=True).inputFiles()
+    found = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in files]
+    groups = [m.row_group(i) for m in found for i in range(m.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 30 and max(g.total_byte_size for g in groups) < 3 * GROUP_BYTES
