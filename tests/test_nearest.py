@@ -44,6 +44,27 @@ def test_all_cells_give_the_exact_answer(spark, monkeypatch):
     assert got == brute(queries, candidates, 20)
 
 
+def test_much_work_in_few_bytes_is_dealt_out(spark, monkeypatch):
+    """The pairs compared decide on the parts of a cell, also where its queries are few."""
+    monkeypatch.setattr(N, "PAIRS_PER_TASK", 500)
+    sizes, comparer = spark.sparkContext.accumulator(0), N.comparer
+
+    def counting(width, k):
+        compare = comparer(width, k)
+
+        def counted(candidates, queries):
+            # the shortest candidates are compared with every query elsewhere
+            sizes.add(int(len(candidates) > k and len(candidates) * len(queries) > 4 * 500))
+            return compare(candidates, queries)
+
+        return counted
+
+    monkeypatch.setattr(N, "comparer", counting)
+    candidates, queries = vectors(700, 1), vectors(150, 2)
+    found = N.nearest(spark.createDataFrame(queries, SCHEMA), spark.createDataFrame(candidates, SCHEMA), 20, cells=10_000)
+    assert found.count() == 5 * len(queries) and sizes.value == 0
+
+
 def test_few_candidates(spark):
     queries = spark.createDataFrame(vectors(9, 3), SCHEMA)
     for n in (0, 1, 3):
