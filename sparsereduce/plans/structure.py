@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
+import pyarrow.fs as fs
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from sparsereduce import session as S
-from sparsereduce.functions.vectors import squared_norm, to_entries
+from sparsereduce.functions.vectors import squared_norm
 from sparsereduce.operators.model import SparseProjectionModel
 from sparsereduce.plans.common import clean_condition, samples, written
 from sparsereduce.plans.profile import is_click
@@ -96,8 +101,7 @@ def turned(vector: str, weights: np.ndarray) -> Column:
 
     @F.arrow_udf("array<double>")
     def turn(arrays: pa.Array) -> pa.Array:
-        made = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1) @ weights
-        return pa.ListArray.from_arrays(np.arange(len(made) + 1, dtype=np.int32) * made.shape[1], made.ravel())
+        return short_arrays(arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(weights)) @ weights)
 
     return turn(vector)
 
@@ -119,10 +123,89 @@ def inner_products(table: DataFrame, n: int) -> np.ndarray:
     return found.reshape(n, n)
 
 
-def times(entries: DataFrame, table: DataFrame, shared: str, key: str, n: int) -> DataFrame:
-    """The product of sparse entries with a table of short arrays ``v``, one row per ``key``."""
-    sums = F.array(*(F.sum(F.col("value") * F.get("v", F.lit(i))) for i in range(n)))
-    return entries.join(table, shared).groupBy(key).agg(sums.alias("v"))
+def read_directions(folder: str, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features of a stored table of arrays ``v`` of length ``n`` in order, and the arrays as rows of a matrix."""
+    store, path = fs.FileSystem.from_uri(folder)
+    stored = ds.dataset(path, format="parquet", filesystem=store)
+    feature = stored.to_table(["feature"]).column("feature").to_numpy()
+    order = np.argsort(feature)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    rows, done = np.empty((len(feature), n), stored.schema.field("v").type.value_type.to_pandas_dtype()), 0
+    # a part at a time, as the arrays of all features take hundreds of megabytes
+    for part in stored.to_batches(["v"], batch_size=1 << 16, batch_readahead=1, fragment_readahead=1):
+        rows[place[done : done + len(part)]] = part.column(0).flatten().to_numpy().reshape(-1, n)
+        done += len(part)
+    pa.default_memory_pool().release_unused()
+    return feature[order], rows
+
+
+def known_entries(batch: pa.RecordBatch, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place in ``features`` and value of the entries of sparse vectors that aren't zero and have a known feature."""
+    indices, values = batch.column("indices"), batch.column("values")
+    row = pc.list_parent_indices(indices).to_numpy()
+    feature, value = indices.flatten().to_numpy(), values.flatten().to_numpy()
+    place = np.minimum(np.searchsorted(features, feature), max(len(features) - 1, 0))
+    good = (value != 0) & (features[place] == feature) if len(features) else np.zeros(len(row), bool)
+    return row[good], place[good], value[good]
+
+
+def sums_by(key: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and for each the sum of its rows."""
+    order = np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+    return key[order[starts]], np.add.reduceat(rows[order], starts) if len(key) else rows
+
+
+def short_arrays(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def multiplied(vectors: DataFrame, folder: str, n: int) -> DataFrame:
+    """The matrix of the ``vectors``, transposed, times itself times the stored directions: ``feature, made``.
+
+    Each task reads the directions, which are as long as the features, and multiplies its vectors by them and back. So only
+    its sums per feature are shuffled, and neither the entries nor anything as long as the samples. Directions stored as
+    ``float`` take half the memory; so do the sums then.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, directions = read_directions(folder, n)
+        total, met = np.zeros_like(directions), np.zeros(len(features), bool)
+        for batch in batches:
+            row, place, value = known_entries(batch, features)
+            if len(row):
+                seen = np.zeros((batch.num_rows, n))
+                met_rows, sums = sums_by(row, value[:, None] * directions[place])
+                seen[met_rows] = sums
+                places, sums = sums_by(place, value[:, None] * seen[row])
+                total[places] += sums
+                met[places] = True
+        found = np.flatnonzero(met)
+        for start in range(0, len(found), 1 << 14):
+            part = found[start : start + (1 << 14)]
+            yield pa.RecordBatch.from_arrays([pa.array(features[part]), short_arrays(total[part])], ["feature", "v"])
+
+    stored = f"v {vectors.sparkSession.read.parquet(folder).schema['v'].dataType.simpleString()}"
+    sums = F.array(*(F.sum(F.get("v", F.lit(i))) for i in range(n)))
+    return vectors.select("indices", "values").mapInArrow(multiply, f"feature int, {stored}").groupBy("feature").agg(sums.alias("made"))
+
+
+def coordinates(vectors: DataFrame, folder: str, n: int) -> DataFrame:
+    """``sample_id, split, coords``: the products of each vector with the stored directions."""
+    schema = to_arrow_schema(vectors.select("sample_id", "split").schema).append(pa.field("coords", pa.list_(pa.float64())))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, directions = read_directions(folder, n)
+        for batch in batches:
+            row, place, value = known_entries(batch, features)
+            found = np.zeros((batch.num_rows, n))
+            if len(row):
+                met_rows, sums = sums_by(row, value[:, None] * directions[place])
+                found[met_rows] = sums
+            yield pa.RecordBatch.from_arrays([batch.column("sample_id"), batch.column("split"), short_arrays(found).cast(schema.field("coords").type)], schema=schema)
+
+    return vectors.mapInArrow(multiply, from_arrow_schema(schema))
 
 
 def orthogonal(table: DataFrame, held: int, added: int) -> DataFrame:
@@ -131,7 +214,7 @@ def orthogonal(table: DataFrame, held: int, added: int) -> DataFrame:
     Places that depend on others become zero. Rounding spoils the first attempt where little is left of a place, so
     there is a second.
     """
-    for last in (False, True):
+    for _ in range(2):
         products = inner_products(table, held + added)
         shared = products[:held, held:]
         size, turn = np.linalg.eigh(products[held:, held:] - shared.T @ shared)
@@ -139,16 +222,15 @@ def orthogonal(table: DataFrame, held: int, added: int) -> DataFrame:
         turn = turn * np.where(good, 1 / np.sqrt(np.where(good, size, 1)), 0)
         kept = np.vstack([np.eye(held, held + added), np.hstack([(-shared @ turn).T, turn.T])])
         table = table.select("feature", turned("v", kept.T).alias("v"))
-        table = table if last else written(table, "basis")
     return written(table, "basis")
 
 
-def leading_directions(entries: DataFrame, k: int = DIRECTIONS, tolerance: float = 2e-3) -> tuple[DataFrame, list[float]]:
+def leading_directions(vectors: DataFrame, k: int = DIRECTIONS, tolerance: float = 2e-3) -> tuple[DataFrame, list[float]]:
     """The ``k`` leading singular directions of a sparse matrix, and its singular values.
 
-    ``entries`` has sample_id, feature and value. Some random directions are multiplied by the matrix and its
+    ``vectors`` has the rows' ``indices`` and ``values``. Some random directions are multiplied by the matrix and its
     transpose again and again. Every product is made orthogonal to those before it and kept, and the answer is sought among
-    all of them together (a block Krylov basis). So a few passes over the entries are enough, also if singular values lie close
+    all of them together (a block Krylov basis). So a few passes over the vectors are enough, also if singular values lie close
     together. They end when no squared singular value grows by more than ``tolerance``; if ``MAX_PASSES`` aren't enough for that,
     it is an error. Tables as long as the features or the samples stay in Spark; only products of single columns are
     fetched. Directions beyond the rank of the matrix are zero. Returns (feature, v), the largest direction first in ``v``.
@@ -156,13 +238,14 @@ def leading_directions(entries: DataFrame, k: int = DIRECTIONS, tolerance: float
     S.ship_package()
     n = k + SPARE
     start = F.array(*((F.xxhash64(F.lit(i), "feature") % 1_000_003) / 1_000_003.0 for i in range(n)))
-    basis = orthogonal(written(entries.select("feature").distinct().select("feature", start.alias("v")), "directions"), 0, n)
+    entries = vectors.select(F.inline(F.arrays_zip(F.col("indices").alias("feature"), F.col("values").alias("value"))))
+    features = entries.where("value != 0").select("feature").distinct()
+    basis = orthogonal(written(features.select("feature", start.alias("v")), "directions"), 0, n)
     within, before = np.zeros((0, 0)), None
     for held in range(n, n * (MAX_PASSES + 1), n):
-        latest = basis.select("feature", F.slice("v", held - n + 1, n).alias("v"))
-        seen = times(entries, latest, "feature", "sample_id", n)
-        made = times(entries, seen, "sample_id", "feature", n).withColumnRenamed("v", "made")
-        wider = written(basis.join(made, "feature").select("feature", F.concat("v", "made").alias("v")), "directions")
+        latest = S.fresh_folder(vectors.sparkSession, "latest")
+        basis.select("feature", F.slice("v", held - n + 1, n).cast("array<float>").alias("v")).write.parquet(latest)
+        wider = written(basis.join(multiplied(vectors, latest, n), "feature").select("feature", F.concat("v", "made").alias("v")), "directions")
         # what the matrix does within the basis: the new products seen from every direction held
         column = inner_products(wider, held + n)[:held, held:]
         within = np.block([[within, column[: held - n]], [column.T]])
@@ -180,16 +263,17 @@ def svd_reduced_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sample by its coordinates along the ten leading singular directions of the training samples.
 
     The directions are stored for later samples, beside each singular value and its share of the total
-    squared length. An empty vector has coordinates of zero.
+    squared length. An empty vector has coordinates of zero, and so has a sample without an id.
     """
     work = S.fresh_folder(spark, "svd")
-    kept = written(finite_samples(spark, tables_dir).select("sample_id", "split", "features"), "finite-samples")
-    entries = written(to_entries(kept.where(F.col("split") == "train"), "sample_id").where("value != 0"), "entries")
-    directions, values = leading_directions(entries)
+    vec = F.when(F.col("sample_id").isNotNull(), F.col("features"))
+    places = F.when(vec["type"] == 1, F.sequence(F.lit(0), F.size(vec["values"]) - 1)).otherwise(vec["indices"])
+    kept = written(finite_samples(spark, tables_dir).select(
+        "sample_id", "split", places.alias("indices"), vec["values"].alias("values")), "finite-samples")
+    train = kept.where(F.col("split") == "train")
+    directions, values = leading_directions(train)
     directions.write.parquet(f"{work}/directions")
-    total = entries.agg(F.sum(F.col("value") ** 2)).first()[0] or 0.0
+    total = train.agg(F.sum(F.aggregate("values", F.lit(0.0), lambda acc, x: acc + x * x))).first()[0] or 0.0
     report = [(i, s, s * s / total if total else 0.0) for i, s in enumerate(values)]
     spark.createDataFrame(report, "direction int, singular_value double, share double").write.parquet(f"{work}/report")
-    found = times(to_entries(kept, "sample_id"), spark.read.parquet(f"{work}/directions"), "feature", "sample_id", DIRECTIONS)
-    coordinates = F.coalesce("v", F.array(*[F.lit(0.0)] * DIRECTIONS))
-    return kept.select("sample_id", "split").join(found, "sample_id", "left").select("sample_id", "split", coordinates.alias("coords"))
+    return coordinates(kept, f"{work}/directions", DIRECTIONS)

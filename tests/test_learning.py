@@ -92,3 +92,20 @@ def test_one_unit_takes_raw_vectors(spark, odd):
     assert all(r.score == r.score_before and 0 <= r.score <= 1 for r in rows)
     kept = learn.labelled_rows(spark, odd).where("split = 'valid'")
     assert len(rows) == len({r.sample_id for r in rows}) == kept.count()
+
+
+def test_products_with_directions_shuffle_only_sums_per_feature(spark):
+    """Vectors times directions and back, with an empty vector, a stored zero and a feature without a direction."""
+    rng, n = np.random.default_rng(1), 3
+    dense = rng.integers(-2, 3, (40, 12)) * (rng.random((40, 12)) < 0.4).astype(float)
+    dense[0] = 0
+    rows = [([*np.flatnonzero(r).tolist(), 12, 13], [*r[r != 0].tolist(), 0.0, 5.0]) for r in dense]
+    directions = rng.standard_normal((13, n))
+    folder = S.fresh_folder(spark, "directions")
+    spark.createDataFrame([(i, v) for i, v in enumerate(directions.tolist())], "feature int, v array<double>").write.parquet(folder)
+    made = structure.multiplied(spark.createDataFrame(rows, "indices array<int>, values array<double>"), folder, n)
+    assert made._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    found = {r.feature: r.made for r in made.collect()}
+    expected = dense.T @ (dense @ directions[:12])
+    assert sorted(found) == np.flatnonzero(dense.any(axis=0)).tolist()
+    assert all(np.allclose(found[i], expected[i]) for i in found)
