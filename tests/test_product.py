@@ -44,6 +44,15 @@ def test_golden_matmul_entries(spark):
     assert got == {(1, 0): 2.0, (1, 2): 1.0, (2, 1): 5.0, (2, 2): -4.0}
 
 
+def test_matmul_ships_matrix_rows_and_no_products(spark):
+    entries = spark.createDataFrame([(i, i % 2, 1.0) for i in range(40)], "id long, feature int, value double")
+    cells = spark.createDataFrame([(j, k, float(k + 1)) for j in range(2) for k in range(50)], "feature int, component int, weight float")
+    made = matmul(entries, cells, tasks=3)
+    by_id = [line for line in made._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(id" in line]
+    assert len(by_id) == 1 and "component" not in by_id[0]
+    assert {(r["id"], r["component"]): r["value"] for r in made.collect()} == {(i, k): k + 1.0 for i in range(40) for k in range(50)}
+
+
 def dense_product(vectors, spec):
     rows, comps, signs = generate_cells(spec, np.arange(spec.n_features))
     r = np.zeros((spec.n_features, spec.n_components))
