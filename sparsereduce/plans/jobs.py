@@ -164,17 +164,21 @@ def reduce_datasets_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reduce_enlarged_train(spark: SparkSession, tables_dir: str, k: int = 9, eps: float = 0.2) -> DataFrame:
     """Training samples enlarged ``k``-fold, written, then projected at the bound for the
-    enlarged count and written again."""
+    enlarged count and written again.
+
+    The copies of a row lie side by side. Written without a dictionary, they are the same bytes again and again, and
+    so take hardly more room in the files than the row alone.
+    """
     work = S.fresh_folder(spark, "enlarged")
     train = samples(spark, tables_dir, where=
         (F.col("split") == "train") & (F.col("features").isNull() | (F.col("features.size") == DECLARED_WIDTH))
     )
-    write_vectors(enlarge(train.select("sample_id", "label", "features"), k).select("id", "source_id", "copy", "label", "features"), f"{work}/table")
+    write_vectors(enlarge(train.select("sample_id", "label", "features"), k).select("id", "source_id", "copy", "label", "features"), f"{work}/table", plain=True)
     big = spark.read.parquet(f"{work}/table")
     n = big.count()
     spec = MatrixSpec.create(DECLARED_WIDTH, jl_min_dim(n, eps), "auto", SEED)
     model = SparseProjectionModel(spec)
-    write_vectors(project_table(big, model), f"{work}/projected")
+    write_vectors(project_table(big, model), f"{work}/projected", plain=True)
     return flat(spark.read.parquet(f"{work}/projected"), ["id", "source_id", "copy", "label"])
 
 

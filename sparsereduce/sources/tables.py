@@ -23,16 +23,19 @@ def from_ml_vector(vec: Column | str) -> Column:
     return F.unwrap_udt(v).cast(VECTOR_DDL)
 
 
-def write_vectors(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_vectors(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None, plain: bool = False) -> None:
     """Write a vector table to Parquet, replacing earlier output by default.
 
     Overwrite replaces the folder's content as a whole, so writing twice leaves one copy. With mode ``version``
     the table is written beside earlier versions, and :func:`read_vectors` gives those until the new one is complete.
+    With ``plain`` values are stored as they are and not in dictionaries, which suits repeated neighbouring vectors.
     """
     if mode == "version":
-        publish(df.sparkSession, path, lambda folder: write_vectors(df, folder, "error", partition_by))
+        publish(df.sparkSession, path, lambda folder: write_vectors(df, folder, "error", partition_by, plain))
         return
     w = df.write.mode(mode)
+    if plain:
+        w = w.option("parquet.enable.dictionary", "false").option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

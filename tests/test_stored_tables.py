@@ -2,9 +2,11 @@
 
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparsereduce import session as S
 from sparsereduce.plans import updates
+from sparsereduce.plans.profile import enlarge
 from sparsereduce.sources.bucketed import catalog_name, read_bucketed, write_bucketed
 from sparsereduce.sources.published import current, publish, versions
 from sparsereduce.sources.tables import read_vectors, write_vectors
@@ -62,3 +64,12 @@ def test_maintained_table_equals_the_merge(spark, odd):
         assert exchanges(updates.merge_changes(kept, changes)) == exchanges(changes)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+def test_copies_side_by_side_take_little_room(spark, tmp_path):
+    # made-up vectors without any pattern
+    rows = spark.range(0, 3000, 1, 1).select("id", F.transform(F.sequence(F.lit(1), F.lit(20)), lambda i: F.xxhash64("id", i).cast("double")).alias("values"))
+    size = {}
+    for k in (1, 9):
+        write_vectors(enlarge(rows, k, "id").select("copy", "values"), str(tmp_path / str(k)), plain=True)
+        size[k] = sum(f.stat().st_size for f in (tmp_path / str(k)).glob("*.parquet"))
+    assert size[9] < 2 * size[1]
