@@ -18,6 +18,7 @@ from sparsereduce import session as S
 from sparsereduce.functions.vectors import squared_norm
 from sparsereduce.operators.matrix import MatrixSpec
 from sparsereduce.operators.model import SparseProjectionModel
+from sparsereduce.operators.project import project_arrays
 from sparsereduce.plans.common import DECLARED_WIDTH, PROJECTED_WIDTH, SEED, clean_condition, samples
 from sparsereduce.plans.projection import default_spec
 from sparsereduce.session import ship_package
@@ -62,6 +63,23 @@ def sq_dist(a: Column, b: Column) -> Column:
     return distance(a, b)
 
 
+def projected_sq_dist(a: Column, b: Column, model: SparseProjectionModel) -> Column:
+    """Squared distance of two vectors after projection; null if either is null.
+
+    Both are projected at once, as they share matrix rows, and only the distance leaves the worker.
+    """
+    ship_package()
+    rows, p, width = model.rows(), model.n_components, model.n_features
+
+    @F.arrow_udf("double")
+    def distance(x: pa.Array, y: pa.Array) -> pa.Array:
+        both = project_arrays(pa.concat_arrays([x, y]), rows, p, width)
+        missing = np.asarray(pc.or_(x.is_null(), y.is_null()))
+        return pa.array(squared_distances(both[: len(x)], both[len(x) :]), pa.float64(), mask=missing)
+
+    return distance(a, b)
+
+
 def clean_samples(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
     s = samples(spark, tables_dir, where=clean_condition())
     return s.where(F.col("split") == split) if split else s
@@ -84,12 +102,9 @@ def neighbour_pairs(clean: DataFrame) -> DataFrame:
 
 
 def pair_ratios(pairs: DataFrame, model: SparseProjectionModel, spark: SparkSession) -> DataFrame:
-    proj = pairs.select(
-        "split", "left_id", "right_id", sq_dist(F.col("lf"), F.col("rf")).alias("dist2"),
-        model.projection(spark, "lf").alias("lp"), model.projection(spark, "rf").alias("rp"),
-    )
-    return proj.select(
-        "split", "left_id", "right_id", "dist2", sq_dist(F.col("lp"), F.col("rp")).alias("proj_dist2")
+    vectors = F.col("lf"), F.col("rf")
+    return pairs.select(
+        "split", "left_id", "right_id", sq_dist(*vectors).alias("dist2"), projected_sq_dist(*vectors, model).alias("proj_dist2")
     ).withColumn("ratio", F.when(F.col("dist2") != 0, F.col("proj_dist2") / F.col("dist2")))
 
 
@@ -112,8 +127,9 @@ def jl_width_search(spark: SparkSession, tables_dir: str, tolerance: float = 0.2
     results = []
     for p in SEARCH_WIDTHS:
         model = SparseProjectionModel(MatrixSpec.create(DECLARED_WIDTH, p, "auto", SEED))
-        r = pair_ratios(pairs, model, spark).where(F.col("ratio").isNotNull()).agg(
-            F.count(F.lit(1)).alias("n"), F.count(F.when(F.abs(F.col("ratio") - 1.0) <= tolerance, 1)).alias("k")
+        # a filter on the ratio would project every vector once more
+        r = pair_ratios(pairs, model, spark).agg(
+            F.count("ratio").alias("n"), F.count(F.when(F.abs(F.col("ratio") - 1.0) <= tolerance, 1)).alias("k")
         ).first()
         share = (r["k"] / r["n"]) if r["n"] else None
         hit = share is not None and share >= target

@@ -147,3 +147,24 @@ def test_rows_of_another_width_are_set_aside(spark):
     spark.createDataFrame(rows, f"sample_id long, label double, features {VECTOR}").write.parquet(f"{work}/samples.parquet")
     aside = spark.read.parquet(projection.set_aside(spark, work, F.col("label").isNotNull())).collect()
     assert [r.sample_id for r in aside] == [1] and "9" in aside[0].reason and "2097152" in aside[0].reason
+
+
+def test_width_search_projects_each_pair_once_per_width(spark, sf0001, monkeypatch):
+    tried = []
+    project = quality.pair_ratios
+
+    def watched(pairs, model, session):
+        counted = session.sparkContext.accumulator(0)
+        tried.append((pairs.count(), counted))
+
+        @F.udf("boolean")
+        def seen(_):
+            counted.add(1)
+            return True
+
+        found = project(pairs, model, session)
+        return found.withColumn("ratio", F.when(seen("proj_dist2"), F.col("ratio")))
+
+    monkeypatch.setattr(quality, "pair_ratios", watched)
+    assert quality.jl_width_search(spark, sf0001).count() == len(tried)
+    assert [counted.value for _, counted in tried] == [n for n, _ in tried]
