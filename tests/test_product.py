@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -132,3 +134,20 @@ def test_generated_rows_cache_is_bounded():
     rows = GeneratedRows(spec, max_cached=100)
     counts, comps, weights = rows.rows(np.arange(150))
     assert len(comps) == counts.sum() == len(weights)
+
+
+def test_kept_rows_take_little_memory_and_stay_the_same():
+    spec = MatrixSpec.create(2_097_152, 4_096, "auto", 7)
+    rows = GeneratedRows(spec)
+    rows.rows(np.arange(1))
+    tracemalloc.start()
+    for start in range(0, 20_000, 1_000):
+        rows.rows(np.arange(start, start + 2_000))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 21_000 * 60
+    asked = np.arange(500, 40_000, 7)  # some are kept and some are new
+    counts, comps, weights = rows.rows(asked)
+    place, expected, positive = generate_cells(spec, asked)
+    assert np.array_equal(counts, np.bincount(place, minlength=len(asked)))
+    assert np.array_equal(comps, expected) and np.array_equal(weights > 0, positive)
