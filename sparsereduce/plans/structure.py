@@ -23,6 +23,8 @@ from sparsereduce.plans.projection import default_spec
 from sparsereduce.sources.tables import read_vectors
 
 SEGMENTS = 20
+#: Bytes of stored projections that one task of the k-means training holds; in memory they take about eight times as much.
+TRAINING_SPLIT = 16 << 20
 DIRECTIONS = 10
 #: Directions that are followed beside the wanted ones, which makes these settle sooner.
 SPARE = 10
@@ -66,6 +68,13 @@ def nearest_centre(vector: Column | str, centres: np.ndarray) -> Column:
     return nearest(vector)
 
 
+def small_splits(spark: SparkSession) -> SparkSession:
+    """A session of the same application whose tasks read at most ``TRAINING_SPLIT`` bytes of a file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(TRAINING_SPLIT))
+    return session
+
+
 def segment_projected_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the training samples around 20 means of their projections, and assign every sample to one.
 
@@ -79,9 +88,11 @@ def segment_projected_samples(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     length = F.sqrt(squared_norm("y"))
     scaled = F.col("y").withField("values", F.transform("y.values", lambda x: x / F.col("length")))
-    projected.withColumn("length", length).where("length > 0").withColumn("y", scaled).drop("length").write.parquet(f"{work}/rows")
-    train = read_vectors(spark, f"{work}/rows", "y", ml=True).where(F.col("split") == "train")
-    rows = spark.read.parquet(f"{work}/rows")
+    # empty projections are left out when the rows are read, as a condition on the length here would project every sample twice
+    stored = projected.withColumn("length", length).withColumn("y", scaled)
+    stored.write.option("parquet.block.size", str(TRAINING_SPLIT)).parquet(f"{work}/rows")
+    train = read_vectors(small_splits(spark), f"{work}/rows", "y", ml=True).where((F.col("split") == "train") & (F.col("length") > 0))
+    rows = spark.read.parquet(f"{work}/rows").where("length > 0")
     if train.isEmpty():
         return rows.select("sample_id", "split", F.lit(0).alias("segment"), F.lit(0.0).alias("distance")).limit(0)
     centres = np.array(KMeans(featuresCol="y", k=SEGMENTS, seed=1, maxIter=100).fit(train).clusterCenters())

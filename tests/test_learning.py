@@ -65,6 +65,20 @@ def test_segments_lie_around_their_means(spark, tables):
     assert total < 0.9 * sum(r.split == "train" for r in found)  # vectors of length 1 around nothing would give 1 each
 
 
+def test_training_of_segments_deals_a_stored_file_out(spark, sf0001, monkeypatch):
+    """However large the stored files are, a task holds a bounded part of them."""
+    held, fit = [], structure.KMeans.fit
+
+    def counted(estimator, rows):
+        held.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(structure.KMeans, "fit", counted)
+    monkeypatch.setattr(structure, "TRAINING_SPLIT", 20_000)
+    structure.segment_projected_samples(spark, sf0001)
+    assert max(held) < sum(held) / 3
+
+
 def test_directions_equal_a_dense_decomposition(spark, tables):
     found = {r.sample_id: r for r in structure.svd_reduced_samples(spark, tables).collect()}
     kept = structure.finite_samples(spark, tables)
