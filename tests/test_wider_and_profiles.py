@@ -1,5 +1,7 @@
 """Projection from a grown feature space, and profiles of users, against their laws."""
 
+from datetime import datetime
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -38,3 +40,29 @@ def test_profiles_add_up_the_projections(spark, sf0001):
         own[r.indices] = r["values"]
         assert np.allclose(own, expected.get(r.user_id, 0), rtol=1e-5, atol=1e-5)
     assert sum(r.n_vectors for r in found) == len(parts)
+
+
+def test_profiles_of_busy_users_equal_those_of_others(spark, monkeypatch):
+    """Users are multiplied in one of two ways, by how many samples they have; only busy users have products shuffled."""
+    work = S.fresh_folder(spark, "tables")
+    vector = lambda *entries: (0, DECLARED_WIDTH, [i for i, _ in entries], [x for _, x in entries])
+    # samples made up for this test: one is repeated, one has no user and one no vector
+    rows = [(i, "train", float(i % 2), 7, 1, datetime(2026, 3, 2), vector((i, 0.1), (50, 1.5), (2_000_000, -3.0))) for i in range(6)]
+    rows += [rows[0], (10, "test", None, 7, 2, datetime(2026, 3, 3), vector((3, 2.5), (50, 1.0))), (11, "valid", 1.0, 7, 3, datetime(2026, 3, 4), None),
+             (12, "valid", 1.0, 7, None, datetime(2026, 3, 4), vector((3, 2.5)))]
+    schema = f"sample_id long, split string, label double, ad_id long, user_id long, logged_at timestamp, features {VECTOR}"
+    spark.createDataFrame(rows, schema).write.parquet(f"{work}/samples.parquet")
+    shuffled, multiply = [], projection.matmul
+
+    def counted(entries, matrix, id_col, tasks=None):
+        if not tasks:
+            shuffled.extend(r.user_id for r in entries.select("user_id").distinct().collect())
+        return multiply(entries, matrix, id_col=id_col, tasks=tasks)
+
+    monkeypatch.setattr(projection, "matmul", counted)
+    usual = sorted(projection.user_profiles_projected(spark, work).collect())
+    assert shuffled == []
+    monkeypatch.setattr(projection, "BUSY_USER", 5)
+    assert sorted(projection.user_profiles_projected(spark, work).collect()) == usual
+    assert shuffled == [1]
+    assert [(r.user_id, r.n_samples, r.n_clicks, r.n_vectors) for r in usual] == [(1, 6, 3, 6), (2, 1, 0, 1), (3, 1, 1, 0)]
