@@ -53,9 +53,9 @@ def fit(rows: DataFrame, n_components: int, spark: SparkSession) -> tuple[DataFr
 
 
 def scores(classifier: LogisticRegressionModel, data: DataFrame) -> DataFrame:
-    """Validation samples with their click probabilities."""
+    """Validation samples with their click probabilities, stored, as each measure of quality reads them again."""
     valid = classifier.transform(data.where(F.col("split") == "valid"))
-    return valid.select("sample_id", "label", "y", click_probability())
+    return S.written(valid.select("sample_id", "label", "y", click_probability()), "click-scores")
 
 
 def click_probability() -> Column:

@@ -39,6 +39,14 @@ def test_feature_weights_give_the_model_scores(spark, tables):
     assert sum(losses) <= sum(loss(share, y) for y in clicks) + 1e-9
 
 
+def test_samples_are_scored_once(spark, sf0001):
+    """Measures of quality and the result read stored scores instead of applying the classifier again."""
+    data, classifier = learn.fit(learn.labelled_rows(spark, sf0001), 64, spark)
+    scored = learn.scores(classifier, data)
+    assert scored.inputFiles() and not set(scored.inputFiles()) & set(data.inputFiles())
+    assert scored.count() == data.where("split = 'valid'").count()
+
+
 def test_scores_of_a_stream_are_those_of_the_stored_model(spark, tables):
     """Impressions come in two runs of the stream; the second brings some of the first again."""
     work, rows = S.fresh_folder(spark, "clicks"), S.table(spark, tables, "samples")
