@@ -6,6 +6,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +110,29 @@ def test_feature_sets_equal_brute_force(spark):
     assert all(r.lift == pytest.approx(r.n_clicks / r.n_rows * n / clicks) and r.lift > 1 for r in found)
     none = spark.createDataFrame([([1, 2], False)] * 20, "held array<int>, click boolean")
     assert patterns.raised_sets(none).count() == patterns.raised_sets(none.where("false")).count() == 0
+
+
+def test_rare_combinations_do_not_reach_the_growth(spark, monkeypatch):
+    """Every row holds item 0 and three of 40 others, which are frequent beside it and rare beside each other."""
+    given, growth = [], patterns.FPGrowth
+
+    class Watched(growth):
+        def fit(self, rows):
+            given.append(rows.select(self.getItemsCol()).distinct().count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(patterns, "FPGrowth", Watched)
+    rng = random.Random(5)
+    rows = [([0, *rng.sample(range(-20, 0), 2), rng.randint(1, 20)],) for _ in range(3000)]
+    found = patterns.frequent_sets(spark.createDataFrame(rows, "held array<int>"), 0.02).collect()
+    counts = Counter(i for (held,) in rows for i in held if i)
+    assert {(tuple(r["items"]), r.freq) for r in found} == {(tuple(sorted((0, i))), n) for i, n in counts.items()}
+    assert given == [40]
+
+
+def test_pairs_in_portions(monkeypatch):
+    held, order = pa.array([[5, -3, 7, 1], None, [], [1, 5], [7, 9]], pa.list_(pa.int32())), pa.array([1, -3, 7, 5], pa.int32())
+    for portion in (1, 4, 1000):
+        monkeypatch.setattr(patterns, "PAIRS_HELD", portion)
+        pairs = np.concatenate([p for _, p in patterns.beside_rarer(held, order)])
+        assert sorted((p >> 32, (p & 0xFFFFFFFF ^ 1 << 31) - (1 << 31)) for p in pairs.tolist()) == [(-3, 1), (5, -3), (5, 1), (5, 1), (5, 7), (7, -3), (7, 1)]
