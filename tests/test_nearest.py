@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from sparsereduce.operators import nearest as N
 from sparsereduce.plans import projection, similar
@@ -65,6 +66,45 @@ def test_much_work_in_few_bytes_is_dealt_out(spark, monkeypatch):
     assert found.count() == 5 * len(queries) and sizes.value == 0
 
 
+def test_many_queries_of_small_cells_are_dealt_out(spark, monkeypatch):
+    """There are more tasks than shuffle partitions if many queries look into cells, also where these hold little."""
+    monkeypatch.setattr(N, "QUERIES_PER_TASK", 300)
+    used, comparer = spark.sparkContext.accumulator(0), N.comparer
+
+    def counting(width, k):
+        compare = comparer(width, k)
+
+        def counted(candidates, queries):
+            # one bit for each task; the shortest candidates are compared with every query elsewhere
+            if len(candidates) > k:
+                used.add(1 << 20 * TaskContext.get().partitionId())
+            return compare(candidates, queries)
+
+        return counted
+
+    monkeypatch.setattr(N, "comparer", counting)
+    found = N.nearest(spark.createDataFrame(vectors(150, 2), SCHEMA), spark.createDataFrame(vectors(700, 1), SCHEMA), 20, cells=10_000)
+    found.write.format("noop").mode("overwrite").save()
+    assert sum(used.value >> 20 * i & 0xFFFFF > 0 for i in range(1000)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_equally_far_candidates_by_id():
+    """Many candidates at one distance, some of them copies, and one that is closer."""
+    held = np.vstack([np.eye(40)[1:], [[0.5] + [0.0] * 39]]) * 3.3635857105255127
+    ids = np.full((40, 5), -1)
+    ids[:, 0] = np.arange(40) * 10
+    ids[2, 1:3] = 21, 400
+    row, found, distance = N.closest(held, ids, np.array([[0.0] * 40, [1.0] + [0.0] * 39]), 5)
+    assert row.tolist() == [0] * 5 + [1] * 5 and found.tolist() == [390, 0, 10, 20, 21] * 2
+    assert distance[:5].tolist() == [3.3635857105255127 / 2] + [3.3635857105255127] * 4
+
+
+def test_overflown_vectors_get_neighbours():
+    held = np.array([[np.inf, 0.0], *([float(i), 1.0] for i in range(8))])
+    row, found, _ = N.closest(held, np.arange(9)[:, None], np.array([[0.0, 1.0], [np.inf, 1.0]]), 5)
+    assert row.tolist() == [0] * 5 + [1] * 5 and found[:5].tolist() == [1, 2, 3, 4, 5] and len(set(found[5:])) == 5
+
+
 def test_few_candidates(spark):
     queries = spark.createDataFrame(vectors(9, 3), SCHEMA)
     for n in (0, 1, 3):
